@@ -1,6 +1,6 @@
 """Shared fragments of the reference SQL (DuckDB dialect) that the jobs are tested against."""
 
-from ..functions.text import WHITE_SPACE_CLASS
+from ..functions.text import DASH_VARIANTS, WHITE_SPACE_CLASS
 
 WS = WHITE_SPACE_CLASS
 
@@ -102,3 +102,11 @@ def operator_resolution_sql(cleaned: str, ua: str = "ua", uc: str = "uc") -> tup
     res = (f"CASE WHEN {blank} THEN 'blank' WHEN {uc}.contact_id IS NULL THEN 'default' "
            f"WHEN {ua}.user_name IS NOT NULL THEN 'alias' ELSE 'direct' END")
     return join, contact, res
+
+
+def normalize_label_sql(expr: str) -> str:
+    """SQL: repair dashes, strip, upper-case, collapse white-space runs."""
+    out = expr
+    for dash in DASH_VARIANTS:
+        out = f"replace({out}, '{dash}', '-')"
+    return f"regexp_replace(upper({strip_sql(out)}), '{WS}+', ' ', 'g')"
