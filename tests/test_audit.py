@@ -58,3 +58,17 @@ def test_column_profile_is_close(spark, sf_dir):
 def test_run_summary_written(spark, sf_dir):
     summary = audit.run_summary(spark, sf_dir)
     assert summary.filter("scope = 'run'").count() > 0
+
+
+def test_complaint_issues(spark, sf_dir):
+    from tallyloom.plans import complaints
+
+    sql = complaints.complaint_sql(accounts.RETAINED_ACCOUNTS_SQL)["complaint_issues"]
+    assert_same(complaints.complaint_issues(spark, sf_dir), duck(sf_dir), sql)
+
+
+def test_complaint_issues_odd(spark, odd_dir):
+    from tallyloom.plans import complaints
+
+    sql = complaints.complaint_sql(accounts.RETAINED_ACCOUNTS_SQL)["complaint_issues"]
+    assert_same(complaints.complaint_issues(spark, odd_dir), duck(odd_dir), sql)
