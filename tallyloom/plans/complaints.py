@@ -80,3 +80,30 @@ SELECT g.zid, g.position, g.issue, {rid} AS root_id, g.sub_issue,
   CAST((SELECT min(lookup_id) FROM code_lookups l WHERE l.domain = 'complaint_sub' AND l.lookup_id IS NOT NULL
         AND upper(l.label) = upper(g.sub_issue) AND l.parent_id = {rid}) AS INTEGER) AS sub_id
 FROM g {j} WHERE g.issue IS NOT NULL AND g.issue <> ''"""}
+
+
+def incidents(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Incidents of migrated accounts with a recorded cause, typed by keyword rules, with witnesses.
+
+    One row per (incident, witness): witnesses are the account's related parties whose
+    relationship resolves to Witness; an incident without witnesses keeps one row with NULL
+    witness columns.
+    """
+    from .codes import incident_types
+
+    t = Tables(spark, source_dir)
+    book = CodeBook(t.code_lookups)
+    acc = build_accounts(t.debt_accounts, t.payments, book, ctx).select("full_debt_code", "account_id")
+    causes = t.debt_accounts.select("full_debt_code", "cause_description").filter(~is_blank("cause_description"))
+    inc = incident_types(causes.join(acc, "full_debt_code"), book)
+    rel = book.resolve(t.related_parties, "related_party_type_code", "relationship", "rel",
+                       Policy(unmapped_label="Secondary Contact"))
+    witnesses = rel.filter(F.col("rel_label") == "Witness").select(
+        F.col("extended_debt_code").alias("full_debt_code"), F.col("zid").alias("witness_zid"),
+        F.concat_ws(" ", F.when(~is_blank("first_name"), strip_ws("first_name")),
+                    F.when(~is_blank("last_name"), strip_ws("last_name"))).alias("witness_name"),
+        F.col("witness_statement"))
+    out = inc.join(witnesses, "full_debt_code", "left")
+    return out.select("full_debt_code", "account_id", "incident_type", F.col("incident_type_id").cast("int"),
+                      strip_ws("cause_description").alias("cause_description"), "witness_zid", "witness_name",
+                      "witness_statement", F.lit(ctx.load_id).alias("load_id"))
