@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 
 def assign_keys(df: DataFrame, order: Sequence[Column], name: str, start: int = 1,
                 partitions: int | None = None) -> DataFrame:
@@ -16,8 +18,8 @@ def assign_keys(df: DataFrame, order: Sequence[Column], name: str, start: int =
     partitioning or file order. The rows are range-partitioned on the order and sorted
     within partitions; the rank inside a partition comes from the row position and the
     partition's offset from the per-partition counts, a table with one row per partition.
-    Both branches read the same range exchange, which Spark reuses, and the explicit
-    partition count keeps adaptive execution from coalescing it differently per branch.
+    The ranged rows are checkpointed once, so the counts and the ids read the same
+    partitions and a lost executor cannot renumber them.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -27,6 +29,7 @@ def assign_keys(df: DataFrame, order: Sequence[Column], name: str, start: int =
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("bigint"), 33))
     )
+    ranged = reliable_checkpoint(ranged)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",

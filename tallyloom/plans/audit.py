@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.audit import Metric, control_totals, find_orphans
 from ..operators.codes import CodeBook
-from ..session import fresh_path
+from ..session import fresh_path, reliable_checkpoint
 from ..sources.tables import Tables
 from . import sql_parts as q
 from .accounts import ACCOUNT_COLUMNS, build_accounts, reference_attributes, retention_flags
@@ -142,7 +142,7 @@ def load_targets(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT
     """The migrated target tables of one load."""
     t = Tables(spark, source_dir)
     book = CodeBook(t.code_lookups)
-    acc = build_accounts(t.debt_accounts, t.payments, book, ctx)
+    acc = reliable_checkpoint(build_accounts(t.debt_accounts, t.payments, book, ctx))
     pays = build_payments(t.payments, acc, book)
     princ = build_principals(t.invoices, acc)
     costs = build_account_costs(t.debt_costs, acc, book)
@@ -219,11 +219,25 @@ def load_footprint(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAU
     return out
 
 
-def column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row and null counts and approximate distinct counts of every column, in one scan."""
+def approx_distinct(c: str, lg_k: int = 14) -> F.Column:
+    """HLL sketch estimate of distinct non-NULL values (about 0.8% relative error at lg_k 14).
+
+    Values are compared through their text form with a fixed prefix, so every type is
+    sketched the same way and an empty string still counts as a value.
+    """
+    text = F.concat(F.lit("~"), F.col(c).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(text, lg_k))
+
+
+def column_profile(df: DataFrame, table: str, lg_k: int = 14) -> DataFrame:
+    """Exact row and null counts and approximate distinct counts of every column, in one scan.
+
+    The sketches merge across partitions, so the aggregate is partial per task and only
+    one small sketch per column and task reaches the final merge.
+    """
     aggs = []
     for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__n"), F.approx_count_distinct(c, rsd).alias(f"{c}__d")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__n"), approx_distinct(c, lg_k).alias(f"{c}__d")]
     wide = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n_nulls"),
                         F.col(f"{c}__d").cast("double").alias("approx_distinct")) for c in df.columns]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import NULL_TOKENS, clean_value, strip_ws
+from ..session import reliable_checkpoint
 from .csv_records import OK, QUOTING, RECORD_SCHEMA, records_of_files
 
 # Extract keywords that have a staging table.
@@ -51,9 +52,13 @@ def file_records(files: DataFrame) -> DataFrame:
     """Every record of every file: (file_id, record_no, line_no, fields, n_fields, raw_line, status).
 
     Record 0 is the header. Lines from a quoting fault on are records of status 'quoting'.
+    Files are spread over tasks by file id and tokenised once; the records are checkpointed
+    to the shared folder because headers, data, quarantine and counts all read them.
     """
     encoded = with_encoding(files).select("file_id", "encoding", "content")
-    return encoded.mapInPandas(records_of_files, RECORD_SCHEMA)
+    n = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = encoded.repartition(n, "file_id")
+    return reliable_checkpoint(spread.mapInPandas(records_of_files, RECORD_SCHEMA))
 
 
 def trimmed_fields(fields: str | Column) -> Column:
