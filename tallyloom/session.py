@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,14 +30,14 @@ def work_dir(spark: SparkSession) -> str:
     It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
     folder). The jobs never pick a machine-local folder themselves.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        jvm_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jvm_dir.get() if jvm_dir.isDefined() else None
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach")
+        # A single-machine session has no shared storage to name; its own scratch folder serves.
+        path = tempfile.mkdtemp(prefix="tallyloom-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

@@ -56,8 +56,7 @@ def file_records(files: DataFrame) -> DataFrame:
     to the shared folder because headers, data, quarantine and counts all read them.
     """
     encoded = with_encoding(files).select("file_id", "encoding", "content")
-    n = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = encoded.repartition(n, "file_id")
+    spread = encoded.repartition("file_id")
     return reliable_checkpoint(spread.mapInPandas(records_of_files, RECORD_SCHEMA))
 
 
