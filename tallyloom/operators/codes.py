@@ -146,6 +146,55 @@ class CodeBook:
         })
         return out.drop(f"__{prefix}_k", f"__{prefix}_key", f"__{prefix}_label", f"__{prefix}_id", f"__{prefix}_res")
 
+    def all_label_ids(self) -> DataFrame:
+        """Lowest lookup_id per (domain, exact label), over rows with an id."""
+        return (self.lookups.filter(F.col("lookup_id").isNotNull())
+                .groupBy("domain", "label").agg(F.min("lookup_id").alias("lookup_id")))
+
+    def all_resolution_maps(self) -> DataFrame:
+        """(domain, key, label, id, resolution) for every domain at once; direct beats alias."""
+        rows = self.lookups.filter(F.col("lookup_id").isNotNull())
+        direct = (
+            rows.withColumn("key", match_key("label")).filter(F.col("key") != "")
+            .groupBy("domain", "key")
+            .agg(F.min_by("label", "lookup_id").alias("label"), F.min("lookup_id").alias("id"))
+            .withColumn("resolution", F.lit(DIRECT))
+        )
+        aliases = (
+            self.alias_map().join(self.all_label_ids(), ["domain", "label"], "inner")
+            .select("domain", F.col("alias_key").alias("key"), "label", F.col("lookup_id").alias("id"),
+                    F.lit(ALIAS).alias("resolution"))
+        )
+        return direct.unionByName(aliases.join(direct.select("domain", "key"), ["domain", "key"], "left_anti"))
+
+    def resolve_many(self, df: DataFrame, value: str, domain: str, blank_label: str, unmapped_label: str,
+                     prefix: str) -> DataFrame:
+        """Resolve values of several domains in one pass; the domain and the blank and unmapped
+        labels of each row come from columns, so one broadcast map serves every mapped column."""
+        cmap = self.small(self.all_resolution_maps()).select(
+            F.col("domain").alias("__m_domain"), F.col("key").alias("__m_key"), F.col("label").alias("__m_label"),
+            F.col("id").alias("__m_id"), F.col("resolution").alias("__m_res"))
+        ids = self.small(self.all_label_ids())
+        out = df.withColumn("__k", match_key(value))
+        out = out.join(cmap, (F.col(domain) == F.col("__m_domain")) & (F.col("__k") == F.col("__m_key")), "left")
+        for tag, label_col in (("b", blank_label), ("u", unmapped_label)):
+            out = out.join(ids.select(F.col("domain").alias(f"__{tag}_domain"), F.col("label").alias(f"__{tag}_label"),
+                                      F.col("lookup_id").alias(f"__{tag}_id")),
+                           (F.col(domain) == F.col(f"__{tag}_domain")) & (F.col(label_col) == F.col(f"__{tag}_label")),
+                           "left")
+        is_blank, found = F.col("__k") == "", F.col("__m_res").isNotNull()
+        has_b, has_u = F.col(blank_label).isNotNull(), F.col(unmapped_label).isNotNull()
+        out = out.withColumns({
+            f"{prefix}_label": F.when(is_blank, F.col(blank_label)).when(found, F.col("__m_label"))
+            .otherwise(F.col(unmapped_label)),
+            f"{prefix}_id": F.when(is_blank, F.col("__b_id")).when(found, F.col("__m_id"))
+            .otherwise(F.col("__u_id")).cast("int"),
+            f"{prefix}_resolution": F.when(is_blank, F.when(has_b, F.lit(DEFAULT)).otherwise(F.lit(BLANK)))
+            .when(found, F.col("__m_res")).otherwise(F.when(has_u, F.lit(FALLBACK)).otherwise(F.lit(UNMAPPED))),
+        })
+        return out.drop("__k", "__m_domain", "__m_key", "__m_label", "__m_id", "__m_res", "__b_domain", "__b_label",
+                        "__b_id", "__u_domain", "__u_label", "__u_id")
+
     # --- users -----------------------------------------------------------------------
 
     def user_contacts(self) -> DataFrame:

@@ -226,15 +226,31 @@ def map_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _all_mapped(t: Tables, book: CodeBook, with_policy: bool) -> DataFrame:
-    parts = []
+    """Every mapped source column's distinct values with counts, resolved in one pass.
+
+    Each table is scanned once: its mapped columns are unpivoted and counted together, and
+    all counts are resolved against one broadcast map of every domain.
+    """
+    by_table: dict[str, list] = {}
     for table, column, domain, policy in MAPPED_COLUMNS:
-        counts = value_counts(getattr(t, table), column)
-        out = book.resolve(counts, "raw_value", domain, "m", policy if with_policy else Policy())
-        parts.append(out.withColumns({"source": F.lit(f"{table}.{column}"), "domain": F.lit(domain)}))
-    out = parts[0]
+        by_table.setdefault(table, []).append((column, domain, policy))
+    parts = []
+    for table, cols in by_table.items():
+        entries = []
+        for column, domain, policy in cols:
+            blank = policy.blank_label if with_policy else None
+            miss = policy.unmapped_label if with_policy else None
+            entries.append(F.struct(
+                F.lit(f"{table}.{column}").alias("source"), F.lit(domain).alias("domain"),
+                F.col(column).alias("raw_value"), F.lit(blank).cast("string").alias("blank_label"),
+                F.lit(miss).cast("string").alias("unmapped_label")))
+        long = getattr(t, table).select(F.inline(F.array(*entries)))
+        parts.append(long.groupBy("source", "domain", "raw_value", "blank_label", "unmapped_label").agg(
+            F.count(F.lit(1)).alias("n_rows")))
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = counts.unionByName(p)
+    return book.resolve_many(counts, "raw_value", "domain", "blank_label", "unmapped_label", "m")
 
 
 def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
