@@ -1,8 +1,9 @@
 """Note consolidation as note lines arrive, restartable and exactly once.
 
 Each micro-batch appends its lines to a line store (one folder per batch id, overwritten
-if the batch is replayed after a stop) and then refolds only the accounts the batch
-touched, from all of their stored lines. Entries are kept per batch; the current entry of
+if the batch is replayed after a stop, bucketed by account hash) and then refolds only the
+accounts the batch touched, from all of their stored lines; only the store's buckets that
+hold touched accounts are read. Entries are kept per batch; the current entry of
 an account is the one from its latest batch. Progress lives in the stream's checkpoint,
 so a restart resumes after the last committed batch without losing or repeating lines.
 """
@@ -19,12 +20,22 @@ from ..plans.notes import build_note_entries
 ENTRY_COLUMNS = ("extended_debt_code", "entry", "note_count", "source_rows", "last_note_date")
 
 
+BUCKETS = 64
+
+
+def _bucket(c: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(BUCKETS)).cast("int")
+
+
 def _fold_batch(lines_dir: str, entries_dir: str):
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{lines_dir}/batch_id={batch_id}")
+        batch.withColumn("bucket", _bucket("extended_debt_code")).write.mode("overwrite").partitionBy(
+            "bucket").parquet(f"{lines_dir}/batch_id={batch_id}")
         touched = batch.select("extended_debt_code").distinct()
-        stored = spark.read.parquet(lines_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        buckets = [r[0] for r in touched.select(_bucket("extended_debt_code")).distinct().collect()]
+        stored = spark.read.parquet(lines_dir).filter(
+            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
         lines = stored.join(touched, "extended_debt_code", "left_semi")
         entries = build_note_entries(lines).select(*ENTRY_COLUMNS)
         entries.write.mode("overwrite").parquet(f"{entries_dir}/batch_id={batch_id}")
