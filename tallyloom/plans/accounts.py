@@ -270,7 +270,7 @@ def workflow_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.lit(1).alias("line_no"), "load_id"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL ------------------------------------------------------------------
 
 _CLOSE_LIMIT = "TIMESTAMP '2023-05-30 12:00:00'"
 _PAY_LIMIT = "TIMESTAMP '2023-12-30 12:00:00'"

@@ -88,7 +88,7 @@ def _flag_sql(c: str) -> str:
 
 
 def arrangement_sql(accounts_sql: str) -> dict[str, str]:
-    """Reference SQL of the arrangement jobs, given the SQL of migrated accounts."""
+    """Cross-check SQL of the arrangement jobs, given the SQL of migrated accounts."""
     arr = (f"(SELECT a.* RENAME (extended_debt_code AS full_debt_code), m.account_id FROM arrangements a "
            f"JOIN ({accounts_sql}) m ON m.full_debt_code = a.extended_debt_code)")
     tj, _, tid, _ = q.resolved_sql("arrangement_type", "a.arrangement_type", blank_label="Payment Plan", m="mt")

@@ -251,10 +251,10 @@ def staging_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("table_name", "column_name", "n_rows", "n_nulls", "approx_distinct")
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL ------------------------------------------------------------------
 
 def audit_sql(flags_sql: str, retained_sql: str) -> dict[str, str]:
-    """Reference SQL of the audit jobs, given the retention flags and retained accounts SQL."""
+    """Cross-check SQL of the audit jobs, given the retention flags and retained accounts SQL."""
     out = {}
     out["filter_decomposition"] = f"""
 SELECT CAST(is_open AS INTEGER) AS is_open, CAST(recently_closed AS INTEGER) AS recently_closed,

@@ -87,7 +87,7 @@ def match_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.select("source", "raw_value", match_key("raw_value").alias("match_key"), "n_rows")
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL ------------------------------------------------------------------
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 

@@ -448,7 +448,7 @@ def cost_code_set_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("code", "catalogued", "excluded", "present", "carries_money", category.alias("category"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL ------------------------------------------------------------------
 
 BUILD_CODE_MAP_SQL = f"""
 WITH entries AS (

@@ -225,7 +225,7 @@ def audit_snapshots(spark: SparkSession, source_dir: str, ctx: RunContext = DEFA
     return out.withColumns({"load_id": F.lit(ctx.load_id), "audited_at": F.lit(ctx.as_of).cast("timestamp_ntz")})
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL ------------------------------------------------------------------
 
 _RETAINED = "(SELECT full_debt_code FROM ({}))"
 
@@ -257,7 +257,7 @@ def _address_item_sql(n: int) -> str:
 
 
 def contact_sql(retained_sql: str) -> dict[str, str]:
-    """Reference SQL of the contact jobs, given the SQL of the retained accounts."""
+    """Cross-check SQL of the contact jobs, given the SQL of the retained accounts."""
     deb = _debtors_sql(retained_sql)
     rel = _related_sql(retained_sql)
     s, blank, yes = q.strip_sql, _blank_sql, _yes_sql

@@ -168,11 +168,11 @@ def payment_allocations(spark: SparkSession, source_dir: str, ctx: RunContext =
     return build_allocations(pays, princ, costs)
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- cross-check SQL ------------------------------------------------------------------
 
 
 def payment_sql(retained_sql: str, accounts_sql: str) -> dict[str, str]:
-    """Reference SQL of the money jobs, given the SQL of retained and migrated accounts."""
+    """Cross-check SQL of the money jobs, given the SQL of retained and migrated accounts."""
     out = {}
     j, _, ident, _ = q.resolved_sql("payment_method", "p.payment_method")
     out["bank_transactions"] = f"""

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that the jobs are tested against."""
+"""Shared fragments of the cross-check SQL (DuckDB dialect) that the jobs are tested against."""
 
 from ..functions.text import DASH_VARIANTS, WHITE_SPACE_CLASS
 

@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with the rows of its reference SQL run by DuckDB."""
+"""Compare a Spark job's rows with the rows of its cross-check SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -15,10 +15,33 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, job, sql):
+def test_matches_cross_check_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_cross_check_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_attribute_groups_rerun_adds_nothing(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tallyloom.plans.accounts import attribute_group_instances
+
+    first = accounts.attribute_groups(spark, sf_dir)
+    acc = first.select("full_debt_code", "account_id", "tenant_code").distinct()
+    groups = first.select("group_id", "group_label").distinct()
+    again = attribute_group_instances(acc, groups, existing=first)
+    assert again.count() == 0
+    assert first.groupBy("account_id", "group_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_lookups_never_add_rows(spark, sf_dir):
+    from tallyloom.plans import codes
+    from tallyloom.sources.tables import read_table
+
+    n = read_table(spark, sf_dir, "debt_accounts").count()
+    assert codes.map_account_status(spark, sf_dir).count() == n
+    assert codes.map_incident_type(spark, sf_dir).count() == n
+    assert accounts.migrate_accounts(spark, sf_dir).count() == accounts.retention_filter(spark, sf_dir).count()

@@ -17,12 +17,12 @@ IDS = [c[1] for c in CASES]
 
 
 @pytest.mark.parametrize("job,name", CASES, ids=IDS)
-def test_matches_reference_sql(spark, sf_dir, job, name):
+def test_matches_cross_check_sql(spark, sf_dir, job, name):
     assert_same(job(spark, sf_dir), duck(sf_dir), SQL[name])
 
 
 @pytest.mark.parametrize("job,name", CASES, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, name):
+def test_matches_cross_check_sql_on_odd_rows(spark, odd_dir, job, name):
     assert_same(job(spark, odd_dir), duck(odd_dir), SQL[name])
 
 

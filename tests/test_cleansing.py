@@ -15,12 +15,12 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
-def test_matches_reference_sql(spark, sf_dir, job, sql):
+def test_matches_cross_check_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_cross_check_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
 

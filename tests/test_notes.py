@@ -21,16 +21,17 @@ IDS = [c[1] for c in CASES]
 
 
 @pytest.mark.parametrize("job,name", CASES, ids=IDS)
-def test_matches_reference_sql(spark, sf_dir, job, name):
+def test_matches_cross_check_sql(spark, sf_dir, job, name):
     assert_same(job(spark, sf_dir), duck(sf_dir), SQL[name])
 
 
 @pytest.mark.parametrize("job,name", CASES, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, name):
+def test_matches_cross_check_sql_on_odd_rows(spark, odd_dir, job, name):
     assert_same(job(spark, odd_dir), duck(odd_dir), SQL[name])
 
 
 def _example(spark, order):
+    # made-up note lines for the test
     d1, d2 = dt.datetime(2024, 1, 2, 9, 0), dt.datetime(2024, 1, 3, 10, 30)
     rows = [(1, "9", d1, "AA", "called"), (1, "9*2", d1, "AA", "no"), (1, "9*10", d1, "AA", "answer"),
             (1, "10", d1, "AA", "will retry"), (1, "11", d1, "BB", "sms sent"), (1, "12", d2, "AA", "paid")]

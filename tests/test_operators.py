@@ -10,6 +10,7 @@ from tallyloom.operators.reshape import explode_aligned
 
 
 def _lookups(spark):
+    # made-up lookup rows for the test
     rows = [("s", 1, "Open", None, None, None, None), ("s", 2, "Closed", None, None, None, ["OPEN", "CLS"]),
             ("s", None, "Gone", None, None, None, ["X"])]
     return spark.createDataFrame(rows, "domain string, lookup_id int, label string, description string, "
