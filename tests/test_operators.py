@@ -85,3 +85,25 @@ def test_scan_extracts_round_trip(spark, tmp_path):
     # Spark's multi-line reader hands back the quoted line break as LF
     assert sorted((r.a, r.b.replace("\r\n", "\n")) for r in good.collect()) == [("1", "x\ny"), ("3", "z")]
     assert bad.count() == 1
+
+
+def test_islands_with_a_hot_key_match_brute_force(spark):
+    import random
+
+    from tallyloom.operators.islands import label_islands
+
+    # made-up records for the test: one key holds most rows, dates are sometimes NULL
+    rng = random.Random(7)
+    rows = [(1 if r < 3000 else rng.randint(2, 60), r, rng.choice([None, 1, 1, 2]), rng.choice(["A", "A", "B"]))
+            for r in range(5000)]
+    expected, prev, counter = {}, None, {}
+    for k, rec, d, op in sorted(rows):
+        start = prev is None or prev[0] != k or d is None or prev[2] is None or d != prev[2] or op != prev[3]
+        counter[k] = counter.get(k, 0) + int(start)
+        expected[(k, rec)] = counter[k]
+        prev = (k, rec, d, op)
+    df = spark.createDataFrame(rows, "k long, rec long, d int, op string")
+    for parts in (1, 4, 13):
+        got = {(r.k, r.rec): r.n for r in
+               label_islands(df, "k", "rec", ["d", "op"], "n", null_breaks=["d"], partitions=parts).collect()}
+        assert got == expected
