@@ -323,7 +323,7 @@ def check_label_widths(spark: SparkSession, source_dir: str, widths=LABEL_WIDTHS
     longest = lookups.groupBy("domain").agg(
         F.min_by("label", F.struct((-F.length("label")).alias("l"), F.col("label").alias("s"))).alias("longest"))
     spec = spark.createDataFrame([(s, d, w) for s, d, w in widths], "source string, domain string, width int")
-    out = spec.filter(F.col("width").isNotNull() & (F.col("width") != -1)).join(F.broadcast(longest), "domain")
+    out = spec.filter(F.col("width").isNotNull() & (F.col("width") != -1)).join(longest, "domain")
     out = out.withColumn("longest_length", F.length("longest").cast("int"))
     return out.filter(F.col("width") < F.col("longest_length")).select("source", "domain", "width", "longest",
                                                                        "longest_length")

@@ -11,6 +11,7 @@ from ..functions.dates import parse_legacy_datetime
 from ..functions.numbers import parse_integer, parse_money
 from ..functions.text import strip_ws
 from ..sources import extracts as ex
+from ..operators.codes import CodeBook
 from ..sources.tables import Tables
 
 TEXT, INTEGER, BIGINT, MONEY, DATETIME = "text", "int", "bigint", "money", "datetime"
@@ -58,8 +59,9 @@ def convert(raw: str, kind: str) -> F.Column:
 
 def routed_files(files: DataFrame, lookups: DataFrame) -> DataFrame:
     """Files with routing, encoding and whether the tenant is a registered entity."""
-    tenants = lookups.filter(F.col("domain") == "tenant").select(F.col("label").alias("__tenant")).distinct()
-    routed = ex.route_files(files).join(F.broadcast(tenants), F.col("tenant_code") == F.col("__tenant"), "left")
+    book = CodeBook(lookups)
+    tenants = book.small(book.domain("tenant").select(F.col("label").alias("__tenant")).distinct())
+    routed = ex.route_files(files).join(tenants, F.col("tenant_code") == F.col("__tenant"), "left")
     return routed.withColumn("tenant_known", F.col("__tenant").isNotNull()).drop("__tenant")
 
 
