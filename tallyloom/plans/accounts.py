@@ -359,3 +359,30 @@ primary_ AS (
 SELECT acc.full_debt_code, acc.account_id, nullif(p.name, '') AS account_name
 FROM acc LEFT JOIN primary_ p USING (full_debt_code)
 """
+
+_sh_join, _sh_label, _sh_id, _sh_res = q.resolved_sql("account_status", "i.status_code")
+_sh_op_join, _sh_op_id, _sh_op_res = q.operator_resolution_sql(q.clean_sql("i.ops[i.pos]"))
+_SH_TIME = q.strip_sql("i.times[i.pos]")
+
+STATUS_HISTORY_SQL = f"""
+WITH acc AS (
+  SELECT m.full_debt_code, a.status_history, a.stat_code_hist_date_time, a.stat_code_hist_op
+  FROM ({MIGRATED_ACCOUNTS_SQL}) m JOIN debt_accounts a USING (full_debt_code) WHERE a.status_history IS NOT NULL),
+i AS (
+  SELECT full_debt_code, pos, {q.strip_sql('item')} AS status_code,
+    string_split(stat_code_hist_date_time, '|') AS times, string_split(stat_code_hist_op, '|') AS ops
+  FROM (SELECT acc.*, unnest(string_split(status_history, '|')) AS item,
+               generate_subscripts(string_split(status_history, '|'), 1) AS pos FROM acc))
+SELECT i.full_debt_code, CAST(i.pos - 1 AS INTEGER) AS position, i.status_code,
+  CAST(CASE WHEN ({_sh_res}) IN ('blank', 'unmapped') THEN 1 ELSE {_sh_id} END AS INTEGER) AS status_id,
+  CASE WHEN regexp_full_match({_SH_TIME}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       THEN try_strptime({_SH_TIME}, '%Y-%m-%d %H:%M:%S') END AS changed_at,
+  CAST(CASE WHEN i.ops IS NULL OR len(i.ops) < i.pos THEN NULL ELSE {_sh_op_id} END AS INTEGER) AS operator_contact_id
+FROM i {_sh_join} {_sh_op_join}
+"""
+
+ATTRIBUTE_GROUPS_SQL = f"""
+SELECT m.full_debt_code, m.account_id, m.tenant_code, CAST(g.lookup_id AS INTEGER) AS group_id, g.label AS group_label
+FROM ({MIGRATED_ACCOUNTS_SQL}) m
+JOIN (SELECT * FROM code_lookups WHERE domain = 'attribute_group' AND lookup_id IS NOT NULL) g ON true
+"""

@@ -11,6 +11,8 @@ CASES = [
     (accounts.reference_attributes, accounts.REFERENCE_ATTRIBUTES_SQL),
     (accounts.account_outcomes, accounts.ACCOUNT_OUTCOMES_SQL),
     (accounts.account_names, accounts.ACCOUNT_NAMES_SQL),
+    (accounts.status_history, accounts.STATUS_HISTORY_SQL),
+    (accounts.attribute_groups, accounts.ATTRIBUTE_GROUPS_SQL),
 ]
 
 
