@@ -68,3 +68,10 @@ def round_to_millis(c) -> F.Column:
 def append_rows(df: DataFrame, path: str) -> None:
     """Append to a Parquet target; existing files are never rewritten."""
     df.write.mode("append").parquet(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000
+                ) -> None:
+    """Bulk append to a database table in batches; existing rows are never rewritten."""
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.mode("append").jdbc(url, table, properties=props)

@@ -32,3 +32,13 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.source_dir, name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Read a lookup or target table from a database; a numeric partition column splits the read."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})
