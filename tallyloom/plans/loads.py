@@ -11,7 +11,7 @@ from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType,
 
 from ..operators.audit import ForeignKey, purge_load
 from ..operators.joins import insert_missing
-from ..session import fresh_path
+from ..session import fresh_path, reliable_checkpoint
 from ..sources.sinks import align_to_target, append_rows, register_table, replace_load, round_to_millis
 from .audit import load_targets
 from .context import DEFAULT_CONTEXT, RunContext
@@ -84,10 +84,17 @@ def archive(staged: DataFrame, archive_path: str, catalog_path: str, table_name:
     name = register_table(spark, archive_path, ordered.schema, ["tenant_code", "load_id"])
     view = f"v_archive_{table_name}"
     ordered.createOrReplaceTempView(view)
+    # One overwrite per tenant (a bounded set): the static tenant prefix replaces all of the
+    # tenant's earlier loads, and the snapshot stays partitioned by tenant and load.
+    tenants = [r[0] for r in staged.select("tenant_code").distinct().collect()]
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    cols = ", ".join(f"`{c}`" for c in data_cols)
     try:
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (tenant_code, load_id) SELECT * FROM {view}")
+        for tenant in tenants:
+            literal = tenant.replace("'", "''")
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (tenant_code = '{literal}', load_id) "
+                      f"SELECT {cols}, load_id FROM {view} WHERE tenant_code = '{literal}'")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.catalog.dropTempView(view)
@@ -95,13 +102,12 @@ def archive(staged: DataFrame, archive_path: str, catalog_path: str, table_name:
     catalogue = written.groupBy("tenant_code").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "tenant_code", F.lit(table_name).alias("table_name"), F.lit(load_id).cast("int").alias("load_id"),
         F.lit(archived_at).cast("timestamp_ntz").alias("archived_at"), "n_rows")
-    rows = catalogue.withColumn("swept", F.lit(False))
-    append_rows(rows, catalog_path)
-    current = spark.read.parquet(catalog_path).filter(F.col("load_id") == load_id)
-    total = current.agg(F.sum("n_rows")).first()[0] or 0
+    entries = reliable_checkpoint(catalogue)
+    total = entries.agg(F.sum("n_rows")).first()[0] or 0
     if total != obs.get.get("n", 0):
-        raise RuntimeError(f"archive of {table_name}: {obs.get.get('n')} rows observed, {total} catalogued")
-    return current.drop("swept")
+        raise RuntimeError(f"archive of {table_name}: {obs.get.get('n')} rows observed, {total} written")
+    append_rows(entries.withColumn("swept", F.lit(False)), catalog_path)
+    return entries
 
 
 def archive_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -96,10 +96,19 @@ def tokenize(text: str):
         record_no += 1
 
 
-def records_of_files(batches):
-    """mapInPandas body: (file_id, encoding, content) batches to record rows."""
+_COLUMNS = ("file_id", "record_no", "line_no", "fields", "n_fields", "raw_line", "status")
+
+
+def _frame(out: dict) -> pd.DataFrame:
+    frame = pd.DataFrame(out)
+    frame["n_fields"] = frame["n_fields"].astype("Int32")
+    return frame
+
+
+def records_of_files(batches, chunk_rows: int = 50_000):
+    """mapInPandas body: (file_id, encoding, content) batches to record rows, in bounded chunks."""
+    out = {k: [] for k in _COLUMNS}
     for batch in batches:
-        out = {k: [] for k in ("file_id", "record_no", "line_no", "fields", "n_fields", "raw_line", "status")}
         for file_id, encoding, content in zip(batch["file_id"], batch["encoding"], batch["content"]):
             text = decode(bytes(content) if content is not None else b"", encoding)
             for record_no, line_no, fields, raw, status in tokenize(text):
@@ -110,6 +119,8 @@ def records_of_files(batches):
                 out["n_fields"].append(len(fields) if fields is not None else None)
                 out["raw_line"].append(raw)
                 out["status"].append(status)
-        frame = pd.DataFrame(out)
-        frame["n_fields"] = frame["n_fields"].astype("Int32")
-        yield frame
+                if len(out["file_id"]) >= chunk_rows:
+                    yield _frame(out)
+                    out = {k: [] for k in _COLUMNS}
+    if out["file_id"]:
+        yield _frame(out)
