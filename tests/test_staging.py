@@ -117,3 +117,28 @@ def test_tenants_and_encodings(spark, madeup_dir):
     assert tenants == {"CU1042": True, "CU9999": False}
     enc = {r.file_id: (r.encoding, r.has_bom) for r in staging.detect_encodings(spark, madeup_dir).collect()}
     assert enc[0] == ("utf-8-sig", True) and enc[1] == ("utf-8", False)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_header_and_quarantine_counts_match_brute_force(spark, sf):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    expected_rep, expected_bad = {}, {}
+    for file_id, _, content in _files(path):
+        text = decode(content, _encoding(content))
+        rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
+        if not rows:
+            continue
+        header = [f.strip(" ") for f in rows[0]]
+        data = rows[1:]
+        repeated = sum(1 for r in data if [f.strip(" ") for f in r] == header)
+        expected_rep[file_id] = (len(data), repeated, len(data) - repeated, True)
+        bad = sum(1 for r in data if [f.strip(" ") for f in r] != header and len(r) != len(header))
+        if bad:
+            expected_bad[file_id] = bad
+    got_rep = {r.file_id: (r.n_records, r.n_repeated_headers, r.n_kept, r.parse_ok)
+               for r in staging.drop_repeated_headers(spark, path).collect()}
+    assert got_rep == expected_rep
+    got_bad = {}
+    for r in staging.quarantine_malformed_lines(spark, path).collect():
+        got_bad[r.file_id] = got_bad.get(r.file_id, 0) + 1
+    assert got_bad == expected_bad
