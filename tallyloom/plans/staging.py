@@ -239,3 +239,31 @@ def profile_row_width(spark: SparkSession, source_dir: str, limit: int = 8060, f
         .cast("bigint").alias("worst_row"),
         F.count_if(F.col("width") > limit).alias("n_over"),
         F.max("populated").cast("int").alias("populated_max"))
+
+
+def skipped_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered files that staging skips, with the reason: unroutable name, unknown keyword or tenant."""
+    t = Tables(spark, source_dir)
+    routed = routed_files(t.extract_files.select("file_id", "file_name"), t.code_lookups)
+    reason = (F.when(F.col("tenant_code").isNull(), "unroutable_name")
+              .when(~F.col("known"), "unknown_keyword")
+              .when(~F.col("tenant_known"), "unknown_tenant"))
+    return routed.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "file_id", "file_name", "tenant_code", "keyword", "reason")
+
+
+def staging_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tenant and extract: files, quoting faults and count mismatches; the load fails on either."""
+    t = Tables(spark, source_dir)
+    chosen = loadable_files(t.extract_files, t.code_lookups)
+    records = ex.file_records(chosen.select("file_id", "content"))
+    faults = records.filter(F.col("status") == ex.QUOTING).select("file_id").distinct().withColumn("__fault", F.lit(1))
+    read = ex.data_records(records).filter((F.col("status") == ex.OK) & ~F.col("is_repeated_header")).groupBy(
+        "file_id").agg(F.count(F.lit(1)).alias("__read"))
+    written = ex.good_records(records).groupBy("file_id").agg(F.count(F.lit(1)).alias("__written"))
+    files = (chosen.select("file_id", "tenant_code", "keyword").join(faults, "file_id", "left")
+             .join(read, "file_id", "left").join(written, "file_id", "left").fillna(0, ["__fault", "__read", "__written"]))
+    out = files.groupBy("tenant_code", "keyword").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("__fault").cast("bigint").alias("n_quoting_faults"),
+        F.count_if(F.col("__read") != F.col("__written")).alias("n_mismatched_files"))
+    return out.withColumn("failed", (F.col("n_quoting_faults") > 0) | (F.col("n_mismatched_files") > 0))

@@ -142,3 +142,12 @@ def test_header_and_quarantine_counts_match_brute_force(spark, sf):
     for r in staging.quarantine_malformed_lines(spark, path).collect():
         got_bad[r.file_id] = got_bad.get(r.file_id, 0) + 1
     assert got_bad == expected_bad
+
+
+def test_skipped_and_status(spark, madeup_dir):
+    skipped = {r.file_id: r.reason for r in staging.skipped_extracts(spark, madeup_dir).collect()}
+    assert skipped == {3: "unknown_tenant", 4: "unroutable_name"}
+    status = {(r.tenant_code, r.keyword): (r.n_files, r.n_quoting_faults, r.n_mismatched_files, r.failed)
+              for r in staging.staging_status(spark, madeup_dir).collect()}
+    assert status[("CU1042", "TREATMENT")] == (1, 0, 0, False)
+    assert status[("CU1042", "NOTES_EXTRACT")] == (1, 0, 1, True)
