@@ -37,17 +37,27 @@ class Policy:
 class CodeBook:
     """Code maps of all domains, derived from the lookup table.
 
-    The lookup table is fixed reference data; its size is checked once, and the maps
-    built from it are broadcast only within that bound.
+    The lookup table is fixed reference data; its size is checked once per application and
+    set of files, and the maps built from it are broadcast only within that bound.
     """
 
+    _checked: dict = {}
+
     def __init__(self, lookups: DataFrame, row_limit: int = 1_000_000):
         self.lookups = lookups
-        counts = lookups.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.size(F.coalesce("aliases", F.array()))), F.lit(0)).alias("aliases"),
-        ).first()
-        self._small = (counts["rows"] + counts["aliases"]) <= row_limit
+        files = tuple(sorted(lookups.inputFiles()))
+        key = (lookups.sparkSession.sparkContext.applicationId, files, row_limit) if files else None
+        if key is None or key not in CodeBook._checked:
+            counts = lookups.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.coalesce(F.sum(F.size(F.coalesce("aliases", F.array()))), F.lit(0)).alias("aliases"),
+            ).first()
+            small = (counts["rows"] + counts["aliases"]) <= row_limit
+            if key is None:
+                self._small = small
+                return
+            CodeBook._checked[key] = small
+        self._small = CodeBook._checked[key]
 
     def small(self, df: DataFrame) -> DataFrame:
         """Broadcast a map derived from the lookup table when the table is within bounds."""
