@@ -119,33 +119,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 n.append(len(tokens))
                 node.append(set_hash(tokens))
                 prefixes.append(orders.value.prefix(tokens, 0, prefix_length(len(tokens), percent)) if len(tokens) else tokens.view(np.int64))
-                odd = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+                sketches.append(parity_sketch(tokens))
+            folded = [np.bitwise_xor.reduce(x.view(np.int64).reshape(-1, SKETCH_WORDS)) for x in sketches]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "n", "node", "prefix", "sketch"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64())),
+                 pa.array([x.tobytes() for x in sketches], pa.binary())],
+                ["doc_id", "text_key", "n", "node", "prefix", "folded", "sketch"])
 
     id_type = dict(docs.dtypes)["doc_id"]
     described = reliable_checkpoint(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, sketch array<long>"))
+        describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, folded array<long>, sketch binary"))
     rows = described.select("doc_id", "n", "node")
     filled = described.where("n > 0")
     postings = links.shared_keys(filled.select("node", F.explode("prefix").alias("key")))
     near = postings.select("node").distinct()
-    profiles = reliable_checkpoint(filled.select("node", "n", "text_key", "sketch").join(near, "node", "left_semi").groupBy("node").agg(
-        F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.first("sketch").alias("sketch")))
-    sets = _whole_sets(docs, profiles.select("text_key"), orders, size, percent)
+    profiles = reliable_checkpoint(filled.select("node", "n", "text_key", "folded", "sketch").join(near, "node", "left_semi").groupBy("node").agg(
+        F.min(F.struct("n", "text_key", "folded", "sketch")).alias("p")).select("node", "p.*"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("node").alias(x), F.col("prefix").alias(f"prefix_{x}")) for x in "ab")
-        pairs = pairs.join(a, "a").join(b, "b").where(F.arrays_overlap("prefix_a", "prefix_b")).select("a", "b")
-        a, b = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
-        both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        either = F.size("tokens_a") + F.size("tokens_b") - both
-        return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * either).select("a", "b")
-
-    profile = profiles.select("node", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
+        for x in "ab":
+            pairs = pairs.join(profiles.select(F.col("node").alias(x), F.struct("n", "sketch").alias(f"of_{x}")), x)
+        pairs = reliable_checkpoint(pairs.mapInArrow(lambda batches: _by_sketch(batches, percent), "a long, b long"))
+        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        sets = _whole_sets(docs, profiles.join(needed, "node").select("node", "text_key"), orders, size, percent)
+        for x in "ab":
+            pairs = pairs.join(sets.select(F.col("node").alias(x), F.struct("prefix", "tokens").alias(f"of_{x}")), x)
+        both = F.size(F.array_intersect("of_a.tokens", "of_b.tokens"))
+        either = F.size("of_a.tokens") + F.size("of_b.tokens") - both
+        return pairs.where(F.arrays_overlap("of_a.prefix", "of_b.prefix")).where(100 * both >= percent * either).select("a", "b")
+
+    profile = profiles.select("node", "n", *[F.col("folded")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
     roots = links.linked_components(postings, profile, lambda x, y: _may_link(x, y, percent), verify)
     # One row per set first, so that a set with many copies moves once.
     groups = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
@@ -169,17 +173,50 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
 
 
-def _whole_sets(docs: DataFrame, keys: DataFrame, orders, size: int, percent: int) -> DataFrame:
-    """Whole sets, and prefixes under the second order, of the texts with these keys."""
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Whether each cell has an odd number of tokens, as bits; four cells a token or more.
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", SLICE_BYTES):
-            found = list(shingle_sets(batch, size))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_hash(t) for t in found], pa.int64()),
-                 pa.array([orders.value.prefix(t, 1, prefix_length(len(t), percent)) for t in found], pa.list_(pa.int64())),
-                 pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))], ["node", "prefix", "tokens"])
+    Two sets differ in at least as many tokens as their sketches do in bits. A sketch folds to a smaller one.
+    """
+    cells = 64 * SKETCH_WORDS
+    while cells < 4 * len(tokens):
+        cells *= 2
+    odd = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)
+
+
+def _by_sketch(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose sketches don't rule a link out."""
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True):
+            small, large = sorted((np.frombuffer(z["sketch"], np.uint64) for z in (x, y)), key=len)
+            differing = int(np.bitwise_count(small ^ np.bitwise_xor.reduce(large.reshape(-1, len(small)))).sum())
+            keep.append((100 + percent) * differing <= (100 - percent) * (x["n"] + y["n"]))
+        kept = batch.filter(pa.array(keep, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([kept.column("a"), kept.column("b")], ["a", "b"])
 
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(keys, "text_key", "left_semi").groupBy("text_key").agg(
-        F.first("text").alias("text"))
-    return reliable_checkpoint(texts.select("text").mapInArrow(tokens, "node long, prefix array<long>, tokens array<long>"))
+
+def _whole_sets(docs: DataFrame, needed: DataFrame, orders, size: int, percent: int) -> DataFrame:
+    """Whole sets, and prefixes under the second order, of the ``needed`` nodes.
+
+    Texts are screened by a table of fixed size before they are cut up again, so that few sets move.
+    """
+    cells = 1 << 20
+    wanted = np.zeros(cells, bool)
+    wanted[needed.select(F.pmod("text_key", F.lit(cells)).alias("cell")).distinct().toPandas()["cell"].astype(np.int64)] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch.filter(pa.array(wanted.value[batch.column("cell").to_numpy()]))
+            for part in sliced([some], "text", SLICE_BYTES):
+                found = [t for t in shingle_sets(part, size) if len(t)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([set_hash(t) for t in found], pa.int64()),
+                     pa.array([orders.value.prefix(t, 1, prefix_length(len(t), percent)) for t in found], pa.list_(pa.int64())),
+                     pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))], ["node", "prefix", "tokens"])
+
+    found = docs.select("text", F.pmod(F.xxhash64("text"), F.lit(cells)).alias("cell")).mapInArrow(
+        tokens, "node long, prefix array<long>, tokens array<long>")
+    return reliable_checkpoint(found.join(needed.select("node"), "node", "left_semi").dropDuplicates(["node"]))
