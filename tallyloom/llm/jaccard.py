@@ -18,7 +18,7 @@ from tallyloom.llm import links
 from tallyloom.llm.texts import mixed, sliced, utf8_view
 from tallyloom.session import reliable_checkpoint
 
-CELL_BITS = 16  # of the table that tells common tokens
+CELL_BITS = 20  # of the table that tells common tokens
 SLICE_BYTES = 2 << 20
 SKETCH_WORDS = 8
 ORDERS = (np.uint64(0x51ED270B9F3C2A6D), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -73,30 +73,30 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 class TokenOrders:
-    """Global token orders that put tokens in crowded cells last and break ties by a hash of their own."""
+    """Global token orders that put tokens of crowded cells last and break ties by a hash of their own."""
 
-    def __init__(self, counts: np.ndarray):
-        usual = max(2 * float(counts.mean()), 8.0)
-        self.level = np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.uint64)
+    def __init__(self, cells: np.ndarray, counts: np.ndarray):
+        self.level = np.zeros(1 << CELL_BITS, np.uint8)
+        self.level[cells] = 1 + np.log2(counts).astype(np.uint8)
 
     def prefix(self, tokens: np.ndarray, order: int, length: int) -> np.ndarray:
-        key = mixed(tokens ^ ORDERS[order]) >> np.uint64(6) | self.level[tokens >> np.uint64(64 - CELL_BITS)] << np.uint64(58)
+        key = mixed(tokens ^ ORDERS[order]) >> np.uint64(6) | self.level[tokens >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(58)
         return np.partition(key, length - 1)[:length].view(np.int64)
 
 
 def token_orders(docs: DataFrame, size: int) -> TokenOrders:
-    """Count every text's distinct shingles in a table of fixed size."""
+    """Count every text's distinct shingles in a table of fixed size; each task reports its crowded cells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELL_BITS, np.int64)
+        counts = np.zeros(1 << CELL_BITS, np.int32)
         for batch in sliced(batches, "text", SLICE_BYTES):
             tokens = np.concatenate(list(shingle_sets(batch, size)))
-            counts += np.bincount((tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(counts))
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+            counts += np.bincount((tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(counts)).astype(np.int32)
+        cells = np.flatnonzero(counts >= max(8.0, 4 * counts.mean()))
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells].astype(np.int64))], ["cell", "n"])
 
     found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    return TokenOrders(np.bincount(found["cell"].astype(np.int64), found["n"].astype(np.float64), 1 << CELL_BITS))
+    return TokenOrders(found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

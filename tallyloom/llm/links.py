@@ -15,10 +15,23 @@ from pyspark.sql import functions as F
 from tallyloom.session import reliable_checkpoint
 
 
+CELLS = 1 << 21
+
+
+def screened(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among ``keys`` (one column of distinct longs of that name).
+
+    Most others are dropped before the shuffle, by a broadcast of the keys' cells: CELLS numbers at most.
+    """
+    cells = keys.select(F.pmod(F.col(column), F.lit(CELLS)).cast("int").alias("cell")).distinct()
+    some = rows.join(F.broadcast(cells), F.pmod(rows[column], F.lit(CELLS)).cast("int") == cells["cell"], "left_semi")
+    return some.join(keys, column, "left_semi")
+
+
 def shared_keys(postings: DataFrame) -> DataFrame:
     """The distinct rows of ``postings`` (key, node) whose key more than one node has."""
     keys = postings.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("key")
-    return reliable_checkpoint(postings.join(keys, "key", "left_semi").distinct())
+    return reliable_checkpoint(screened(postings, reliable_checkpoint(keys), "key").distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:

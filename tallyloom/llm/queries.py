@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import contamination, exact, jaccard, language, mixing, sharding, warc
+from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, sharding, warc
 from tallyloom.llm.texts import full_text, table
 from tallyloom.session import fresh_path, reliable_checkpoint
 
@@ -83,3 +83,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates: four-word shingles, a similarity of 0.85 or more."""
     return jaccard.near_duplicates(table(spark, sf_dir, "documents"), size=4, percent=85)
+
+
+def line_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct line of the documents with its class of lines one edit apart."""
+    return lines.near_duplicate_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
