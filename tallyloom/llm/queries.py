@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, sharding, warc
+from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, sharding, suffixes, warc
 from tallyloom.llm.texts import full_text, table
 from tallyloom.session import fresh_path, reliable_checkpoint
 
@@ -88,3 +88,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct line of the documents with its class of lines one edit apart."""
     return lines.near_duplicate_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that also start elsewhere."""
+    cut = suffixes.remove_repeats(table(spark, sf_dir, "documents"), 400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
