@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import contamination, language, mixing, queries, sharding
+from tallyloom.llm import contamination, jaccard, language, mixing, queries, sharding
 from tallyloom.llm.texts import table
 from tallyloom.session import fresh_path
 
@@ -21,6 +21,11 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group whose five-word shingles are 80 % alike or more."""
+    return jaccard.keep_one(docs)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more stands in the benchmark."""
     return contamination.find_contamination(docs, table(spark, sf_dir, "benchmark")).where(~queries.contaminated()).select(docs.columns)
@@ -39,6 +44,7 @@ def balance_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("language identification", keep_known_language),
+    ("near duplicates", keep_one_of_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
     ("source mixing", mix_sources),
     ("sharding", balance_shards),

@@ -109,6 +109,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     smallest id, or null if the group has none. An empty table gives an empty result. Tokens and sets
     are told apart by 64-bit hashes.
     """
+    return _grouped(docs, size, percent).drop("text_key")
+
+
+def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the row with the smallest doc_id stays.
+
+    Groups are those of ``near_duplicates``; rows without an id come last, and of repeated rows one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    grouped = reliable_checkpoint(_grouped(docs, size, percent))
+    alone = grouped.where("n_shingles = 0").select(key.alias("stays"))
+    stays = grouped.where("n_shingles > 0").groupBy("component_id").agg(F.min(key).alias("stays")).select("stays").union(alone)
+    times = grouped.groupBy("doc_id", "text_key").agg(F.count("*").alias("times"))
+    stays = reliable_checkpoint(stays.select("stays.doc_id", "stays.text_key").distinct().alias("s").join(
+        times.alias("t"), F.expr("s.doc_id <=> t.doc_id AND s.text_key = t.text_key")).select("s.doc_id", "s.text_key", "times"))
+
+    def named(condition: str) -> DataFrame:
+        some = stays.where(condition).select(F.col("doc_id").alias("id"), "text_key")
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["id"]) & (F.xxhash64(docs["text"]) == some["text_key"]), "left_semi")
+
+    return named("times = 1").unionByName(named("times > 1").dropDuplicates(["doc_id", "text"]))
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with text_key, a hash of the text."""
     docs = docs.select("doc_id", "text")
     orders = docs.sparkSession.sparkContext.broadcast(token_orders(docs, size))
 
@@ -130,7 +155,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     id_type = dict(docs.dtypes)["doc_id"]
     described = reliable_checkpoint(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, folded array<long>, sketch binary"))
-    rows = described.select("doc_id", "n", "node")
+    rows = described.select("doc_id", "text_key", "n", "node")
     filled = described.where("n > 0")
     postings = links.shared_keys(filled.select("node", F.explode("prefix").alias("key")))
     near = postings.select("node").distinct()
@@ -157,7 +182,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))
     named = groups.join(least, "root").select((F.col("node") + 0).alias("set"), "component_id")
     return rows.join(named, (F.col("node") == F.col("set")) & (F.col("n") > 0), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def set_hash(tokens: np.ndarray) -> int:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, sharding, suffixes, warc
+from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, private, sharding, suffixes, warc
 from tallyloom.llm.texts import full_text, table
 from tallyloom.session import fresh_path, reliable_checkpoint
 
@@ -94,3 +94,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that also start elsewhere."""
     cut = suffixes.remove_repeats(table(spark, sf_dir, "documents"), 400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and spans of the patterns, and all spans with the inferred ones."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = private.find_private(docs, private.train(docs)).select("doc_id", "patterned", "inferred")
+    counts = [F.regexp_count("patterned", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in private.KINDS]
+    every = F.filter(F.concat(F.split("patterned", ","), F.split("inferred", ",")), lambda s: s != "")
+    kinds = F.array(*map(F.lit, private.KINDS))
+    placed = F.transform(every, lambda s: F.struct(
+        F.split(s, ":")[1].cast("int").alias("start"), F.array_position(kinds, F.split(s, ":")[0]).alias("kind"), s.alias("span")))
+    return found.select("doc_id", *counts, F.sha2("patterned", 256).alias("base_sha256"),
+                        F.array_join(F.array_sort(placed).getField("span"), ",").alias("spans"))

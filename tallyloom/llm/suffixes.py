@@ -39,12 +39,13 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     x = data.astype(np.uint64)
     for width in (1, 2, 4):
         x = x[:-width] | x[width:] << np.uint64(8 * width)
-    least = mixed(x) & ~np.uint64((1 << 32) - 1) | np.arange(n, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        least = x * np.uint64(BASE) & ~np.uint64((1 << 32) - 1) | np.arange(n, dtype=np.uint64)
     for width in (1, 2, 4, 8, 16, 32, 64):
         least = np.minimum(least[:-width], least[width:])
     last = np.repeat(offsets[1:], np.diff(offsets))[:len(least)]
     chosen = (least & np.uint64((1 << 32) - 1))[np.arange(len(least)) + LEFT < last].astype(np.int64)
-    return np.unique(chosen)
+    return chosen[np.diff(chosen, prepend=-1) > 0]
 
 
 class Surroundings:
