@@ -95,8 +95,8 @@ def token_orders(docs: DataFrame, size: int) -> TokenOrders:
         cells = np.flatnonzero(counts >= max(8.0, 4 * counts.mean()))
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells].astype(np.int64))], ["cell", "n"])
 
-    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    return TokenOrders(found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return TokenOrders(found["cell"].to_numpy(), found["n"].to_numpy())
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -229,7 +229,7 @@ def _whole_sets(docs: DataFrame, needed: DataFrame, orders, size: int, percent:
     """
     cells = 1 << 20
     wanted = np.zeros(cells, bool)
-    wanted[needed.select(F.pmod("text_key", F.lit(cells)).alias("cell")).distinct().toPandas()["cell"].astype(np.int64)] = True
+    wanted[needed.select(F.pmod("text_key", F.lit(cells)).cast("int").alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True
     wanted = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

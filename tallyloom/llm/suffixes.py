@@ -208,7 +208,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 def _cells(cores: DataFrame):
     """A broadcast table of fixed size that holds every core."""
     table = np.zeros(CELLS, bool)
-    table[cores.select(F.col("core").bitwiseAND(CELLS - 1).alias("c")).distinct().toPandas()["c"].astype(np.int64)] = True
+    table[cores.select(F.col("core").bitwiseAND(CELLS - 1).cast("int").alias("c")).distinct().toArrow()["c"].to_numpy()] = True
     return cores.sparkSession.sparkContext.broadcast(table)
 
 
