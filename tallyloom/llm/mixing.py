@@ -17,7 +17,8 @@ from tallyloom.session import reliable_checkpoint
 
 BLOCK_WORDS = 64
 MOST_PASSES = 3
-ROWS_PER_CHUNK = 50_000
+ROWS_PER_CHUNK = 10_000
+DRAWS_PER_TASK = 250_000
 #: Primes above any block count: each is coprime to it, so multiplying permutes the indexes.
 STRIDES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549)
 
@@ -80,9 +81,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), output_sh
     parts = parts.withColumn("from", begin - first).withColumn(
         "words", F.least(last, (F.col("block") + 1) * BLOCK_WORDS) - begin)
 
-    draws = _draws(sources, output_shards, seed)
+    tasks = -(-sum(p[5] for p in plan) // DRAWS_PER_TASK) or 1
+    draws = _draws(sources, output_shards, seed, tasks)
     times = draws.groupBy("source_rank", "block").agg(F.count("*").alias("times"))
-    taken = parts.join(times, ["source_rank", "block"], "left")
+    # The draws stem from one row per source, so Spark would take them for few and broadcast them.
+    taken = parts.join(times.hint("merge"), ["source_rank", "block"], "left")
     span = F.when(F.col("times") > 0, F.struct("from", "words", "times"))
     documents = taken.groupBy("doc_id", "source", "tie", "chunk", "nth", "size", "source_size", "target").agg(
         F.sum(F.when(F.col("times") > 0, F.col("words") * F.col("times")).otherwise(0)).alias("taken"),
@@ -102,12 +105,12 @@ def _word_offsets(row: DataFrame, chunks: int) -> DataFrame:
     return row.join(bases, ["source_rank", "chunk"]).withColumn("start", F.col("start") + F.col("base")).drop("base")
 
 
-def _draws(sources: DataFrame, output_shards: int, seed: int) -> DataFrame:
+def _draws(sources: DataFrame, output_shards: int, seed: int, tasks: int) -> DataFrame:
     """Every draw's output shard and block index."""
     step = 4096
     runs = sources.where("draws > 0").select(
         "source_rank", "blocks", "draws", F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1, F.lit(step).cast("long"))).alias("run"))
-    draw = runs.repartition("source_rank", "run").select(
+    draw = runs.repartition(tasks, "source_rank", "run").select(
         "source_rank", "blocks", F.explode(F.sequence("run", F.least(F.col("run") + step, F.col("draws")) - 1)).alias("draw"))
     turn = F.floor(F.col("draw") / F.col("blocks"))
     random = F.xxhash64(F.lit(seed), "source_rank", turn)
