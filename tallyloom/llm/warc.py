@@ -26,6 +26,8 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     InputPartition, StringStartsWith, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
+from tallyloom.session import fresh_path
+
 #: payload_digest is the lower-case hex SHA-1 of the full payload, payload_bytes its length; both come from
 #: the headers, also for revisits. payload is null for revisits.
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
@@ -213,18 +215,27 @@ def archive_pages(pages: DataFrame, path: str, least_revisit_bytes: int = 1000)
     payload, page = ["payload_digest", "payload_bytes"], F.struct("page_id", "url")
     first = heads.where(F.col("payload_bytes") >= least_revisit_bytes).groupBy(*payload).agg(
         F.max(page).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = heads.groupBy("page_id", "url", *payload).agg(F.first("html").alias("html"), F.count("*").alias("n"))
-    rows = rows.join(first, payload, "left").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
-    revisit = F.col("first").isNotNull() & ~(page.eqNullSafe(F.col("first")) & (F.col("copy") == 1))
+    # Written out, its size is known when the joins are planned: while it is small, no payload is shuffled.
+    repeated = fresh_path(pages.sparkSession, "repeated-payloads")
+    first.write.parquet(repeated)
+    rows = heads.join(pages.sparkSession.read.parquet(repeated), payload, "left")
+    shared, leads = F.col("first").isNotNull(), page.eqNullSafe(F.col("first"))
+    responses = rows.where(~shared).select("page_id", "url", *payload, "html")
+    responses = responses.union(rows.where(shared & leads).groupBy("page_id", "url", *payload).agg(F.first("html").alias("html")))
+    # Revisits go without payloads: one for each time a row occurs, less the response.
+    times = F.count("*") - F.when(F.first(leads), 1).otherwise(0)
+    revisits = rows.where(shared).groupBy("page_id", "url", *payload, "first").agg(times.alias("n")).where("n > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
 
     def name(page_id):
         return F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("null")))
 
-    rows.select(
-        name(F.col("page_id")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), F.when(revisit, name(F.col("first.page_id"))).alias("refers_to"),
-        *payload, F.when(~revisit, F.encode("html", "UTF-8")).alias("payload"),
-    ).write.format("warc").mode("append").save(path)
+    def records(kind: str, rows: DataFrame, refers_to, body) -> DataFrame:
+        return rows.select(name(F.col("page_id")).alias("record_id"), F.lit(kind).alias("record_type"), F.col("url").alias("target_uri"),
+                           refers_to.cast("string").alias("refers_to"), *payload, body.cast("binary").alias("payload"))
+
+    records("response", responses, F.lit(None), F.encode("html", "UTF-8")).union(
+        records("revisit", revisits, name(F.col("first.page_id")), F.lit(None))).write.format("warc").mode("append").save(path)
 
 
 def page_number(column: str):
