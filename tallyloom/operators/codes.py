@@ -212,7 +212,7 @@ class CodeBook:
         users = self.domain("user").filter(F.col("lookup_id").isNotNull())
         return (
             users.groupBy(F.lower("label").alias("name_key"))
-            .agg(F.min_by("lookup_id", F.struct(F.col("status_id") != 1, F.col("lookup_id")).alias("o")).alias("contact_id"))
+            .agg(F.min_by("lookup_id", F.struct(F.coalesce(F.col("status_id") != 1, F.lit(True)), F.col("lookup_id")).alias("o")).alias("contact_id"))
         )
 
     def user_aliases(self) -> DataFrame:

@@ -416,7 +416,7 @@ class UnmappedChargeError(RuntimeError):
 
 def assert_no_fatal_charges(spark: SparkSession, source_dir: str) -> None:
     """Stop the migration when a money-carrying charge code is unmapped."""
-    fatal = unmapped_charges(spark, source_dir).limit(50).collect()
+    fatal = unmapped_charges(spark, source_dir).collect()  # one row per charge column at most
     if fatal:
         raise UnmappedChargeError(", ".join(f"{r['code']} ({r['n_rows']} rows, {r['total']})" for r in fatal))
 

@@ -83,7 +83,9 @@ def bad_records(records: DataFrame) -> DataFrame:
     """Quarantine: records whose field count differs from the header's, and quoting-fault lines."""
     data = data_records(records).filter(~F.col("is_repeated_header"))
     bad = data.filter((F.col("status") == QUOTING) | (F.col("n_fields") != F.col("n_header_fields")))
-    return bad.select(
+    # A fault in the header makes its own line bad too.
+    header = records.filter((F.col("record_no") == 0) & (F.col("status") == QUOTING))
+    return bad.unionByName(header, allowMissingColumns=True).select(
         "file_id", F.col("line_no").cast("int"),
         F.when(F.col("status") == QUOTING, "quoting").otherwise("field_count").alias("reason"),
         F.when(F.col("status") == OK, F.col("n_fields")).cast("int").alias("n_fields"), "raw_line")
