@@ -81,7 +81,7 @@ class TokenOrders:
 
     def prefix(self, tokens: np.ndarray, order: int, length: int) -> np.ndarray:
         key = mixed(tokens ^ ORDERS[order]) >> np.uint64(6) | self.level[tokens >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(58)
-        return np.partition(key, length - 1)[:length].view(np.int64)
+        return np.sort(np.partition(key, length - 1)[:length]).view(np.int64)
 
 
 def token_orders(docs: DataFrame, size: int) -> TokenOrders:
@@ -157,7 +157,7 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, folded array<long>, sketch binary"))
     rows = described.select("doc_id", "text_key", "n", "node")
     filled = described.where("n > 0")
-    postings = links.shared_keys(filled.select("node", F.explode("prefix").alias("key")))
+    postings = links.shared_keys(filled.select("node", F.posexplode("prefix").alias("place", "key")))
     near = postings.select("node").distinct()
     profiles = reliable_checkpoint(filled.select("node", "n", "text_key", "folded", "sketch").join(near, "node", "left_semi").groupBy("node").agg(
         F.min(F.struct("n", "text_key", "folded", "sketch")).alias("p")).select("node", "p.*"))
@@ -175,7 +175,7 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return pairs.where(F.arrays_overlap("of_a.prefix", "of_b.prefix")).where(100 * both >= percent * either).select("a", "b")
 
     profile = profiles.select("node", "n", *[F.col("folded")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
-    roots = links.linked_components(postings, profile, lambda x, y: _may_link(x, y, percent), verify)
+    roots = links.linked_components(postings, profile, lambda x, y: _may_link(x, y, percent), verify, lambda x, y: _may_start(x, y, percent))
     # One row per set first, so that a set with many copies moves once.
     groups = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
     groups = reliable_checkpoint(groups.select(F.col("node"), F.coalesce("root", "node").alias("root"), "least"))
@@ -198,6 +198,12 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
 
 
+def _may_start(x: str, y: str, percent: int) -> Column:
+    """Whether a shared token can be the first that a linked pair shares: enough tokens follow it in both sets."""
+    left = F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place"))
+    return (100 + percent) * left >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+
+
 def parity_sketch(tokens: np.ndarray) -> np.ndarray:
     """Whether each cell has an odd number of tokens, as bits; four cells a token or more.
 

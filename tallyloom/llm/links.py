@@ -57,13 +57,15 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def linked_components(postings: DataFrame, profiles: DataFrame, may_link: Callable[[str, str], Column],
-                      verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                      verify: Callable[[DataFrame], DataFrame], may_meet: Callable[[str, str], Column] | None = None) -> DataFrame:
     """(node, root) of the groups that links form; nodes without a link are left out.
 
     ``postings`` (key, node) holds the shared keys, ``profiles`` one row per node with the columns that
     ``may_link`` compares: it gets the names of two struct columns and must hold for every true link.
-    ``verify`` keeps the true links among pairs (a, b).
+    ``verify`` keeps the true links among pairs (a, b). ``may_meet`` sees the further columns of
+    ``postings`` too, and must hold for one shared key at least of every true link.
     """
+    extra = [c for c in postings.columns if c not in ("key", "node")]
     shared = postings.groupBy("node").agg(F.count("*").alias("n_shared"))
     ranked = postings.join(shared, "node").groupBy("key").agg(
         F.max(F.struct("n_shared", "node")).getField("node").alias("hub"))
@@ -79,10 +81,11 @@ def linked_components(postings: DataFrame, profiles: DataFrame, may_link: Callab
     split = sizes.groupBy("key").agg(F.max(F.struct("n", "root")).getField("root").alias("largest"), F.count("*").alias("parts")).where(
         "parts > 1").drop("parts")
     open_ = reliable_checkpoint(placed.join(split, "key").join(profiles, "node").select(
-        "key", "node", "root", "largest", F.struct(*profiles.columns).alias("profile")))
+        "key", "node", "root", "largest", F.struct(*profiles.columns, *extra).alias("profile")))
     x = open_.where("root != largest").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("profile").alias("x"))
     y = open_.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), "largest", F.col("profile").alias("y"))
     across = x.join(y, (x["key"] == y["key"]) & (F.col("root_a") != F.col("root_b"))
-                    & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b"))) & may_link("x", "y"))
+                    & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b"))) & may_link("x", "y")
+                    & (may_meet("x", "y") if may_meet else F.lit(True)))
     second = verify(reliable_checkpoint(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
     return components(first.union(second))
