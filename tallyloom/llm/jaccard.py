@@ -21,6 +21,7 @@ from tallyloom.session import reliable_checkpoint
 CELL_BITS = 20  # of the table that tells common tokens
 SLICE_BYTES = 2 << 20
 SKETCH_WORDS = 8
+MIDDLE_WORDS = 64  # of the sketch that is compared before the whole one
 ORDERS = (np.uint64(0x51ED270B9F3C2A6D), np.uint64(0xC2B2AE3D27D4EB4F))
 
 _BYTES = np.arange(256, dtype=np.uint64)
@@ -146,27 +147,31 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 prefixes.append(orders.value.prefix(tokens, 0, prefix_length(len(tokens), percent)) if len(tokens) else tokens.view(np.int64))
                 sketches.append(parity_sketch(tokens))
             folded = [np.bitwise_xor.reduce(x.view(np.int64).reshape(-1, SKETCH_WORDS)) for x in sketches]
+            middle = [np.bitwise_xor.reduce(x.reshape(-1, MIDDLE_WORDS)).tobytes() if len(x) > MIDDLE_WORDS else None for x in sketches]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
                  pa.array(prefixes, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64())),
-                 pa.array([x.tobytes() for x in sketches], pa.binary())],
-                ["doc_id", "text_key", "n", "node", "prefix", "folded", "sketch"])
+                 pa.array(middle, pa.binary()), pa.array([x.tobytes() for x in sketches], pa.binary())],
+                ["doc_id", "text_key", "n", "node", "prefix", "folded", "middle", "sketch"])
 
     id_type = dict(docs.dtypes)["doc_id"]
     described = reliable_checkpoint(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, folded array<long>, sketch binary"))
+        describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, folded array<long>, middle binary, sketch binary"))
     rows = described.select("doc_id", "text_key", "n", "node")
     filled = described.where("n > 0")
     postings = links.shared_keys(filled.select("node", F.posexplode("prefix").alias("place", "key")))
     near = postings.select("node").distinct()
-    profiles = reliable_checkpoint(filled.select("node", "n", "text_key", "folded", "sketch").join(near, "node", "left_semi").groupBy("node").agg(
-        F.min(F.struct("n", "text_key", "folded", "sketch")).alias("p")).select("node", "p.*"))
+    profiles = reliable_checkpoint(filled.select("node", "n", "text_key", "folded").join(near, "node", "left_semi").groupBy("node").agg(
+        F.min(F.struct("n", "text_key", "folded")).alias("p")).select("node", "p.*"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        for x in "ab":
-            pairs = pairs.join(profiles.select(F.col("node").alias(x), F.struct("n", "sketch").alias(f"of_{x}")), x)
-        pairs = reliable_checkpoint(pairs.mapInArrow(lambda batches: _by_sketch(batches, percent), "a long, b long"))
-        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        sketches = reliable_checkpoint(links.screened(
+            filled.select("node", "n", F.coalesce("middle", "sketch").alias("middle"), "sketch"), _ends(pairs), "node").dropDuplicates(["node"]))
+        for sketch in ("middle", "sketch"):
+            for x in "ab":
+                pairs = pairs.join(sketches.select(F.col("node").alias(x), F.struct("n", F.col(sketch).alias("sketch")).alias(f"of_{x}")), x)
+            pairs = reliable_checkpoint(pairs.mapInArrow(lambda batches: _by_sketch(batches, percent), "a long, b long"))
+        needed = _ends(pairs)
         sets = _whole_sets(docs, profiles.join(needed, "node").select("node", "text_key"), orders, size, percent)
         for x in "ab":
             pairs = pairs.join(sets.select(F.col("node").alias(x), F.struct("prefix", "tokens").alias(f"of_{x}")), x)
@@ -185,6 +190,11 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
         "doc_id", "text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The distinct nodes of the pairs (a, b)."""
+    return reliable_checkpoint(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+
+
 def set_hash(tokens: np.ndarray) -> int:
     with np.errstate(over="ignore"):
         total = mixed(tokens ^ ORDERS[1]).sum(dtype=np.uint64) + np.uint64(len(tokens))

@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from tallyloom.session import reliable_checkpoint
 
 
-CELLS = 1 << 21
+CELLS = 1 << 25
+MAP_BITS = 32_768  # that one of Spark's bitmaps holds
 
 
 def screened(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is among ``keys`` (one column of distinct longs of that name).
 
-    Most others are dropped before the shuffle, by a broadcast of the keys' cells: CELLS numbers at most.
+    Most others are dropped before the shuffle, by a broadcast bit table of the keys: CELLS bits at most.
     """
-    cells = keys.select(F.pmod(F.col(column), F.lit(CELLS)).cast("int").alias("cell")).distinct()
-    some = rows.join(F.broadcast(cells), F.pmod(rows[column], F.lit(CELLS)).cast("int") == cells["cell"], "left_semi")
+    cell = F.pmod(F.col(column), F.lit(CELLS))
+    place = cell % MAP_BITS
+    maps = keys.groupBy(F.floor(cell / MAP_BITS).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.ascii(F.decode(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1)), "ISO-8859-1"))
+    is_set = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    some = rows.join(F.broadcast(maps), (F.floor(cell / MAP_BITS) == F.col("part")) & is_set, "left_semi")
     return some.join(keys, column, "left_semi")
 
 
