@@ -78,5 +78,21 @@ def months_before(ts: dt.datetime, months: int) -> dt.datetime:
 
 
 def format_stamp(c: str | Column) -> Column:
-    """'dd/MM/yyyy HH:mm' as printed in history headers; NULL stays NULL."""
-    return F.date_format(col_of(c), "dd/MM/yyyy HH:mm")
+    """'dd/MM/yyyy HH:mm' as printed in history headers, whatever the session's zone; NULL stays NULL."""
+    t = col_of(c)
+
+    def digits(part: Column, n: int) -> Column:
+        return F.lpad(part.cast("string"), n, "0")
+
+    return F.concat(digits(F.dayofmonth(t), 2), F.lit("/"), digits(F.month(t), 2), F.lit("/"), digits(F.year(t), 4),
+                    F.lit(" "), digits(F.hour(t), 2), F.lit(":"), digits(F.minute(t), 2))
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A time without zone as a literal; the session's zone does not touch it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def since_epoch(c: str | Column) -> Column:
+    """Time since 1970 as an interval, to sort times in either direction."""
+    return col_of(c) - wall_clock(dt.datetime(1970, 1, 1))

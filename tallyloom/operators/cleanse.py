@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, IntegerType, LongType, ShortType, StringType,
                                StructType, TimestampNTZType)
 
-from ..functions.dates import parse_legacy_datetime
+from ..functions.dates import parse_legacy_datetime, wall_clock
 from ..functions.numbers import parse_integer, parse_money
 from ..functions.text import NULL_TOKENS, clean_value, strip_ws
 
@@ -91,7 +91,7 @@ def decode_yes_no(c: str | Column) -> Column:
 def effective_status(end: str | Column, as_of) -> Column:
     """A link is inactive only when its end date is on or before ``as_of``."""
     end_ts = parse_legacy_datetime(end) if isinstance(end, str) else end
-    return ~F.coalesce(end_ts <= F.lit(as_of).cast("timestamp_ntz"), F.lit(False))
+    return ~F.coalesce(end_ts <= wall_clock(as_of), F.lit(False))
 
 
 def reference_key(c: str | Column, role: str | None = None) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_iso_datetime, parse_legacy_datetime
+from ..functions.dates import parse_iso_datetime, parse_legacy_datetime, wall_clock
 from ..functions.lists import list_item, split_list
 from ..functions.text import strip_ws
 from ..operators.codes import CodeBook, Policy, clean_operator
@@ -18,10 +18,6 @@ from .context import DEFAULT_CONTEXT, RunContext
 RETENTION_CLAUSES = ("open", "recently_closed", "recent_last_pay", "recent_payment")
 
 
-def _ts_literal(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def retention_flags(accounts: DataFrame, payments: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Accounts with their parsed close date and one 0/1 flag per retention clause.
 
@@ -29,7 +25,7 @@ def retention_flags(accounts: DataFrame, payments: DataFrame, ctx: RunContext =
     three-valued logic; the filter, the audit and the decomposition share these flags.
     Payments are reduced to the distinct account keys with a recent entry before the join.
     """
-    close_limit, pay_limit = _ts_literal(ctx.close_limit), _ts_literal(ctx.pay_limit)
+    close_limit, pay_limit = wall_clock(ctx.close_limit), wall_clock(ctx.pay_limit)
     recent = payments.filter(F.col("date_time_entered") > pay_limit).select("debt_code")
     flagged = accounts.withColumn("close_date", parse_legacy_datetime("closed"))
     flagged = flag_exists(flagged, recent, "full_debt_code", "debt_code", "recent_payment")
@@ -112,7 +108,7 @@ def stamp_audit(df: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
         "load_id": F.lit(ctx.load_id).cast("int"),
         "session_id": F.lit(ctx.session_id).cast("int"),
         "created_by": F.lit(ctx.creator),
-        "created_at": _ts_literal(ctx.as_of),
+        "created_at": wall_clock(ctx.as_of),
         "is_active": F.lit(True),
     })
 

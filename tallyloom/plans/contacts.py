@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_legacy_datetime
+from ..functions.dates import parse_legacy_datetime, wall_clock
 from ..functions.lists import split_list
 from ..functions.text import is_blank, strip_ws, yes_flag
 from ..operators.codes import CodeBook, Policy
@@ -64,7 +64,7 @@ def debtor_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_representatives(debtors: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     reps = debtors.filter(~is_blank("representative_name"))
     end = parse_legacy_datetime("rep_end_dte")
-    active = ~F.coalesce(end <= F.lit(ctx.as_of).cast("timestamp_ntz"), F.lit(False))
+    active = ~F.coalesce(end <= wall_clock(ctx.as_of), F.lit(False))
     return reps.select("full_debt_code", "debtor_code", strip_ws("representative_name").alias("rep_name"),
                        parse_legacy_datetime("rep_start_dte").alias("start_date"), end.alias("end_date"),
                        active.alias("active"), "contact_rep_first", "mail_rep_first")
@@ -222,7 +222,7 @@ def audit_snapshots(spark: SparkSession, source_dir: str, ctx: RunContext = DEFA
         F.col("address_type").alias("detail_type"),
         F.concat_ws(", ", "street", "suburb", "state", "postcode").alias("detail_value"))
     out = contacts.unionByName(phones).unionByName(emails).unionByName(addresses)
-    return out.withColumns({"load_id": F.lit(ctx.load_id), "audited_at": F.lit(ctx.as_of).cast("timestamp_ntz")})
+    return out.withColumns({"load_id": F.lit(ctx.load_id), "audited_at": wall_clock(ctx.as_of)})
 
 
 # --- cross-check SQL ------------------------------------------------------------------

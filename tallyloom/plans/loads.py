@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StructField, StructType,
                                TimestampNTZType)
 
+from ..functions.dates import wall_clock
 from ..operators.audit import ForeignKey, purge_load
 from ..operators.joins import insert_missing
 from ..session import fresh_path, reliable_checkpoint
@@ -72,11 +73,12 @@ def archive(staged: DataFrame, archive_path: str, catalog_path: str, table_name:
 
     The snapshot is written partitioned by tenant and load; a tenant's earlier loads are
     overwritten, so the archive holds only the latest. A catalogue row per tenant records
-    the rows written; the written total is observed on the write and must match.
+    the rows written; the written total is observed on the write and must match. An extract
+    without rows leaves the archive as it is and adds no catalogue row.
     """
     spark = staged.sparkSession
     stamped = staged.withColumns({"load_id": F.lit(load_id).cast("int"),
-                                  "archived_at": F.lit(archived_at).cast("timestamp_ntz")})
+                                  "archived_at": wall_clock(archived_at)})
     obs = Observation(f"archive_{table_name}")
     observed = stamped.observe(obs, F.count(F.lit(1)).alias("n"))
     data_cols = [c for c in stamped.columns if c not in ("tenant_code", "load_id")]
@@ -98,13 +100,16 @@ def archive(staged: DataFrame, archive_path: str, catalog_path: str, table_name:
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.catalog.dropTempView(view)
-    written = spark.read.parquet(archive_path).filter(F.col("load_id") == load_id)
+    if tenants:
+        written = spark.read.parquet(archive_path).filter((F.col("load_id") == load_id) & F.col("tenant_code").isin(tenants))
+    else:
+        written = ordered.limit(0)
     catalogue = written.groupBy("tenant_code").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "tenant_code", F.lit(table_name).alias("table_name"), F.lit(load_id).cast("int").alias("load_id"),
-        F.lit(archived_at).cast("timestamp_ntz").alias("archived_at"), "n_rows")
+        wall_clock(archived_at).alias("archived_at"), "n_rows")
     entries = reliable_checkpoint(catalogue)
     total = entries.agg(F.sum("n_rows")).first()[0] or 0
-    if total != obs.get.get("n", 0):
+    if tenants and total != obs.get.get("n", 0):
         raise RuntimeError(f"archive of {table_name}: {obs.get.get('n')} rows observed, {total} written")
     append_rows(entries.withColumn("swept", F.lit(False)), catalog_path)
     return entries
@@ -117,24 +122,37 @@ def archive_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
                    "note_lines", ARCHIVE_LOAD, ARCHIVED_AT)
 
 
-def copy_verified(catalogue: DataFrame, archive_path: str, dest_path: str, older_than: dt.datetime) -> DataFrame:
-    """Copy unswept archives older than a cut-off and mark each swept only if its count matches.
+def latest_archives(catalogue: DataFrame) -> DataFrame:
+    """The catalogue's current state: each tenant's latest archive, and whether it was swept.
 
-    The copy of every qualifying (tenant, load) runs as one job into a new location, never
-    over the source; the destination is read back and counted per archive.
+    The catalogue only grows: a sweep adds a row that repeats the archive's with ``swept`` set.
     """
-    spark = catalogue.sparkSession
-    due = catalogue.filter(~F.col("swept") & (F.col("archived_at") < F.lit(older_than).cast("timestamp_ntz"))).select(
-        "tenant_code", "load_id").distinct()
-    source = spark.read.parquet(archive_path).join(due, ["tenant_code", "load_id"], "left_semi")
-    source.write.mode("errorifexists").partitionBy("tenant_code", "load_id").parquet(dest_path)
-    src_counts = source.groupBy("tenant_code", "load_id").agg(F.count(F.lit(1)).alias("source_rows"))
-    dest_counts = spark.read.parquet(dest_path).groupBy("tenant_code", "load_id").agg(
-        F.count(F.lit(1)).alias("dest_rows"))
-    out = due.join(src_counts, ["tenant_code", "load_id"], "left").join(dest_counts, ["tenant_code", "load_id"], "left")
-    out = out.fillna(0, ["source_rows", "dest_rows"])
-    return out.select("tenant_code", F.col("load_id").cast("int"), "source_rows", "dest_rows",
-                      (F.col("source_rows") == F.col("dest_rows")).alias("swept"))
+    entry = F.struct("archived_at", "load_id", "swept", "n_rows", "table_name")
+    return catalogue.groupBy("tenant_code").agg(F.max(entry).alias("e")).select("tenant_code", "e.*")
+
+
+def sweep(spark: SparkSession, catalog_path: str, archive_path: str, dest_path: str, older_than: dt.datetime) -> DataFrame:
+    """Copy unswept archives older than a cut-off and mark each swept only if its copy is complete.
+
+    All due archives are copied in one job. The copy of an earlier, incomplete sweep is replaced and the
+    source is never written. The destination is read back, and its count must equal the source's and the
+    catalogue's. Archives that a later load replaced are not due, nor are those swept before.
+    """
+    catalogue = spark.read.parquet(catalog_path)
+    due = reliable_checkpoint(latest_archives(catalogue).where(
+        ~F.col("swept") & (F.col("archived_at") < wall_clock(older_than))))
+    keys = ["tenant_code", "load_id"]
+    if due.isEmpty():
+        return due.select(*keys, F.lit(0).cast("bigint").alias("source_rows"), F.lit(0).cast("bigint").alias("dest_rows"), "swept")
+    source = spark.read.parquet(archive_path).join(due.select(*keys), keys, "left_semi")
+    source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(dest_path)
+    counted = due
+    for rows, name in ((source, "source_rows"), (spark.read.parquet(dest_path), "dest_rows")):
+        counted = counted.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys, "left")
+    counted = reliable_checkpoint(counted.fillna(0, ["source_rows", "dest_rows"]).withColumn(
+        "swept", (F.col("source_rows") == F.col("dest_rows")) & (F.col("source_rows") == F.col("n_rows"))))
+    append_rows(counted.where("swept").select(*catalogue.columns), catalog_path)
+    return counted.select("tenant_code", "load_id", "source_rows", "dest_rows", "swept")
 
 
 def copy_verified_archives(spark: SparkSession, source_dir: str, older_than: dt.datetime = dt.datetime(2024, 7, 1)
@@ -143,12 +161,7 @@ def copy_verified_archives(spark: SparkSession, source_dir: str, older_than: dt.
     root = fresh_path(spark, "archive")
     archive(stage_note_extracts(spark, source_dir), f"{root}/note_lines", f"{root}/catalogue", "note_lines",
             ARCHIVE_LOAD, ARCHIVED_AT)
-    catalogue = spark.read.parquet(f"{root}/catalogue")
-    result = copy_verified(catalogue, f"{root}/note_lines", f"{root}/long_term", older_than)
-    swept = result.filter("swept").select("tenant_code", "load_id").join(catalogue, ["tenant_code", "load_id"])
-    append_rows(swept.select(*[c for c in catalogue.columns if c != "swept"], F.lit(True).alias("swept")),
-                f"{root}/catalogue")
-    return result
+    return sweep(spark, f"{root}/catalogue", f"{root}/note_lines", f"{root}/long_term", older_than)
 
 
 def append_payments_target(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:

@@ -59,10 +59,9 @@ def align_to_target(df: DataFrame, target: StructType, renames: dict[str, str] |
 
 def round_to_millis(c) -> F.Column:
     """Round a timestamp half up to whole milliseconds (500 microseconds round up)."""
-    micros = F.unix_micros(F.col(c).cast("timestamp") if isinstance(c, str) else c.cast("timestamp"))
-    rem = F.pmod(micros, F.lit(1000))
-    rounded = micros - rem + F.when(rem >= 500, 1000).otherwise(0)
-    return F.timestamp_micros(rounded).cast("timestamp_ntz")
+    t = F.col(c) if isinstance(c, str) else c
+    seconds = F.extract(F.lit("SECOND"), t)
+    return t + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.round(seconds, 3) - seconds)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

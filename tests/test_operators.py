@@ -107,3 +107,15 @@ def test_islands_with_a_hot_key_match_brute_force(spark):
         got = {(r.k, r.rec): r.n for r in
                label_islands(df, "k", "rec", ["d", "op"], "n", null_breaks=["d"], partitions=parts).collect()}
         assert got == expected
+
+
+def test_islands_with_late_dates_and_large_keys(spark):
+    from tallyloom.operators.islands import label_islands
+
+    # made-up records for the test: neighbouring keys that no float can tell apart
+    late, big = dt.datetime(9999, 12, 31), 2 ** 60
+    rows = [(big + k, r, late if r < 3 else None) for k in range(3) for r in range(5)]
+    df = spark.createDataFrame(rows, "k long, rec long, d timestamp_ntz")
+    for parts in (1, 4):
+        got = label_islands(df, "k", "rec", ["d"], "n", null_breaks=["d"], partitions=parts).orderBy("k", "rec").collect()
+        assert [r.n for r in got] == [1, 1, 1, 2, 3] * 3

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tallyloom.plans.loads import archive
+from tallyloom.plans.loads import archive, sweep
 from tallyloom.session import fresh_path
 from tallyloom.sources.sinks import align_to_target, replace_load, round_to_millis
 
@@ -48,3 +48,44 @@ def test_archive_keeps_latest_load(spark):
     data = spark.read.parquet(f"{root}/data")
     assert sorted((r.tenant_code, r.load_id) for r in data.select("tenant_code", "load_id").distinct().collect()) == [
         ("A", 7), ("B", 6)]
+
+
+def test_sweep_can_be_repeated(spark):
+    root = fresh_path(spark, "sweep-test")
+    paths = f"{root}/catalogue", f"{root}/data", f"{root}/long_term"
+
+    def store(rows, load, month):
+        # made-up staged rows for the test
+        staged = spark.createDataFrame(rows, "v long, tenant_code string")
+        return archive(staged, paths[1], paths[0], "t", load, dt.datetime(2024, month, 1))
+
+    def swept():
+        return sorted(map(tuple, sweep(spark, *paths, dt.datetime(2024, 7, 1)).collect()))
+
+    assert store([], 5, 1).count() == 0 and swept() == []
+    store([(1, "A"), (2, "A"), (3, "B")], 6, 1)
+    store([(4, "A")], 7, 2)
+    assert swept() == [("A", 7, 1, 1, True), ("B", 6, 1, 1, True)]
+    assert swept() == []
+    store([(5, "B"), (6, "B")], 8, 3)
+    store([(7, "A")], 9, 8)
+    assert swept() == [("B", 8, 2, 2, True)]
+
+
+def test_times_ignore_the_session_zone(spark):
+    from tallyloom.functions.dates import format_stamp, since_epoch, wall_clock
+
+    # made-up times for the test; Sydney's clocks skip 02:30 on that day
+    skipped, late = dt.datetime(2023, 10, 1, 2, 30, 0, 1500), dt.datetime(9999, 12, 31, 23, 59)
+    df = spark.createDataFrame([(1, "2023-10-01 02:30:00.0015"), (2, "9999-12-31 23:59:00")], "i int, s string").select(
+        "i", F.col("s").cast("timestamp_ntz").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Australia/Sydney"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            got = df.select(round_to_millis("t"), format_stamp("t"), F.col("t") == F.when(F.col("i") == 1, wall_clock(skipped)).otherwise(
+                wall_clock(late)), "i").orderBy(-since_epoch("t")).collect()
+            assert [tuple(r) for r in got] == [(late, "31/12/9999 23:59", True, 2),
+                                               (skipped.replace(microsecond=2000), "01/10/2023 02:30", True, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
