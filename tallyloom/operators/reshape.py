@@ -26,11 +26,11 @@ def explode_aligned(df: DataFrame, driver: str, siblings: Sequence[str], keep: S
     are ignored. Items are raw (untrimmed), so callers decide on blanks after positions
     are fixed.
     """
-    sib_arrays = [split_list(s).alias(f"__arr_{s}") for s in siblings]
-    out = df.select(*keep, *sib_arrays, F.posexplode(split_list(driver)).alias(position, driver))
-    for s in siblings:
-        out = out.withColumn(s, list_item(F.col(f"__arr_{s}"), position))
-    return out.drop(*[f"__arr_{s}" for s in siblings])
+    lists = df.select(*keep, split_list(driver).alias(driver),
+                      *[F.coalesce(split_list(s), F.array().cast("array<string>")).alias(s) for s in siblings])
+    # Each row carries its own items only, not whole lists.
+    items = F.slice(F.arrays_zip(driver, *siblings), 1, F.size(driver))
+    return lists.select(*keep, F.posexplode(items).alias(position, "__item")).select(*keep, position, "__item.*")
 
 
 def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "column_name",

@@ -11,6 +11,7 @@ from ..functions.text import strip_ws
 from ..operators.codes import CodeBook, Policy, clean_operator
 from ..operators.joins import flag_exists
 from ..operators.keys import assign_keys
+from ..session import fresh_path
 from ..sources.tables import Tables
 from . import sql_parts as q
 from .context import DEFAULT_CONTEXT, RunContext
@@ -141,6 +142,16 @@ def migrate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return migrated_accounts(spark, source_dir).select(*ACCOUNT_COLUMNS)
 
 
+def last_contact_dates(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Write the target accounts, stamped, with the date of their latest logged contact; returns those dates."""
+    logged = Tables(spark, source_dir).account_records.groupBy(F.col("extended_debt_code").alias("full_debt_code")).agg(
+        F.max("contact_log.contact_date").alias("last_contact_at"))
+    accounts = stamp_audit(migrated_accounts(spark, source_dir, ctx).select(*ACCOUNT_COLUMNS), ctx)
+    path = fresh_path(spark, "accounts")
+    accounts.join(logged, "full_debt_code", "left").write.parquet(path)
+    return spark.read.parquet(path).select("full_debt_code", "account_id", "last_contact_at")
+
+
 def reference_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four legacy debt reference numbers of retained accounts as string attributes."""
     t = Tables(spark, source_dir)
@@ -315,6 +326,11 @@ JOIN ({ACCOUNT_IDS_SQL}) i USING (full_debt_code)
 {_op_join}
 """
 
+LAST_CONTACT_DATES_SQL = f"""
+SELECT i.full_debt_code, i.account_id, max(r.contact_log.contact_date) AS last_contact_at
+FROM ({ACCOUNT_IDS_SQL}) i LEFT JOIN account_records r ON r.extended_debt_code = i.full_debt_code GROUP BY ALL
+"""
+
 REFERENCE_ATTRIBUTES_SQL = f"""
 WITH kept AS (SELECT a.* FROM debt_accounts a JOIN ({RETAINED_ACCOUNTS_SQL}) r USING (full_debt_code)),
 long AS (

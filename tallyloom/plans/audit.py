@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import match_key
 from ..operators.audit import Metric, control_totals, find_orphans
 from ..operators.codes import CodeBook
 from ..session import fresh_path, reliable_checkpoint
 from ..sources.tables import Tables
 from . import sql_parts as q
 from .accounts import ACCOUNT_COLUMNS, build_accounts, reference_attributes, retention_flags
+from .codes import MAP_COST_CODES_SQL, charge_rows, cost_code_maps
 from .context import DEFAULT_CONTEXT, RunContext
 from .notes import build_note_entries, build_treatment_entries
 from .payments import build_account_costs, build_allocations, build_payments, build_principals
@@ -96,6 +98,42 @@ def exclusion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def reconcile_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payment, charge and invoice with its money: migrated, or left behind for a named reason.
+
+    Rows are summed per account first, so that an account of any size is one row when accounts join.
+    """
+    t = Tables(spark, source_dir)
+    book = CodeBook(t.code_lookups)
+
+    def entry(outcome: str, n: Column, amount: Column) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), n.cast("long").alias("n"), amount.cast("decimal(38,2)").alias("amount"))
+
+    # Payments that share a zid are copies of one.
+    n, one, every = F.col("n"), F.col("one"), F.col("every")
+    amount = F.coalesce("payment_amount", F.lit(0))
+    pays = t.payments.groupBy("zid", "debt_code", F.col("transaction_no").isNull().alias("unnumbered")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(amount).alias("one"), F.sum(amount).alias("every"))
+    outcomes = F.when(F.col("unnumbered"), F.array(entry("no_transaction", n, every))).otherwise(
+        F.array(entry("migrated", F.lit(1), one), entry("repeated", n - 1, every - one)))
+    pays = pays.select(F.lit("payments").alias("source"), F.col("debt_code").alias("full_debt_code"), F.inline(outcomes)).filter("n > 0")
+
+    mapped, excluded = cost_code_maps(book)
+    known = excluded.select("alias_key", F.lit("code_excluded").alias("outcome")).join(mapped, "alias_key", "left_anti").unionByName(
+        mapped.select("alias_key", F.lit("migrated").alias("outcome")))
+    charges = charge_rows(t.debt_costs).filter("amount != 0").join(book.small(known), match_key("code") == F.col("alias_key"), "left")
+    charges = charges.select(F.lit("costs").alias("source"), F.col("debtor_code").alias("full_debt_code"),
+                             F.coalesce("outcome", F.lit("code_unmapped")).alias("outcome"), F.lit(1).alias("n"), "amount")
+    bills = t.invoices.select(F.lit("invoices").alias("source"), "full_debt_code", F.lit("migrated").alias("outcome"),
+                              F.lit(1).alias("n"), F.coalesce("invoice_amount", F.lit(0)).alias("amount"))
+    sums = [F.sum("n").alias("n_rows"), F.sum("amount").cast("decimal(38,2)").alias("amount")]
+    money = pays.unionByName(charges).unionByName(bills).groupBy("source", "full_debt_code", "outcome").agg(*sums)
+    accounts = retention_flags(t.debt_accounts, t.payments).select("full_debt_code", "tenant_code", "kept")
+    outcome = F.when(F.col("kept").isNull(), "orphan").when(F.col("kept") == 0, "not_retained").otherwise(F.col("outcome"))
+    return money.join(accounts, "full_debt_code", "left").withColumn("outcome", outcome).withColumnRenamed("n_rows", "n").groupBy(
+        "source", "tenant_code", "outcome").agg(*sums)
+
+
 def find_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child rows whose non-NULL account key has no account, per child table."""
     t = Tables(spark, source_dir)
@@ -256,6 +294,26 @@ def staging_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_sql(flags_sql: str, retained_sql: str) -> dict[str, str]:
     """Cross-check SQL of the audit jobs, given the retention flags and retained accounts SQL."""
     out = {}
+    out["reconcile_money"] = f"""
+WITH f AS (SELECT full_debt_code, tenant_code, greatest(is_open, recently_closed, recent_last_pay, recent_payment) AS kept
+           FROM ({flags_sql})),
+charges AS (SELECT debtor_code, column_name, amount FROM (
+  UNPIVOT (SELECT debtor_code, COLUMNS('^chg_') FROM debt_costs) ON COLUMNS('^chg_') INTO NAME column_name VALUE amount)),
+money AS (
+  SELECT 'payments' AS source, debt_code AS k, payment_amount AS amount,
+    CASE WHEN transaction_no IS NULL THEN 'no_transaction'
+         WHEN row_number() OVER (PARTITION BY zid) > 1 THEN 'repeated' ELSE 'migrated' END AS outcome
+  FROM payments
+  UNION ALL
+  SELECT 'costs', c.debtor_code, c.amount,
+    CASE s.status WHEN 'mapped' THEN 'migrated' WHEN 'excluded' THEN 'code_excluded' ELSE 'code_unmapped' END
+  FROM charges c JOIN ({MAP_COST_CODES_SQL}) s USING (column_name) WHERE c.amount <> 0
+  UNION ALL
+  SELECT 'invoices', full_debt_code, invoice_amount, 'migrated' FROM invoices)
+SELECT source, tenant_code,
+  CASE WHEN kept IS NULL THEN 'orphan' WHEN kept = 0 THEN 'not_retained' ELSE outcome END AS outcome,
+  count(*) AS n_rows, CAST(sum(coalesce(amount, 0)) AS DECIMAL(38,2)) AS amount
+FROM money LEFT JOIN f ON f.full_debt_code = money.k GROUP BY ALL"""
     out["filter_decomposition"] = f"""
 SELECT CAST(is_open AS INTEGER) AS is_open, CAST(recently_closed AS INTEGER) AS recently_closed,
   CAST(recent_last_pay AS INTEGER) AS recent_last_pay, CAST(recent_payment AS INTEGER) AS recent_payment,

@@ -96,15 +96,19 @@ def related_party_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.col("rel_id").alias("relationship_id"))
 
 
+def phone_type_of(code: str) -> F.Column:
+    """The phone type of a one-letter code; anything unknown is a mobile."""
+    ptype = F.upper(strip_ws(code))
+    return F.coalesce(*[F.when(ptype == k, F.lit(v)) for k, v in PHONE_TYPES.items()], F.lit("Mobile"))
+
+
 def build_debtor_phones(debtors: DataFrame) -> DataFrame:
     """Aligned phone lists to typed phone details, merged per owner, type and number."""
     rows = explode_aligned(debtors, "phone_number", ["ph_type", "rep", "phone_preferred_flag"],
                            keep=["full_debt_code", "debtor_code", "representative_name"])
     rows = rows.withColumn("number", strip_ws("phone_number")).filter(F.col("number") != "")
-    ptype = F.upper(strip_ws("ph_type"))
-    phone_type = F.coalesce(*[F.when(ptype == k, F.lit(v)) for k, v in PHONE_TYPES.items()], F.lit("Mobile"))
     owner = F.when(yes_flag("rep", ("Y",)) & ~is_blank("representative_name"), "representative").otherwise("debtor")
-    rows = rows.withColumns({"phone_type": phone_type, "owner": owner,
+    rows = rows.withColumns({"phone_type": phone_type_of("ph_type"), "owner": owner,
                              "__pref": yes_flag("phone_preferred_flag", ("Y",))})
     return rows.groupBy("debtor_code", "owner", "phone_type", "number").agg(
         F.min_by("full_debt_code", "position").alias("full_debt_code"),
@@ -117,6 +121,16 @@ def debtor_phones(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_debtor_phones(migrated_debtors(Tables(spark, source_dir)))
 
 
+def related_party_phones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phone details of related parties of retained accounts, one per party, type and number."""
+    related = migrated_related(Tables(spark, source_dir)).filter(F.col("zid").isNotNull())
+    rows = explode_aligned(related, "phone_no", ["phone_type", "phone_preferred_flag"], keep=["full_debt_code", "zid"])
+    rows = rows.withColumns({"number": strip_ws("phone_no"), "phone_type": phone_type_of("phone_type"),
+                             "preferred": yes_flag("phone_preferred_flag", ("Y", "1"))}).filter(F.col("number") != "")
+    return rows.groupBy("full_debt_code", "zid", "phone_type", "number").agg(
+        F.max("preferred").alias("is_primary"), F.min("position").cast("int").alias("position"))
+
+
 def build_contact_emails(debtors: DataFrame, related: DataFrame) -> DataFrame:
     debtor_items = explode_multivalue(debtors, "email_addr", "email", keep=["full_debt_code", "debtor_code"])
     debtor_items = debtor_items.select(F.lit(DEBTOR).alias("owner_kind"), F.col("debtor_code").alias("owner_key"),
@@ -308,6 +322,14 @@ SELECT debtor_code, owner, phone_type, number, arg_min(full_debt_code, position)
 WHERE number <> ''
 GROUP BY debtor_code, owner, phone_type, number"""
     out["debtor_phones"] = phones
+    out["related_party_phones"] = f"""
+SELECT full_debt_code, zid, phone_type, number, bool_or(pref) AS is_primary, CAST(min(position) AS INTEGER) AS position
+FROM (
+  SELECT full_debt_code, zid, i - 1 AS position, {s("string_split(phone_no, '|')[i]")} AS number,
+    CASE upper({s("string_split(phone_type, '|')[i]")}) WHEN 'W' THEN 'Work' WHEN 'H' THEN 'Home' ELSE 'Mobile' END AS phone_type,
+    coalesce(upper({s("string_split(phone_preferred_flag, '|')[i]")}) IN ('Y', '1'), false) AS pref
+  FROM (SELECT r.*, unnest(range(1, len(string_split(phone_no, '|')) + 1)) AS i FROM {rel} r WHERE zid IS NOT NULL)) x
+WHERE number <> '' GROUP BY ALL"""
     emails = f"""
 SELECT owner_kind, owner_key, email, arg_min(full_debt_code, (position, full_debt_code)) AS full_debt_code,
   CAST(min(position) AS INTEGER) AS position FROM (

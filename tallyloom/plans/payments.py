@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_value, strip_ws
 from ..operators.codes import CodeBook
+from ..operators.keys import assign_keys
+from ..session import fresh_path
 from ..sources.tables import Tables
 from . import sql_parts as q
 from .accounts import build_accounts, retained_accounts
@@ -15,6 +17,8 @@ from .context import DEFAULT_CONTEXT, RunContext
 
 PRINCIPAL, COST, OVERPAYMENT = 1, 2, 4
 DIRECT, TRUST = 2, 1
+#: What tells bank transactions apart, in the order of their ids.
+TRANSACTION_VALUES = ("transaction_no", "entered_at", "effective_date", "amount", "method_id")
 
 
 def invoice_key(c) -> F.Column:
@@ -26,13 +30,17 @@ def _nonzero(c: str) -> F.Column:
     return F.col(c).isNotNull() & (F.col(c) != 0)
 
 
-def build_bank_transactions(payments: DataFrame, retained: DataFrame, book: CodeBook) -> DataFrame:
+def transaction_values(payments: DataFrame, retained: DataFrame, book: CodeBook) -> DataFrame:
+    """The payments of retained accounts with the values of the bank transaction they came in with."""
     pays = payments.join(retained.select(F.col("full_debt_code").alias("debt_code")), "debt_code", "left_semi")
     pays = book.resolve(pays, "payment_method", "payment_method", "method")
     return pays.select(
-        "transaction_no", F.coalesce("payment_amount", F.lit(0)).cast("decimal(18,2)").alias("amount"),
-        "effective_date", "method_id", F.col("date_time_entered").alias("entered_at"),
-    ).distinct()
+        "zid", "transaction_no", F.coalesce("payment_amount", F.lit(0)).cast("decimal(18,2)").alias("amount"),
+        "effective_date", "method_id", F.col("date_time_entered").alias("entered_at"))
+
+
+def build_bank_transactions(payments: DataFrame, retained: DataFrame, book: CodeBook) -> DataFrame:
+    return transaction_values(payments, retained, book).drop("zid").distinct()
 
 
 def bank_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,6 +82,28 @@ def migrate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return migrated_payments(spark, source_dir).select(*PAYMENT_COLUMNS)
 
 
+def link_bank_transactions(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Write the bank transactions under ids of their own, and the payments with the id they came in with.
+
+    Returns each payment's transaction and how many payments share it.
+    """
+    t = Tables(spark, source_dir)
+    book = CodeBook(t.code_lookups)
+    accounts = build_accounts(t.debt_accounts, t.payments, book, ctx)
+    numbered = t.payments.filter(F.col("transaction_no").isNotNull())
+    values = transaction_values(numbered.dropDuplicates(["zid"]), accounts, book)
+    transactions_path, payments_path = fresh_path(spark, "bank-transactions"), fresh_path(spark, "linked-payments")
+    assign_keys(values.drop("zid").distinct(), [F.col(c).asc_nulls_first() for c in TRANSACTION_VALUES],
+                "bank_transaction_id").write.parquet(transactions_path)
+    transactions = spark.read.parquet(transactions_path)
+    same = [values[c].eqNullSafe(transactions[c]) for c in TRANSACTION_VALUES]
+    links = values.join(transactions, same).select("zid", "bank_transaction_id")
+    build_payments(numbered, accounts, book).join(links, "zid").write.parquet(payments_path)
+    linked = spark.read.parquet(payments_path).select("zid", "bank_transaction_id")
+    return linked.join(linked.groupBy("bank_transaction_id").agg(F.count(F.lit(1)).alias("n_payments")), "bank_transaction_id").select(
+        "zid", "bank_transaction_id", "n_payments")
+
+
 def build_principals(invoices: DataFrame, retained: DataFrame) -> DataFrame:
     inv = invoices.join(retained.select("full_debt_code"), "full_debt_code", "left_semi")
     return inv.select(
@@ -179,6 +209,19 @@ def payment_sql(retained_sql: str, accounts_sql: str) -> dict[str, str]:
 SELECT DISTINCT p.transaction_no, CAST(coalesce(p.payment_amount, 0) AS DECIMAL(18,2)) AS amount, p.effective_date,
   {ident} AS method_id, p.date_time_entered AS entered_at
 FROM payments p {j} WHERE p.debt_code IN (SELECT full_debt_code FROM ({retained_sql}))"""
+    out["link_bank_transactions"] = f"""
+WITH b AS (
+  SELECT *, row_number() OVER (ORDER BY transaction_no, entered_at NULLS FIRST, effective_date NULLS FIRST, amount,
+                               method_id NULLS FIRST) AS bank_transaction_id
+  FROM ({out["bank_transactions"]}) WHERE transaction_no IS NOT NULL),
+p AS (
+  SELECT DISTINCT p.zid, p.transaction_no, coalesce(p.payment_amount, 0) AS amount, p.effective_date, {ident} AS method_id,
+    p.date_time_entered AS entered_at
+  FROM payments p {j} WHERE p.debt_code IN (SELECT full_debt_code FROM ({retained_sql})))
+SELECT p.zid, b.bank_transaction_id, count(*) OVER (PARTITION BY b.bank_transaction_id) AS n_payments
+FROM p JOIN b ON p.transaction_no = b.transaction_no AND p.amount = b.amount
+  AND p.effective_date IS NOT DISTINCT FROM b.effective_date AND p.method_id IS NOT DISTINCT FROM b.method_id
+  AND p.entered_at IS NOT DISTINCT FROM b.entered_at"""
     oj, contact, _ = q.operator_resolution_sql(q.clean_sql("p.payment_operator"))
     pays = f"""
 SELECT p.zid, p.debt_code AS full_debt_code, acc.account_id, p.transaction_no, p.payment_amount AS amount,

@@ -8,6 +8,7 @@ CASES = [
     (accounts.retention_filter, accounts.RETAINED_ACCOUNTS_SQL),
     (accounts.assign_account_ids, accounts.ACCOUNT_IDS_SQL),
     (accounts.migrate_accounts, accounts.MIGRATED_ACCOUNTS_SQL),
+    (accounts.last_contact_dates, accounts.LAST_CONTACT_DATES_SQL),
     (accounts.reference_attributes, accounts.REFERENCE_ATTRIBUTES_SQL),
     (accounts.account_outcomes, accounts.ACCOUNT_OUTCOMES_SQL),
     (accounts.account_names, accounts.ACCOUNT_NAMES_SQL),

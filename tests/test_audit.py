@@ -9,6 +9,7 @@ CASES = [
     (audit.filter_decomposition, "filter_decomposition"),
     (audit.exclusion_breakdown, "exclusion_breakdown"),
     (audit.exclusion_impact, "exclusion_impact"),
+    (audit.reconcile_money, "reconcile_money"),
     (audit.find_orphans_job, "find_orphans"),
     (audit.reconcile_keys, "reconcile_keys"),
     (audit.staging_control_totals, "staging_control_totals"),

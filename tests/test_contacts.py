@@ -11,6 +11,7 @@ CASES = [
     (contacts.representative_priority, "representative_priority"),
     (contacts.related_party_contacts, "related_party_contacts"),
     (contacts.debtor_phones, "debtor_phones"),
+    (contacts.related_party_phones, "related_party_phones"),
     (contacts.contact_emails, "contact_emails"),
     (contacts.contact_addresses, "contact_addresses"),
     (contacts.primary_details, "primary_details"),

@@ -9,6 +9,7 @@ SQL = {**payments.payment_sql(accounts.RETAINED_ACCOUNTS_SQL, accounts.MIGRATED_
 CASES = [
     (payments.bank_transactions, "bank_transactions"),
     (payments.migrate_payments, "migrate_payments"),
+    (payments.link_bank_transactions, "link_bank_transactions"),
     (payments.principals, "principals"),
     (payments.staging_costs, "staging_costs"),
     (payments.account_costs, "account_costs"),
