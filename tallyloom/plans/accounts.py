@@ -11,6 +11,7 @@ from ..functions.text import strip_ws
 from ..operators.codes import CodeBook, Policy, clean_operator
 from ..operators.joins import flag_exists
 from ..operators.keys import assign_keys
+from ..operators.reshape import unpivot_typed
 from ..session import fresh_path
 from ..sources.tables import Tables
 from . import sql_parts as q
@@ -169,6 +170,25 @@ def reference_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def debt_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide client information of retained accounts as typed attributes of the catalogue's groups.
+
+    Fields that the catalogue doesn't name, and names without a field, give nothing; NULL values neither.
+    """
+    t = Tables(spark, source_dir)
+    book = CodeBook(t.code_lookups)
+    kept = retained_accounts(t.debt_accounts, t.payments).select("full_debt_code")
+    wide = t.account_details.filter(F.col("debt_info").isNotNull()).select("full_debt_code", "debt_info.*").join(
+        kept, "full_debt_code", "left_semi")
+    slots = {"string": "string", "int": "int", "decimal(18,2)": "decimal", "timestamp_ntz": "datetime", "timestamp": "datetime"}
+    values = unpivot_typed(wide, ["full_debt_code"], [(c, c, slots[kind]) for c, kind in wide.dtypes if c != "full_debt_code"])
+    fields = t.catalogue.filter(F.col("attribute_fields").isNotNull()).select("attribute_fields.*").distinct()
+    groups = book.label_ids("attribute_group").select(F.col("label").alias("group_label"), F.col("lookup_id").alias("group_id"))
+    return values.withColumnRenamed("attribute_name", "column_name").join(fields.join(groups, "group_label", "left"), "column_name").select(
+        "full_debt_code", "group_label", F.col("group_id").cast("int"), "attribute_name",
+        "value_string", "value_int", "value_decimal", "value_datetime")
+
+
 def account_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each migrated account's last collection outcome: one-second activity and entry text."""
     t = Tables(spark, source_dir)

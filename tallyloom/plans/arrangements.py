@@ -12,7 +12,7 @@ from ..operators.codes import CodeBook, Policy
 from ..operators.reshape import explode_aligned
 from ..sources.tables import Tables
 from . import sql_parts as q
-from .accounts import build_accounts
+from .accounts import build_accounts, retained_accounts, with_account_ids
 from .context import DEFAULT_CONTEXT, RunContext
 
 IN_PROGRESS, SUCCESSFUL, FAILED = 1, 2, 4
@@ -52,6 +52,21 @@ def arrangements_target(spark: SparkSession, source_dir: str, ctx: RunContext =
                       plan_status("agreed_amount", "total_paid", "last_instal_date", ctx.as_of).alias("status_id"))
 
 
+def deal_arrangements(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """One-off settlements as arrangements; they have no frequency. Records that repeat a zid are copies."""
+    t = Tables(spark, source_dir)
+    book = CodeBook(t.code_lookups)
+    accounts = with_account_ids(retained_accounts(t.debt_accounts, t.payments)).select("full_debt_code", "account_id")
+    deals = t.account_records.filter(F.col("deals").isNotNull()).dropDuplicates(["zid"]).select(
+        F.col("extended_debt_code").alias("full_debt_code"), "zid", "deals.*").join(accounts, "full_debt_code")
+    deals = book.resolve(deals, "payment_method", "payment_method", "method")
+    return deals.select(
+        "zid", "full_debt_code", "account_id", book.label_id("arrangement_type", "Settlement").cast("int").alias("type_id"),
+        F.lit(None).cast("int").alias("frequency_id"), "method_id", F.col("deal_amount").alias("agreed_amount"), "total_paid",
+        "total_outstanding", "no_instalments", "first_instalment", "last_instal_date",
+        plan_status("deal_amount", "total_paid", "due_date", ctx.as_of).alias("status_id"))
+
+
 def build_schedules(arrangements: DataFrame) -> DataFrame:
     """Aligned instalment amount and date lists to schedule rows; each source row on its own."""
     rows = arrangements.filter(F.col("instalment_amount").isNotNull() & F.col("instalment_date").isNotNull())

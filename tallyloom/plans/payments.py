@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_value, strip_ws
+from ..functions.dates import parse_legacy_datetime
+from ..functions.numbers import parse_money
+from ..functions.text import clean_value, remove_chars, strip_ws
 from ..operators.codes import CodeBook
 from ..operators.keys import assign_keys
+from ..operators.reshape import explode_aligned
 from ..session import fresh_path
 from ..sources.tables import Tables
 from . import sql_parts as q
@@ -120,6 +123,25 @@ def principals(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_principals(t.invoices, retained_accounts(t.debt_accounts, t.payments))
 
 
+def principals_multivalue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One principal per amount in the aligned invoice lists of a retained account; apostrophes are dropped.
+
+    An account's lists count only with amounts and dates. An amount that is no number gives no principal.
+    """
+    t = Tables(spark, source_dir)
+    lists = ("invoice_number", "invoice_date", "invoice_paid", "invoice_balance")
+    rows = t.account_records.filter("invoice_lists.invoice_amount IS NOT NULL AND invoice_lists.invoice_date IS NOT NULL")
+    rows = rows.dropDuplicates(["zid"]).select(F.col("extended_debt_code").alias("full_debt_code"), "zid", "invoice_lists.*").join(
+        retained_accounts(t.debt_accounts, t.payments).select("full_debt_code"), "full_debt_code", "left_semi")
+    rows = explode_aligned(rows, "invoice_amount", lists, keep=["full_debt_code", "zid", "account_no", "invoice_description"])
+    rows = rows.withColumns({c: remove_chars(c, "'") for c in ("invoice_amount", *lists)})
+    return rows.select(
+        "full_debt_code", "zid", F.col("position").cast("int"), "account_no", "invoice_description",
+        invoice_key(F.col("invoice_number")).alias("invoice_key"), parse_legacy_datetime("invoice_date").cast("date").alias("invoice_date"),
+        parse_money("invoice_amount").alias("amount"), parse_money("invoice_paid").alias("paid"),
+        parse_money("invoice_balance").alias("balance")).filter(F.col("amount").isNotNull())
+
+
 def statement_invoices(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """One target invoice per statement line of a retained account; the invoice total stays empty."""
     t = Tables(spark, source_dir)
