@@ -73,6 +73,51 @@ def near_duplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20)
     """
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
         "doc_id", "line", F.xxhash64("line").alias("node"), F.char_length("line").alias("n"))
+    roots = _linked(lines, edits, least_chars)
+    distinct = lines.groupBy("node").agg(F.first("n").alias("n_chars"), F.count("*").alias("n_lines"), F.min("doc_id").alias("first_doc_id"))
+    return distinct.join(roots, "node", "left").select(
+        F.col("node").alias("line_id"), F.coalesce("root", "node").alias("class_id"), "n_chars", "n_lines", "first_doc_id")
+
+
+def deduplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+    """One row per line of every text (doc_id, text), with its class and whether it stays.
+
+    Classes are those of ``near_duplicate_lines``. Returns doc_id, position (from 0), line_id, class_id and
+    kept. One line of each class stays: that of the smallest doc_id, rows without an id last, and there the
+    first. Of rows that repeat an id and a text, one keeps its lines.
+    """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return _placed(numbered, edits, least_chars).drop("row")
+
+
+def remove_duplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+    """``docs`` with only those lines in ``text`` that ``deduplicate_lines`` keeps.
+
+    Every row stays; a text that loses all its lines is empty, and a null text stays null.
+    """
+    numbered = reliable_checkpoint(docs.withColumn("row", F.monotonically_increasing_id()))
+    kept = _placed(numbered.select("doc_id", "text", "row"), edits, least_chars).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.when(F.col("kept"), F.col("position")))).alias("kept_lines"))
+    split = numbered.withColumn("all_lines", F.split("text", "\n")).join(kept, "row", "left")
+    text = F.array_join(F.transform("kept_lines", lambda i: F.get("all_lines", i)), "\n")
+    return split.withColumn("text", text).select(docs.columns)
+
+
+def _placed(numbered: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """``deduplicate_lines`` of rows (doc_id, text, row), with row."""
+    lines = numbered.select("doc_id", "row", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    lines = lines.withColumn("node", F.xxhash64("line"))
+    roots = _linked(lines.select("line", "node", F.char_length("line").alias("n")), edits, least_chars)
+    placed = reliable_checkpoint(lines.drop("line").join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node")).drop("root"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "row", "position")).alias("first")
+    stays = placed.groupBy("class_id").agg(first).select("first.row", "first.position", F.lit(True).alias("stays"))
+    # Joined by place, not by class, so that a common line's rows spread out.
+    return placed.join(stays, ["row", "position"], "left").select(
+        "doc_id", "row", "position", F.col("node").alias("line_id"), "class_id", F.coalesce("stays", F.lit(False)).alias("kept"))
+
+
+def _linked(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """(node, root) of the lines (line, node, n) that link to others."""
     long = lines.where(F.col("n") >= max(least_chars, edits + 1))
     postings = links.shared_keys(long.select("node", F.explode(segment_keys(edits)).alias("key")))
     texts = links.screened(long.select("node", "line", "n"), postings.select("node").distinct(), "node").groupBy("node").agg(
@@ -89,7 +134,4 @@ def near_duplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20)
             pairs = pairs.join(texts.select(F.col("node").alias(x), F.col("line").alias(f"line_{x}")), x)
         return pairs.where(within_edits("line_a", "line_b", edits)).select("a", "b")
 
-    roots = links.linked_components(postings, texts.drop("line"), may_link, verify)
-    distinct = lines.groupBy("node").agg(F.first("n").alias("n_chars"), F.count("*").alias("n_lines"), F.min("doc_id").alias("first_doc_id"))
-    return distinct.join(roots, "node", "left").select(
-        F.col("node").alias("line_id"), F.coalesce("root", "node").alias("class_id"), "n_chars", "n_lines", "first_doc_id")
+    return links.linked_components(postings, texts.drop("line"), may_link, verify)

@@ -86,8 +86,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every distinct line of the documents with its class of lines one edit apart."""
-    return lines.near_duplicate_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Every line of every document with its class of lines one edit apart, and whether it stays."""
+    return lines.deduplicate_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -80,6 +80,19 @@ def test_lines_within_edits(spark):
     assert len({r.class_id for r in rows}) == 3
 
 
+def test_one_line_of_each_class_stays(spark):
+    near = "a line of twenty charakters"
+    rows = [(2, "a line of twenty characters\nb"), (1, f"top\n{near}\nb\nb"), (1, f"top\n{near}\nb\nb"), (3, None), (None, f"{near}\nlast"), (4, near)]
+    docs = spark.createDataFrame(rows, DOCS)
+    members = lines.deduplicate_lines(docs).collect()
+    assert len(members) == sum(len(t.split("\n")) for _, t in rows if t)
+    assert len({r.class_id for r in members}) == 4
+    assert sorted((r.doc_id, r.position) for r in members if r.kept and r.doc_id) == [(1, 0), (1, 1), (1, 2)]
+    cut = lines.remove_duplicate_lines(docs).collect()
+    assert collections.Counter(map(tuple, cut)) == collections.Counter(
+        [(1, f"top\n{near}\nb"), (1, ""), (2, ""), (3, None), (4, ""), (None, "last")])
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark):
     rows = [(i, prose(i, 150), "abc"[i % 3] if i % 7 else None) for i in range(200)] + [(900, None, "a"), (900, None, "a"), (901, "", "z")]
     docs = spark.createDataFrame(rows, DOCS + ", source string")
