@@ -17,10 +17,19 @@ from tallyloom.session import reliable_checkpoint
 LETTERS = "etaoinsr"
 
 
-def segment_keys(edits: int) -> Column:
-    """Keys of the substrings of ``line`` (``n`` characters) that may equal a segment of a line no longer than it."""
+def allowed_edits(n: Column, edits: int, step: int | None) -> Column:
+    """Edits that a pair may have whose shorter line has ``n`` characters: one, and one more each ``step``, up to ``edits``."""
+    return F.lit(edits) if step is None else F.least(F.lit(edits), 1 + F.floor(n / step))
+
+
+def segment_keys(edits: int, most: int, step: int | None) -> Column:
+    """Keys of the substrings of ``line`` (``n`` characters) that may equal a segment of a line no longer than it.
+
+    Only for pairs that may have just ``edits`` edits, of the ``most`` that any pair may have.
+    """
     keys = []
     for shorter in range(edits + 1):
+        of_length = []
         for i in range(edits + 1):
             length = F.floor((F.col("n") - shorter) / (edits + 1))
             start = i * length
@@ -29,8 +38,10 @@ def segment_keys(edits: int) -> Column:
             right = edits - i
             for moved in range(max(-i, shorter - right), min(i, shorter + right) + 1):
                 part = F.substring("line", (start + moved + 1).cast("int"), length.cast("int"))
-                keys.append(F.xxhash64(F.col("n") - shorter, F.lit(i), part))
-    return F.array(*keys)
+                of_length.append(F.xxhash64(F.col("n") - shorter, F.lit(i), part))
+        fits = (F.col("n") >= shorter) & (allowed_edits(F.col("n") - shorter, most, step) == edits)
+        keys.append(F.when(fits, F.array(*of_length)).otherwise(F.array().cast("array<bigint>")))
+    return F.concat(*keys)
 
 
 def within_edits(x: str, y: str, edits: int) -> Column:
@@ -61,25 +72,26 @@ def _named(fields: list[str]) -> list[str]:
     return [f"'{name}', {value}" for value, name in (x.rsplit(" AS ", 1) for x in fields)]
 
 
-def near_duplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+def near_duplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, step: int | None = None) -> DataFrame:
     """One row per distinct line of all texts (doc_id, text), with the class of lines that few edits join.
 
     Lines end at a newline and count as they are. Two lines link when at most ``edits`` single-character
     edits lie between them and both have ``least_chars`` characters or more; shorter lines link to
-    nothing, as an edit makes them another line. Returns line_id (a 64-bit hash of the line), class_id
-    (the smallest line_id that it reaches over links), n_chars, n_lines (times it occurs) and
-    first_doc_id (null if no such row has an id). A null text has no lines, an empty one an empty line.
-    An empty table gives an empty result.
+    nothing, as an edit makes them another line. With ``step``, the edits grow with the shorter line: one,
+    and one more for each ``step`` characters, up to ``edits``. Returns line_id (a 64-bit hash of the
+    line), class_id (the smallest line_id that it reaches over links), n_chars, n_lines (times it occurs)
+    and first_doc_id (null if no such row has an id). A null text has no lines, an empty one an empty
+    line. An empty table gives an empty result.
     """
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
         "doc_id", "line", F.xxhash64("line").alias("node"), F.char_length("line").alias("n"))
-    roots = _linked(lines, edits, least_chars)
+    roots = _linked(lines, edits, least_chars, step)
     distinct = lines.groupBy("node").agg(F.first("n").alias("n_chars"), F.count("*").alias("n_lines"), F.min("doc_id").alias("first_doc_id"))
     return distinct.join(roots, "node", "left").select(
         F.col("node").alias("line_id"), F.coalesce("root", "node").alias("class_id"), "n_chars", "n_lines", "first_doc_id")
 
 
-def deduplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, step: int | None = None) -> DataFrame:
     """One row per line of every text (doc_id, text), with its class and whether it stays.
 
     Classes are those of ``near_duplicate_lines``. Returns doc_id, position (from 0), line_id, class_id and
@@ -87,27 +99,27 @@ def deduplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) ->
     first. Of rows that repeat an id and a text, one keeps its lines.
     """
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    return _placed(numbered, edits, least_chars).drop("row")
+    return _placed(numbered, edits, least_chars, step).drop("row")
 
 
-def remove_duplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, step: int | None = None) -> DataFrame:
     """``docs`` with only those lines in ``text`` that ``deduplicate_lines`` keeps.
 
     Every row stays; a text that loses all its lines is empty, and a null text stays null.
     """
     numbered = reliable_checkpoint(docs.withColumn("row", F.monotonically_increasing_id()))
-    kept = _placed(numbered.select("doc_id", "text", "row"), edits, least_chars).groupBy("row").agg(
+    kept = _placed(numbered.select("doc_id", "text", "row"), edits, least_chars, step).groupBy("row").agg(
         F.sort_array(F.collect_list(F.when(F.col("kept"), F.col("position")))).alias("kept_lines"))
     split = numbered.withColumn("all_lines", F.split("text", "\n")).join(kept, "row", "left")
     text = F.array_join(F.transform("kept_lines", lambda i: F.get("all_lines", i)), "\n")
     return split.withColumn("text", text).select(docs.columns)
 
 
-def _placed(numbered: DataFrame, edits: int, least_chars: int) -> DataFrame:
+def _placed(numbered: DataFrame, edits: int, least_chars: int, step: int | None) -> DataFrame:
     """``deduplicate_lines`` of rows (doc_id, text, row), with row."""
     lines = numbered.select("doc_id", "row", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
     lines = lines.withColumn("node", F.xxhash64("line"))
-    roots = _linked(lines.select("line", "node", F.char_length("line").alias("n")), edits, least_chars)
+    roots = _linked(lines.select("line", "node", F.char_length("line").alias("n")), edits, least_chars, step)
     placed = reliable_checkpoint(lines.drop("line").join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node")).drop("root"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "row", "position")).alias("first")
     stays = placed.groupBy("class_id").agg(first).select("first.row", "first.position", F.lit(True).alias("stays"))
@@ -116,10 +128,12 @@ def _placed(numbered: DataFrame, edits: int, least_chars: int) -> DataFrame:
         "doc_id", "row", "position", F.col("node").alias("line_id"), "class_id", F.coalesce("stays", F.lit(False)).alias("kept"))
 
 
-def _linked(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+def _linked(lines: DataFrame, edits: int, least_chars: int, step: int | None) -> DataFrame:
     """(node, root) of the lines (line, node, n) that link to others."""
-    long = lines.where(F.col("n") >= max(least_chars, edits + 1))
-    postings = links.shared_keys(long.select("node", F.explode(segment_keys(edits)).alias("key")))
+    long = lines.where(F.col("n") >= least_chars)
+    levels = [edits] if step is None else range(1, edits + 1)
+    keys = F.concat(*[segment_keys(level, edits, step) for level in levels])
+    postings = links.shared_keys(long.select("node", F.explode(keys).alias("key")))
     texts = links.screened(long.select("node", "line", "n"), postings.select("node").distinct(), "node").groupBy("node").agg(
         F.first("line").alias("line"), F.first("n").alias("n"))
     counts = [(F.col("n") - F.char_length(F.replace("line", F.lit(x), F.lit("")))).alias(f"n_{x}") for x in LETTERS]
@@ -127,11 +141,16 @@ def _linked(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
 
     def may_link(x: str, y: str) -> Column:
         apart = [F.abs(F.col(f"{x}.n_{c}") - F.col(f"{y}.n_{c}")) for c in LETTERS]
-        return (F.abs(F.col(f"{x}.n") - F.col(f"{y}.n")) <= edits) & (sum(apart, F.lit(0)) <= 2 * edits)
+        allowed = allowed_edits(F.least(F.col(f"{x}.n"), F.col(f"{y}.n")), edits, step)
+        return (F.abs(F.col(f"{x}.n") - F.col(f"{y}.n")) <= allowed) & (sum(apart, F.lit(0)) <= 2 * allowed)
 
     def verify(pairs: DataFrame) -> DataFrame:
         for x in "ab":
             pairs = pairs.join(texts.select(F.col("node").alias(x), F.col("line").alias(f"line_{x}")), x)
-        return pairs.where(within_edits("line_a", "line_b", edits)).select("a", "b")
+        allowed = allowed_edits(F.least(F.char_length("line_a"), F.char_length("line_b")), edits, step)
+        within = F.lit(False)
+        for level in levels:
+            within = F.when(allowed == level, within_edits("line_a", "line_b", level)).otherwise(within)
+        return pairs.where(within).select("a", "b")
 
     return links.linked_components(postings, texts.drop("line"), may_link, verify)

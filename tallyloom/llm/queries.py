@@ -86,8 +86,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every line of every document with its class of lines one edit apart, and whether it stays."""
-    return lines.deduplicate_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Every line of every document with its class of near-equal lines, and whether it stays.
+
+    Lines of any length link when one edit lies between them, or two from 100 characters on.
+    """
+    return lines.deduplicate_lines(table(spark, sf_dir, "documents").select("doc_id", "text"), edits=2, least_chars=0, step=100)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

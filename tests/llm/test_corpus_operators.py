@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, private, sharding, suffixes
+from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, private, queries, sharding, suffixes
 
 DOCS = "doc_id long, text string"
 
@@ -93,6 +93,17 @@ def test_one_line_of_each_class_stays(spark):
         [(1, f"top\n{near}\nb"), (1, ""), (2, ""), (3, None), (4, ""), (None, "last")])
 
 
+def test_allowed_edits_grow_with_the_line(spark, tmp_path):
+    long, short = prose(1, 80), prose(2, 12)[:40]
+    texts = [long, "#" + long[:150] + long[151:], "##" + long[:90] + "#" + long[90:], short, short[:9] + "#" + short[10:], "#" + short[1:-1] + "#",
+             "", "x", "line", "lime", "lip"]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = collections.defaultdict(set)
+    for r in queries.line_classes(spark, str(tmp_path)).collect():
+        found[r.class_id].add(r.doc_id)
+    assert sorted(map(sorted, found.values())) == [[0, 1], [2], [3, 4], [5], [6, 7], [8, 9], [10]]
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark):
     rows = [(i, prose(i, 150), "abc"[i % 3] if i % 7 else None) for i in range(200)] + [(900, None, "a"), (900, None, "a"), (901, "", "z")]
     docs = spark.createDataFrame(rows, DOCS + ", source string")
