@@ -110,18 +110,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     smallest id, or null if the group has none. An empty table gives an empty result. Tokens and sets
     are told apart by 64-bit hashes.
     """
-    return _grouped(docs, size, percent).drop("text_key")
+    return _grouped(docs, size, percent).drop("text_key", "root")
 
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with the smallest doc_id stays.
 
-    Groups are those of ``near_duplicates``; rows without an id come last, and of repeated rows one stays.
+    Groups are those that links form, whatever ids their rows have: unrelated texts stay, also without an id
+    or with the same one. Rows without an id come last, and of repeated rows one stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
     grouped = reliable_checkpoint(_grouped(docs, size, percent))
     alone = grouped.where("n_shingles = 0").select(key.alias("stays"))
-    stays = grouped.where("n_shingles > 0").groupBy("component_id").agg(F.min(key).alias("stays")).select("stays").union(alone)
+    stays = grouped.where("n_shingles > 0").groupBy("root").agg(F.min(key).alias("stays")).select("stays").union(alone)
     times = grouped.groupBy("doc_id", "text_key").agg(F.count("*").alias("times"))
     stays = reliable_checkpoint(stays.select("stays.doc_id", "stays.text_key").distinct().alias("s").join(
         times.alias("t"), F.expr("s.doc_id <=> t.doc_id AND s.text_key = t.text_key")).select("s.doc_id", "s.text_key", "times"))
@@ -134,7 +135,7 @@ def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``near_duplicates`` with text_key, a hash of the text."""
+    """``near_duplicates`` with text_key, a hash of the text, and root, the group's own key (null without shingles)."""
     docs = docs.select("doc_id", "text")
     orders = docs.sparkSession.sparkContext.broadcast(token_orders(docs, size))
 
@@ -185,9 +186,9 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     groups = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
     groups = reliable_checkpoint(groups.select(F.col("node"), F.coalesce("root", "node").alias("root"), "least"))
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = groups.join(least, "root").select((F.col("node") + 0).alias("set"), "component_id")
+    named = groups.join(least, "root").select((F.col("node") + 0).alias("set"), "root", "component_id")
     return rows.join(named, (F.col("node") == F.col("set")) & (F.col("n") > 0), "left").select(
-        "doc_id", "text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", "root", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

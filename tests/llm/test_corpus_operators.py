@@ -73,6 +73,14 @@ def test_near_duplicates_match_all_pairs(docs):
     assert len(kept) == len({r[2] for r in expected})
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    a, b, c, d, e = (prose(i, 60) for i in range(5))
+    rows = [(None, a), (None, b), (None, b + " tail"), (7, c), (7, d), (8, d + " tail"), (None, e), (None, e)]
+    kept = jaccard.keep_one(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.text.removesuffix(" tail") for r in kept) == sorted([a, b, c, d, e])
+    assert sorted(r.doc_id for r in kept if r.doc_id) == [7, 7]
+
+
 def test_lines_within_edits(spark):
     text = "a line of twenty characters\na line of twenty charakters\nline\nlime\na line of twenty characters"
     rows = lines.near_duplicate_lines(spark.createDataFrame([(1, text), (2, None)], DOCS)).collect()
