@@ -48,10 +48,17 @@ class Bits:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Order of all suffixes; only those that still tie are sorted again, by twice the length each time."""
+    """Order of all suffixes; only those that still tie are sorted again, by twice the length each time.
+
+    The first sort packs three word ids into a key, or two where ids take more than 21 bits (31 at most).
+    """
     n = len(text)
     padded = np.concatenate([text, [0, 0]]).astype(np.int64)
-    key = (padded[:-2] << 42) | (padded[1:-1] << 21) | padded[2:]
+    known = 3 if padded.max() < 1 << 21 else 2
+    if known == 3:
+        key = (padded[:-2] << 42) | (padded[1:-1] << 21) | padded[2:]
+    else:
+        key = (padded[:-2] << 31) | padded[1:-1]
     order = np.argsort(key, kind="stable")
     rank = np.zeros(n + 1, np.int64)  # ranks count from 1; 0 is past the end
     sorted_ = key[order]
@@ -59,7 +66,6 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     heads = np.flatnonzero(new)
     rank[order] = np.repeat(heads, np.diff(np.append(heads, n))) + 1
     places = np.flatnonzero(~(new & np.append(new[1:], True)))
-    known = 3
     while len(places):
         suffixes = order[places]
         first, second = rank[suffixes], rank[np.minimum(suffixes + known, n)]

@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,14 @@ def test_contamination_matches_a_plain_search(spark, docs):
     assert any(r.hits for r in found)
 
 
+def test_suffixes_sort_with_any_vocabulary():
+    r = random.Random(5)
+    for most in (1 << 20, 1 << 23, (1 << 31) - 1):
+        text = [r.choice([1, 2, most // 2, most - 1, most]) for _ in range(400)]
+        order = contamination.suffix_array(np.array(text))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
 def test_exact_groups(docs):
     texts = collections.defaultdict(list)
     for i, t in odd_rows():
