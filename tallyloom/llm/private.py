@@ -21,7 +21,8 @@ from tallyloom.llm.texts import sliced
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
-ROUNDS = 8
+ROUNDS = 1000  # at most, where messages along a loop never settle
+SETTLED = 1e-6  # change of a message that counts as none
 SLICE_BYTES = 4 << 20
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -166,7 +167,7 @@ class Field:
         return cls(unary / unary.sum(1, keepdims=True), pair / (pair.sum(1, keepdims=True) * pair.sum(2, keepdims=True)))
 
     def infer(self, g: Graph) -> np.ndarray:
-        """Each token's label probabilities after a fixed number of message rounds. Patterns' labels hold."""
+        """Each token's label probabilities once messages stop changing. Patterns' labels hold."""
         belief = self.unary[g.shape]
         known = g.label > 0
         belief[known] = np.where(np.arange(len(LABELS)) == g.label[known, None], 1.0, 1e-9)
@@ -182,7 +183,9 @@ class Field:
             np.add.at(total, to, message)
             out = total[source] - message[back]
             out = np.einsum("ei,eij->ej", np.exp(out - out.max(1, keepdims=True)), potential)
-            message = 0.5 * message + 0.5 * np.log(out / out.sum(1, keepdims=True) + 1e-12)
+            before, message = message, 0.5 * message + 0.5 * np.log(out / out.sum(1, keepdims=True) + 1e-12)
+            if np.abs(message - before).max() < SETTLED:
+                break
         total = own.copy()
         np.add.at(total, to, message)
         total = np.exp(total - total.max(1, keepdims=True))

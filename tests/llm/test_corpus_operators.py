@@ -159,6 +159,15 @@ def test_personal_data(spark):
     assert rows[2].patterned == rows[3].patterned == rows[2].inferred == ""
 
 
+def test_evidence_reaches_every_mention():
+    n, k = 30, len(private.LABELS)
+    label = np.array([0] * (n - 1) + [1])
+    edges = np.array([(i, i + 1, 1) for i in range(n - 1)])
+    zeros = np.zeros(n, np.int64)
+    field = private.Field(np.full((private.SHAPES, k), 1 / k), np.stack([np.eye(k) + 0.001] * 2))
+    assert (field.infer(private.Graph(zeros, zeros, zeros, zeros, label, edges)).argmax(1) == 1).all()
+
+
 def test_languages_held_out(spark):
     rows = [(i, prose(i, 30, "abcde" if i % 2 else "cdefg"), "xy"[i % 2]) for i in range(200)]
     docs = spark.createDataFrame(rows, DOCS + ", lang string")
