@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, private, sharding, suffixes, warc
+from tallyloom.llm import (chats, contamination, divergence, exact, jaccard, language, lines, mixing, periods, private, sharding,
+                           suffixes, warc)
 from tallyloom.llm.texts import full_text, table
 from tallyloom.session import fresh_path, reliable_checkpoint
 
@@ -110,3 +111,34 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.split(s, ":")[1].cast("int").alias("start"), F.array_position(kinds, F.split(s, ":")[0]).alias("kind"), s.alias("span")))
     return found.select("doc_id", *counts, F.sha2("patterned", 256).alias("base_sha256"),
                         F.array_join(F.array_sort(placed).getField("span"), ",").alias("spans"))
+
+
+def repeating_words(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in every document (doc_id, text): their number, the longest one, and digests."""
+    found = periods.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run")))).getField("run")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *[F.col(f"longest.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Every conversation (conv_id, turn, role, text) formatted for training, then read back and digested."""
+    messages = reliable_checkpoint(chats.number_messages(conversations))
+    done = chats.format_branches(messages, branches=None)
+    turns = F.transform(chats.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = done.select("root", "n_turns", F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                       chats.learned_text(F.col("formatted"), F.col("learned")).alias("loss"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))
+    names = messages.where("parent IS NULL").select(F.col("node").alias("root"), "conv_id")
+    return read.join(names, "root").select(
+        "conv_id", "n_turns", "turns_sha256", F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars")
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far every two sources of a language differ in their words, and ten words that mark each source."""
+    return divergence.audit_sources(table(spark, sf_dir, "documents"))

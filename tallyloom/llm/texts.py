@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def word_numbers(texts: pa.Array, between: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words back to back, their numbers, and where each text's words start (one more than texts).
+
+    Words are what characters of the class ``between`` part. Equal words have equal numbers.
+    """
+    parts = pc.split_pattern_regex(texts.cast(pa.large_string()).fill_null(""), f"[{between}]+")
+    words, ends = parts.flatten(), parts.offsets.to_numpy()
+    real = pc.not_equal(words, "")
+    starts = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])[ends - ends[0]]
+    words = words.filter(real)
+    return words, words.dictionary_encode().indices.to_numpy().astype(np.int64), starts
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text, one row at least, to bound memory."""
     for batch in batches:
