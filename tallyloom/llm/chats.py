@@ -43,8 +43,10 @@ def rooted(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
     ``messages`` holds node, parent, score and chars. Messages in or below a cycle have no root and are left out.
     """
-    nodes = messages.select("node")
-    parents = messages.join(nodes.select(F.col("node").alias("up")), F.col("parent") == F.col("up"), "left")
+    nodes = messages.select(F.col("node").alias("up"))
+    # Roots skip the join, where all their nulls would meet in one task.
+    parents = messages.where("parent IS NOT NULL").join(nodes, F.col("parent") == F.col("up"), "left").unionByName(
+        messages.where("parent IS NULL").withColumn("up", F.lit(None).cast("long")))
     # Sums cover a message and those between it and ``up``, which is null once the root is in.
     state = reliable_checkpoint(parents.select("node", "up", F.col("node").alias("root"), F.lit(1).alias("depth"), "score", "chars"))
     jumps, open_before = [], None
@@ -62,10 +64,10 @@ def rooted(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         state = reliable_checkpoint(state.where("up IS NULL").unionByName(joined))
 
 
-def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def format_branches(replies: DataFrame, messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of every reply tree, each formatted as one conversation.
 
-    Takes node (unique), parent (null for a root), role, text and score. A branch scores the mean of its
+    ``replies`` holds node (unique), parent (null for a root) and score, ``messages`` node, role and text. A branch scores the mean of its
     messages; ties go to the smaller leaf; with ``branches`` None all are returned. Returns one row per branch:
     root, leaf, rank (from 1), n_turns, formatted, and learned, the character spans [start, end) of the
     assistant's texts in ``formatted``, for the loss mask.
@@ -75,12 +77,10 @@ def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     it has to fit in one.
     """
     turn = F.concat(F.lit(START), escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"), escape(F.coalesce("text", F.lit(""))), F.lit(END))
-    turns = messages.select(
-        "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"), (F.col("role") == LEARNED).alias("learned"),
-        F.char_length(escape(F.coalesce("text", F.lit("")))).alias("text_chars"), turn.alias("turn"))
-    placed, jumps = rooted(turns.select("node", "parent", "score", F.char_length("turn").cast("long").alias("chars")))
+    replies = replies.select("node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
+    placed, jumps = rooted(replies.join(messages.select("node", F.char_length(turn).cast("long").alias("chars")), "node"))
 
-    leaves = placed.join(messages.select(F.col("parent").alias("node")), "node", "left_anti")
+    leaves = placed.join(replies.where("parent IS NOT NULL").select(F.col("parent").alias("node")), "node", "left_anti")
     best = Window.partitionBy("root").orderBy(F.desc(F.col("score") / F.col("depth")), "node")
     chosen = leaves.withColumn("rank", F.row_number().over(best))
     if branches is not None:
@@ -88,12 +88,14 @@ def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     members = chosen.select("root", F.col("node").alias("leaf"), "rank", "node")
     # Every distance to the leaf is one sum of different powers of two.
     for jump in reversed(jumps):
-        higher = members.join(jump, "node").select("root", "leaf", "rank", F.col("up").alias("node"))
-        members = members.unionByName(higher)
+        both = F.explode(F.array_compact(F.array("node", "up"))).alias("node")
+        members = members.join(jump, "node", "left").select("root", "leaf", "rank", both)
 
     end = F.col("chars") - len(END)
-    part = F.struct("depth", "turn", F.when(F.col("learned"), F.struct((end - F.col("text_chars")).alias("start"), end.alias("end"))).alias("span"))
-    whole = members.join(placed.select("node", "depth", "chars"), "node").join(turns.select("node", "learned", "text_chars", "turn"), "node")
+    text_chars = F.char_length(escape(F.coalesce("text", F.lit(""))))
+    span = F.when(F.col("role") == LEARNED, F.struct((end - text_chars).alias("start"), end.alias("end")))
+    part = F.struct("depth", turn.alias("turn"), span.alias("span"))
+    whole = members.join(placed.select("node", "depth", "chars"), "node").join(messages.select("node", "role", "text"), "node")
     whole = whole.groupBy("root", "leaf", "rank").agg(F.array_sort(F.collect_list(part)).alias("parts"))
     return whole.select(
         "root", "leaf", "rank", F.size("parts").cast("long").alias("n_turns"), F.array_join("parts.turn", "").alias("formatted"),
@@ -115,13 +117,14 @@ def learned_text(formatted: Column, learned: Column) -> Column:
         formatted.substr((s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))), "")
 
 
-def number_messages(rows: DataFrame) -> DataFrame:
-    """Turns (conv_id, turn, role, text) as messages of which each answers the one before it.
+def number_messages(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turns (conv_id, turn, role, text) with a number, node, and as replies of which each answers the one before it.
 
     Rows go by conversation, turn, role and text, nulls first; rows without a conversation belong together.
     """
     rows = rows.select("conv_id", "turn", "role", "text")
-    numbered = reliable_checkpoint(assign_keys(rows, [F.col(c) for c in rows.columns], "node"))
+    numbered = assign_keys(rows, [F.col(c) for c in rows.columns], "node")
     first = numbered.groupBy("conv_id").agg(F.min("node").alias("first")).select(F.col("conv_id").alias("of"), "first")
-    return numbered.join(first, F.col("conv_id").eqNullSafe(F.col("of"))).select(
-        "conv_id", "node", F.when(F.col("node") > F.col("first"), F.col("node") - 1).alias("parent"), "role", "text", F.lit(0.0).alias("score"))
+    replies = numbered.select("conv_id", "node").join(first, F.col("conv_id").eqNullSafe(F.col("of"))).select(
+        "conv_id", "node", F.when(F.col("node") > F.col("first"), F.col("node") - 1).alias("parent"), F.lit(0.0).alias("score"))
+    return numbered, reliable_checkpoint(replies)

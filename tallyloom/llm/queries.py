@@ -127,13 +127,13 @@ def repeating_words(docs: DataFrame) -> DataFrame:
 
 def formatted_chats(conversations: DataFrame) -> DataFrame:
     """Every conversation (conv_id, turn, role, text) formatted for training, then read back and digested."""
-    messages = reliable_checkpoint(chats.number_messages(conversations))
-    done = chats.format_branches(messages, branches=None)
+    messages, replies = chats.number_messages(conversations)
+    done = chats.format_branches(replies, messages, branches=None)
     turns = F.transform(chats.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     read = done.select("root", "n_turns", F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
                        chats.learned_text(F.col("formatted"), F.col("learned")).alias("loss"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"))
-    names = messages.where("parent IS NULL").select(F.col("node").alias("root"), "conv_id")
+    names = replies.where("parent IS NULL").select(F.col("node").alias("root"), "conv_id")
     return read.join(names, "root").select(
         "conv_id", "n_turns", "turns_sha256", F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars")

@@ -81,7 +81,7 @@ def test_branches_match_a_plain_walk(spark):
     messages, by_id = spark.createDataFrame(rows, MESSAGES), {row[0]: row for row in rows}
     expected = plain_branches(rows)
     for most in (1, 2, None):
-        done = chats.format_branches(messages, most).select(
+        done = chats.format_branches(messages, messages, most).select(
             "*", chats.read_turns(F.col("formatted")).alias("turns"), chats.learned_text(F.col("formatted"), F.col("learned")).alias("loss")).collect()
         assert sorted((d.root, d.rank, d.leaf) for d in done) == sorted(
             (root, i + 1, p[-1]) for root, paths in expected.items() for i, p in enumerate(paths[:most]))
@@ -90,14 +90,14 @@ def test_branches_match_a_plain_walk(spark):
             assert [tuple(t) for t in d.turns] == [(m[2] or "", m[3] or "") for m in path]
             assert d.loss == "".join(m[3] or "" for m in path if m[2] == "assistant")
             assert len(re.findall(r"<\|im_start\|>", d.formatted)) == len(path) == d.n_turns
-    assert chats.format_branches(messages.limit(0)).isEmpty()
+    assert chats.format_branches(messages.limit(0), messages).isEmpty()
 
 
 def test_turns_answer_the_one_before(spark):
     rows = [(1, 2, "user", "c"), (1, 1, "user", "b"), (1, None, "user", "a"), (None, 1, "user", "x"), (None, 2, "user", "y"), (2, 1, "user", "z"), (2, 1, "user", "z")]
-    numbered = chats.number_messages(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    by_node = {m.node: m.text for m in numbered}
-    assert sorted((m.text, by_node.get(m.parent, "")) for m in numbered) == [
+    numbered, replies = chats.number_messages(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    by_node = {m.node: m.text for m in numbered.collect()}
+    assert sorted((by_node[m.node], by_node.get(m.parent, "")) for m in replies.collect()) == [
         ("a", ""), ("b", "a"), ("c", "b"), ("x", ""), ("y", "x"), ("z", ""), ("z", "z")]
 
 
