@@ -104,6 +104,10 @@ ACCOUNT_COLUMNS = (
 )
 
 
+#: Columns that ``stamp_audit`` adds besides load_id.
+STAMPS = ("session_id", "created_by", "created_at", "is_active")
+
+
 def stamp_audit(df: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Load, session, creator, creation time and active status columns of a target row."""
     return df.withColumns({

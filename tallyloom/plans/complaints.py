@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, strip_ws
 from ..operators.codes import CodeBook, Policy
+from ..operators.families import with_children, write_linked
 from ..operators.reshape import unpivot_repeating
+from ..session import fresh_path
 from ..sources.tables import Tables
 from . import sql_parts as q
-from .accounts import build_accounts, retained_accounts
+from .accounts import STAMPS, retained_accounts, stamp_audit
 from .context import DEFAULT_CONTEXT, RunContext
+from .messages import account_ids
 
 ISSUE_GROUPS = [[(f"cmp_issue_{n}", "issue"), (f"cmp_sub_issue_{n}", "sub_issue")] for n in (1, 2, 3)]
 CLOSED_STATUSES = ("CLOSED", "RESOLVED")
@@ -39,33 +42,49 @@ def complaint_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_issues(complaints, CodeBook(t.code_lookups))
 
 
-def complaints_target(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Target complaints of migrated accounts with mapped source, status and root causes.
+def build_complaints(t: Tables, accounts: DataFrame, path: str, ctx: RunContext = DEFAULT_CONTEXT) -> dict[str, DataFrame]:
+    """Write the complaints of ``accounts`` (full_debt_code, account_id) with all that hangs on them.
 
-    A blank source takes the fallback complainant rather than dropping the complaint; the
-    closed state derives from the mapped status; up to three issues are linked and each
-    complaint carries one history row stamped with the load.
+    The tables are complaints, account_links (the account that a complaint began with), issues (up to three,
+    each with its root cause and sub-cause) and history (its status at migration). All carry complaint_id and
+    the load's stamps. A blank source takes the fallback complainant rather than dropping the complaint. A
+    complaint is closed when its mapped status says so, and then has a closing date. The first issue's causes
+    stand on the complaint too.
     """
-    t = Tables(spark, source_dir)
     book = CodeBook(t.code_lookups)
-    acc = build_accounts(t.debt_accounts, t.payments, book, ctx).select(
-        F.col("full_debt_code").alias("extended_debt_code"), "account_id")
-    comp = t.complaints.dropDuplicates(["zid"]).join(acc, "extended_debt_code")
-    comp = book.resolve(comp, "cmp_source", "complainant", "src", Policy(blank_label="Unknown", unmapped_label="Unknown"))
-    comp = book.resolve(comp, "cmp_status", "complaint_status", "status")
-    issues = build_issues(comp.select("zid", *[c for g in ISSUE_GROUPS for c, _ in g]), book).groupBy("zid").agg(
-        F.count(F.lit(1)).cast("int").alias("n_issues"),
-        F.min_by("root_id", "position").alias("primary_root_id"))
-    comp = comp.join(issues, "zid", "left")
-    closed = F.coalesce(F.upper(F.col("status_label")).isin(list(CLOSED_STATUSES)), F.lit(False))
-    return comp.select(
-        "zid", F.col("extended_debt_code").alias("full_debt_code"), "account_id",
-        F.col("src_id").alias("complainant_id"), F.col("status_id"), closed.alias("is_closed"),
-        F.col("cmp_status_date").alias("status_date"), strip_ws("cmp_impact").alias("impact"),
-        F.coalesce("n_issues", F.lit(0)).alias("n_issues"), "primary_root_id",
-        F.concat(F.lit("Complaint "), F.col("zid"), F.lit(" - "), F.coalesce("status_label", F.lit(""))).alias(
-            "history_entry"),
-        F.lit(ctx.load_id).alias("load_id"))
+    rows = t.complaints.dropDuplicates(["zid"]).withColumnRenamed("extended_debt_code", "full_debt_code").join(accounts, "full_debt_code")
+    rows = book.resolve(rows, "cmp_source", "complainant", "complainant", Policy(blank_label="Unknown", unmapped_label="Unknown"))
+    rows = book.resolve(rows, "cmp_status", "complaint_status", "status")
+    closed = F.coalesce(F.upper("status_label").isin(*CLOSED_STATUSES), F.lit(False))
+
+    def issues(keyed: DataFrame) -> DataFrame:
+        found = build_issues(keyed.select(F.col("complaint_id").alias("zid"), *[c for g in ISSUE_GROUPS for c, _ in g]), book)
+        return found.withColumnRenamed("zid", "complaint_id")
+
+    def complaints(keyed: DataFrame) -> DataFrame:
+        first = issues(keyed).filter(F.col("position") == 1).select("complaint_id", "root_id", "sub_id")
+        return keyed.join(first, "complaint_id", "left").select(
+            "complaint_id", "zid", "full_debt_code", "account_id", "complainant_id", "status_id", closed.alias("is_closed"),
+            F.when(closed, F.col("cmp_status_date")).alias("closed_at"), strip_ws("cmp_impact").alias("impact"), "root_id", "sub_id")
+
+    def account_links(keyed: DataFrame) -> DataFrame:
+        return keyed.select("complaint_id", "account_id", F.lit(True).alias("is_originating"))
+
+    def history(keyed: DataFrame) -> DataFrame:
+        return keyed.select("complaint_id", F.col("cmp_status_date").alias("at"), strip_ws("cmp_status").alias("status"),
+                            F.lit("Migrated").alias("action"))
+
+    tables = {"complaints": complaints, "account_links": account_links, "issues": issues, "history": history}
+    return write_linked(rows, [F.col("zid")], "complaint_id", path,
+                        {name: lambda keyed, build=build: stamp_audit(build(keyed), ctx) for name, build in tables.items()})
+
+
+def complaints_target(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """The written complaints of migrated accounts, each with its account links, issues and history."""
+    t = Tables(spark, source_dir)
+    written = build_complaints(t, account_ids(t), fresh_path(spark, "complaints"), ctx)
+    plain = {name: table.drop(*STAMPS) for name, table in written.items()}
+    return with_children(plain.pop("complaints"), "complaint_id", {name: table.drop("load_id") for name, table in plain.items()})
 
 
 def complaint_sql(retained_sql: str) -> dict[str, str]:
@@ -80,30 +99,3 @@ SELECT g.zid, g.position, g.issue, {rid} AS root_id, g.sub_issue,
   CAST((SELECT min(lookup_id) FROM code_lookups l WHERE l.domain = 'complaint_sub' AND l.lookup_id IS NOT NULL
         AND upper(l.label) = upper(g.sub_issue) AND l.parent_id = {rid}) AS INTEGER) AS sub_id
 FROM g {j} WHERE g.issue IS NOT NULL AND g.issue <> ''"""}
-
-
-def incidents(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Incidents of migrated accounts with a recorded cause, typed by keyword rules, with witnesses.
-
-    One row per (incident, witness): witnesses are the account's related parties whose
-    relationship resolves to Witness; an incident without witnesses keeps one row with NULL
-    witness columns.
-    """
-    from .codes import incident_types
-
-    t = Tables(spark, source_dir)
-    book = CodeBook(t.code_lookups)
-    acc = build_accounts(t.debt_accounts, t.payments, book, ctx).select("full_debt_code", "account_id")
-    causes = t.debt_accounts.select("full_debt_code", "cause_description").filter(~is_blank("cause_description"))
-    inc = incident_types(causes.join(acc, "full_debt_code"), book)
-    rel = book.resolve(t.related_parties, "related_party_type_code", "relationship", "rel",
-                       Policy(unmapped_label="Secondary Contact"))
-    witnesses = rel.filter(F.col("rel_label") == "Witness").select(
-        F.col("extended_debt_code").alias("full_debt_code"), F.col("zid").alias("witness_zid"),
-        F.concat_ws(" ", F.when(~is_blank("first_name"), strip_ws("first_name")),
-                    F.when(~is_blank("last_name"), strip_ws("last_name"))).alias("witness_name"),
-        F.col("witness_statement"))
-    out = inc.join(witnesses, "full_debt_code", "left")
-    return out.select("full_debt_code", "account_id", "incident_type", F.col("incident_type_id").cast("int"),
-                      strip_ws("cause_description").alias("cause_description"), "witness_zid", "witness_name",
-                      "witness_statement", F.lit(ctx.load_id).alias("load_id"))

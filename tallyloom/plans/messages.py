@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_value, remove_chars, strip_ws, yes_flag
 from ..operators.codes import CodeBook
+from ..operators.families import with_children, write_linked
 from ..operators.joins import insert_missing
+from ..session import fresh_path
 from ..sources.tables import Tables
-from .accounts import retained_accounts, with_account_ids
+from .accounts import STAMPS, retained_accounts, stamp_audit, with_account_ids
+from .context import DEFAULT_CONTEXT, RunContext
 
 SENT, FAILED = 2, 5
 CALLS = {"O": "outbound", "I": "inbound", "V": "voice system"}
@@ -55,17 +60,49 @@ def template_key(c: str | Column) -> Column:
     return F.upper(strip_ws(c))
 
 
-def letters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Letters with the newest active version of their template; those linked as H are no letters."""
-    t = Tables(spark, source_dir)
+def build_letters(t: Tables, accounts: DataFrame, path: str, ctx: RunContext = DEFAULT_CONTEXT) -> dict[str, DataFrame]:
+    """Write the letters of ``accounts`` (full_debt_code, account_id) with all that hangs on them.
+
+    Every letter is a communication, inactive when it was withdrawn. Its recipient is the debtor or related party
+    that it names, if there is one. Where its template has an active version, it also has a document on the newest
+    one, that document's group of values, and the letter itself. All tables carry communication_id. Documents
+    linked as H are no letters.
+    """
     book = CodeBook(t.code_lookups)
     newest = t.catalogue.filter("document_templates.active").groupBy(
         template_key(F.col("document_templates.template_code")).alias("__template")).agg(F.max("entry_id").alias("template_version_id"))
-    rows = records(t, "document_history", account_ids(t)).filter(F.coalesce(F.upper(strip_ws("doc_link_via")), F.lit("")) != "H")
-    rows = with_operator(rows, "operator_code", book).join(newest, template_key("document_code") == F.col("__template"), "left")
-    return rows.select("zid", "full_debt_code", "account_id", F.col("multi_letter_keys").alias("contact_ref"),
-                       template_key("document_code").alias("template_code"), "template_version_id",
-                       F.col("date_de_queued").isNull().alias("is_active"), "operator_contact_id", "date_queued", "date_printed")
+    rows = records(t, "document_history", accounts).filter(F.coalesce(F.upper(strip_ws("doc_link_via")), F.lit("")) != "H")
+    rows = with_operator(rows, "operator_code", book).withColumn("template_code", template_key("document_code")).join(
+        newest, F.col("template_code") == F.col("__template"), "left").withColumn("is_sent", F.col("date_de_queued").isNull())
+    people = t.debtors.select(F.col("debtor_code").alias("contact_key"), F.lit("debtor").alias("contact_kind")).unionByName(
+        t.related_parties.select(F.col("zid").alias("contact_key"), F.lit("related_party").alias("contact_kind"))).groupBy(
+        "contact_key").agg(F.min("contact_kind").alias("contact_kind"))
+
+    def written(keyed: DataFrame) -> DataFrame:
+        return keyed.filter(F.col("template_version_id").isNotNull())
+
+    tables = {
+        "communications": lambda k: k.select("communication_id", "zid", "full_debt_code", "account_id", "is_sent"),
+        "recipients": lambda k: k.filter(F.col("multi_letter_keys").isNotNull()).join(
+            people, F.col("multi_letter_keys") == F.col("contact_key")).select("communication_id", "contact_kind", "contact_key", "is_sent"),
+        "value_groups": lambda k: written(k).select("communication_id", "template_version_id", "is_sent"),
+        "documents": lambda k: written(k).select("communication_id", "account_id", "template_code", "template_version_id", "operator_contact_id",
+                                                 "is_sent"),
+        "letters": lambda k: written(k).select("communication_id", "account_id", "date_queued", "date_printed", "skip_reason", "is_sent"),
+    }
+
+    def stamped(build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+        return lambda keyed: stamp_audit(build(keyed), ctx).withColumn("is_active", F.col("is_sent")).drop("is_sent")
+
+    return write_linked(rows, [F.col("zid")], "communication_id", path, {name: stamped(build) for name, build in tables.items()})
+
+
+def letters(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """The written communications of letters, each with its recipients, value groups, documents and letters."""
+    t = Tables(spark, source_dir)
+    written = build_letters(t, account_ids(t), fresh_path(spark, "letters"), ctx)
+    plain = {name: table.drop(*[s for s in STAMPS if s != "is_active" or name != "communications"]) for name, table in written.items()}
+    return with_children(plain.pop("communications"), "communication_id", {name: table.drop("load_id") for name, table in plain.items()})
 
 
 def contact_attempts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def test_letters_use_the_newest_active_template(spark, source):
     newest = dict(fetch(source, "SELECT upper(trim(document_templates.template_code)), max(entry_id) FROM catalogue "
                                 "WHERE document_templates.active GROUP BY 1"))
     rows = messages.letters(spark, source).collect()
-    assert rows and all(r.template_version_id == newest.get(r.template_code) for r in rows)
+    documents = [d for r in rows for d in r.documents]
+    assert documents and all(d.template_version_id == newest[d.template_code] for d in documents)
 
 
 def test_timeline_adds_only_what_is_missing(spark, sf_dir):
