@@ -32,6 +32,16 @@ def plan_status(agreed: str, paid: str, due: str, as_of, failed_when: str = "fut
     return (F.when(left <= 0, SUCCESSFUL).when((left > 0) & late, FAILED).otherwise(IN_PROGRESS)).cast("int")
 
 
+def build_arrangements(arr: DataFrame, book: CodeBook, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Target arrangements from arrangement rows with their account ids."""
+    arr = book.resolve(arr, "arrangement_type", "arrangement_type", "type", Policy(blank_label="Payment Plan"))
+    arr = book.resolve(arr, "frequency", "frequency", "frequency")
+    arr = book.resolve(arr, "payment_method", "payment_method", "method")
+    return arr.select("full_debt_code", "account_id", "type_id", "frequency_id", "method_id", "agreed_amount",
+                      "total_paid", "first_instal_date", "last_instal_date",
+                      plan_status("agreed_amount", "total_paid", "last_instal_date", ctx.as_of).alias("status_id"))
+
+
 def migrated_arrangements(t: Tables, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     book = CodeBook(t.code_lookups)
     acc = build_accounts(t.debt_accounts, t.payments, book, ctx).select(
@@ -42,14 +52,7 @@ def migrated_arrangements(t: Tables, ctx: RunContext = DEFAULT_CONTEXT) -> DataF
 def arrangements_target(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Target arrangements with canonical type, frequency and method and a derived status."""
     t = Tables(spark, source_dir)
-    book = CodeBook(t.code_lookups)
-    arr = migrated_arrangements(t, ctx)
-    arr = book.resolve(arr, "arrangement_type", "arrangement_type", "type", Policy(blank_label="Payment Plan"))
-    arr = book.resolve(arr, "frequency", "frequency", "frequency")
-    arr = book.resolve(arr, "payment_method", "payment_method", "method")
-    return arr.select("full_debt_code", "account_id", "type_id", "frequency_id", "method_id", "agreed_amount",
-                      "total_paid", "first_instal_date", "last_instal_date",
-                      plan_status("agreed_amount", "total_paid", "last_instal_date", ctx.as_of).alias("status_id"))
+    return build_arrangements(migrated_arrangements(t, ctx), CodeBook(t.code_lookups), ctx)
 
 
 def deal_arrangements(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:

@@ -22,11 +22,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, dir).payments`` reads ``payments.parquet``."""
+    """Lazy accessor: ``Tables(spark, dir).payments`` reads ``payments.parquet``, or is a table given by name."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, **given: DataFrame):
         self.spark = spark
         self.source_dir = source_dir
+        self.__dict__.update(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
