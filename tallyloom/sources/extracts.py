@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import NULL_TOKENS, clean_value, strip_ws
 from ..session import reliable_checkpoint
-from .csv_records import OK, QUOTING, RECORD_SCHEMA, records_of_files
+from .csv_records import OK, QUOTING, RECORD_SCHEMA, records_of_sections
+from .splitting import CHUNK_BYTES, chunk_records, split_contents
 
 # Extract keywords that have a staging table.
 KNOWN_KEYWORDS = ("NOTES_EXTRACT", "PAYMENTS", "TREATMENT")
@@ -48,16 +49,21 @@ def with_encoding(files: DataFrame) -> DataFrame:
                               "decoded_chars": chars.cast("bigint")})
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Every record of every file: (file_id, record_no, line_no, fields, n_fields, raw_line, status).
 
-    Record 0 is the header. Lines from a quoting fault on are records of status 'quoting'.
-    Files are spread over tasks by file id and tokenised once; the records are checkpointed
-    to the shared folder because headers, data, quarantine and counts all read them.
+    Record 0 is the header. Lines from a quoting fault on are records of status 'quoting'. Files are
+    spread over tasks by file id, and those above ``chunk_bytes`` over several tasks each. The records
+    are checkpointed to the shared folder because headers, data, quarantine and counts all read them.
     """
     encoded = with_encoding(files).select("file_id", "encoding", "content")
-    spread = encoded.repartition("file_id")
-    return reliable_checkpoint(spread.mapInPandas(records_of_files, RECORD_SCHEMA))
+    large = F.coalesce(F.octet_length("content") > chunk_bytes, F.lit(False))
+    whole = encoded.filter(~large).repartition("file_id").select(
+        "*", F.lit(0).alias("chunk"), F.lit(1).alias("line_no"), F.lit(False).alias("faulty"))
+    records = reliable_checkpoint(whole.mapInPandas(records_of_sections, f"{RECORD_SCHEMA}, chunk bigint").drop("chunk"))
+    if files.filter(large).isEmpty():
+        return records
+    return records.unionByName(chunk_records(split_contents(encoded.filter(large), chunk_bytes)))
 
 
 def trimmed_fields(fields: str | Column) -> Column:
