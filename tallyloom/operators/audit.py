@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 SUM, COUNT, AVG, MIN, MAX = "sum", "count", "avg", "min", "max"
 
 
@@ -60,43 +62,52 @@ class ForeignKey:
     parent_column: str
 
 
-def doomed_rows(tables: dict[str, DataFrame], fks: Sequence[ForeignKey], root: str, load_id: int,
-                load_column: str = "load_id") -> dict[str, tuple[str, DataFrame]]:
-    """Per table, the column and key set whose rows are deleted: the root's rows of the load,
-    then every row pointing at a deleted row, following foreign keys until nothing changes.
+def doomed_keys(tables: dict[str, DataFrame], fks: Sequence[ForeignKey], root: str, load_id: int,
+                load_column: str = "load_id") -> dict[tuple[str, str], DataFrame]:
+    """The keys, per referenced table and column, that stop existing when the root's rows of a load go.
+
+    A row goes when any of its foreign keys points at a row that goes. So each round looks for the children of
+    the keys found last, through all foreign keys, until there are none; a table with several parents, or one
+    that refers to itself or in a circle, needs no special order. A round joins the new keys alone.
     """
-    spark = tables[root].sparkSession
-    doomed = {root: (load_column, spark.range(1).select(F.lit(load_id).alias("__k")))}
-    changed = True
-    while changed:
-        changed = False
+    found: dict[tuple[str, str], DataFrame] = {}
+    leaving = {root: tables[root].filter(F.col(load_column) == load_id)}
+    while leaving:
+        fresh = {}
+        for place in {(fk.parent, fk.parent_column) for fk in fks if fk.parent in leaving}:
+            table, column = place
+            keys = leaving[table].select(F.col(column).alias("__k")).filter("__k IS NOT NULL").distinct()
+            if place in found:
+                keys = keys.join(found[place], "__k", "left_anti")
+            keys = reliable_checkpoint(keys)
+            if not keys.isEmpty():
+                fresh[place] = keys
+                found[place] = found[place].union(keys) if place in found else keys
+        leaving = {}
         for fk in fks:
-            if fk.parent in doomed and fk.child not in doomed:
-                column, keys = doomed[fk.parent]
-                parent_rows = tables[fk.parent].join(keys, F.col(column) == F.col("__k"), "left_semi")
-                doomed[fk.child] = (fk.column, parent_rows.select(F.col(fk.parent_column).alias("__k")).distinct())
-                changed = True
-    return doomed
+            if (fk.parent, fk.parent_column) in fresh:
+                rows = tables[fk.child].join(fresh[fk.parent, fk.parent_column], F.col(fk.column) == F.col("__k"), "left_semi")
+                leaving[fk.child] = leaving[fk.child].union(rows) if fk.child in leaving else rows
+    return found
 
 
 def purge_load(tables: dict[str, DataFrame], fks: Sequence[ForeignKey], root: str, load_id: int,
                order: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Survivors of every table after removing one load and its dependants, and a count report.
 
-    ``order`` lists tables children first, the order in which deletes run. Deleted rows are
-    found by semi joins on the doomed keys and survivors by anti joins, so other loads that
-    share legacy keys are untouched.
+    ``order`` lists tables children first, the order in which deletes run. Survivors are found by an
+    anti join per foreign key, so other loads that share legacy keys are untouched.
     """
-    doomed = doomed_rows(tables, fks, root, load_id)
+    doomed = doomed_keys(tables, fks, root, load_id)
     survivors, report = {}, None
     for name in order:
         df = tables[name]
-        if name in doomed:
-            column, keys = doomed[name]
-            survivors[name] = df.join(keys, F.col(column) == F.col("__k"), "left_anti")
-        else:
-            survivors[name] = df
-        n_after = survivors[name].agg(F.count(F.lit(1))).scalar()
+        kept = df.filter(F.coalesce(F.col("load_id") != load_id, F.lit(True))) if name == root else df
+        for fk in fks:
+            if fk.child == name and (fk.parent, fk.parent_column) in doomed:
+                kept = kept.join(doomed[fk.parent, fk.parent_column], F.col(fk.column) == F.col("__k"), "left_anti")
+        survivors[name] = kept
+        n_after = kept.agg(F.count(F.lit(1))).scalar()
         row = df.agg(F.count(F.lit(1)).alias("n_before")).select(
             F.lit(name).alias("target"), "n_before", (F.col("n_before") - n_after).alias("n_deleted"),
             n_after.alias("n_after"))
