@@ -30,10 +30,19 @@ def _metric_column(df: DataFrame, m: Metric) -> Column:
     value = F.lit(1) if m.expression == "*" else F.expr(m.expression)
     if m.where:
         value = F.when(F.expr(m.where), value)
-    agg = {SUM: F.sum, COUNT: F.count, AVG: F.avg, MIN: F.min, MAX: F.max}[m.function](value)
+    if m.function == AVG:
+        return F.coalesce(exact_average(value), F.lit(0))
+    agg = {SUM: F.sum, COUNT: F.count, MIN: F.min, MAX: F.max}[m.function](value)
     return F.coalesce(F.round(agg.cast("decimal(38,6)"), 2), F.lit(0))
 
 
+def exact_average(value: Column) -> Column:
+    """The average of decimals, rounded half up to 2 places once, from the exact quotient."""
+    total, n = F.sum(value.cast("decimal(28,6)")), F.count(value)
+    cents = F.call_function("div", F.abs(total) * 200 + n, F.when(n > 0, 2 * n))
+    return F.signum(total).cast("decimal(1,0)") * cents.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")
+
+
 def control_totals(df: DataFrame, metrics: Sequence[Metric], label: str, label_column: str = "table_name") -> DataFrame:
     """All of a table's metrics in one aggregate, returned as (label, result_column, value) rows.
 

@@ -284,21 +284,21 @@ def attribute_groups(spark: SparkSession, source_dir: str) -> DataFrame:
         "full_debt_code", "account_id", "tenant_code", F.col("group_id").cast("int"), "group_label")
 
 
-def workflow_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def workflow_lines(spark: SparkSession, source_dir: str, workflows: dict[str, int] | None = None,
+                   ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """One workflow line per migrated account with its tenant entity's default workflow.
 
-    The tenant entity is the tenant's lookup row; its id stands for the entity's default
-    workflow, since the extracts carry no separate workflow table.
+    ``workflows`` names each tenant's default workflow, which the extracts don't hold; a tenant without one
+    has none.
     """
     t = Tables(spark, source_dir)
     book = CodeBook(t.code_lookups)
-    acc = migrated_accounts(spark, source_dir).select("account_id", "full_debt_code", "tenant_code", "load_id")
-    tenants = book.small(book.domain("tenant").groupBy(F.col("label").alias("tenant_code"))
-                         .agg(F.min("lookup_id").alias("entity_id")))
-    return (acc.join(tenants, "tenant_code", "left")
-            .select("account_id", "full_debt_code", "tenant_code",
-                    F.col("entity_id").cast("int"), F.col("entity_id").cast("int").alias("workflow_id"),
-                    F.lit(1).alias("line_no"), "load_id"))
+    acc = migrated_accounts(spark, source_dir, ctx).select("account_id", "full_debt_code", "tenant_code", "load_id")
+    entities = book.domain("tenant").groupBy(F.col("label").alias("tenant_code")).agg(F.min("lookup_id").cast("int").alias("entity_id"))
+    defaults = spark.createDataFrame(list((workflows or {}).items()), "tenant_code string, workflow_id int")
+    tenants = book.small(entities.join(defaults, "tenant_code", "left"))
+    return acc.join(tenants, "tenant_code", "left").select(
+        "account_id", "full_debt_code", "tenant_code", "entity_id", "workflow_id", F.lit(1).alias("line_no"), "load_id")
 
 
 # --- cross-check SQL ------------------------------------------------------------------

@@ -48,3 +48,11 @@ def test_lookups_never_add_rows(spark, sf_dir):
     assert codes.map_account_status(spark, sf_dir).count() == n
     assert codes.map_incident_type(spark, sf_dir).count() == n
     assert accounts.migrate_accounts(spark, sf_dir).count() == accounts.retention_filter(spark, sf_dir).count()
+
+
+def test_workflow_comes_from_the_mapping(spark, sf_dir):
+    rows = accounts.workflow_lines(spark, sf_dir, {"CU2077": 31, "elsewhere": 7}).collect()
+    assert len(rows) == accounts.migrate_accounts(spark, sf_dir).count()
+    assert {(r.tenant_code == "CU2077", r.workflow_id) for r in rows} == {(True, 31), (False, None)}
+    assert {r.entity_id for r in rows if r.tenant_code == "CU2077"} == {102}
+    assert accounts.workflow_lines(spark, sf_dir).where("workflow_id IS NOT NULL").isEmpty()

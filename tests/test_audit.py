@@ -73,3 +73,19 @@ def test_complaint_issues_odd(spark, odd_dir):
 
     sql = complaints.complaint_sql(accounts.RETAINED_ACCOUNTS_SQL)["complaint_issues"]
     assert_same(complaints.complaint_issues(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_averages_are_rounded_once(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tallyloom.operators.audit import AVG, Metric, control_totals
+
+    # Made-up amounts around half a cent.
+    for cents in ([1, 0], [-1, 0], [0, 0, 1], [1, 1, 0], [None], [], [100, 101, 101], [-100, -101]):
+        df = spark.createDataFrame([(None if c is None else Decimal(c) / 100,) for c in cents], "amount decimal(18,2)")
+        known = [Decimal(c) / 100 for c in cents if c is not None]
+        expected = (sum(known) / len(known)).quantize(Decimal("0.01"), ROUND_HALF_UP) if known else 0
+        assert control_totals(df, [Metric(AVG, "amount", "mean")], "t").first().value == expected
+    # 0.00499999975 is below the half, though it is 0.005 at six places.
+    many = spark.range(4_000_000).selectExpr("cast(if(id < 1999999, 0.01, 0) AS decimal(18,2)) AS amount")
+    assert control_totals(many, [Metric(AVG, "amount", "mean")], "t").first().value == 0
