@@ -13,6 +13,7 @@ from ..operators.joins import flag_exists
 from ..operators.keys import assign_keys
 from ..operators.reshape import unpivot_typed
 from ..session import fresh_path
+from ..sources.releases import BUCKETS, Target, bucket, open_release, release, update_release
 from ..sources.tables import Tables
 from . import sql_parts as q
 from .context import DEFAULT_CONTEXT, RunContext
@@ -147,14 +148,32 @@ def migrate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return migrated_accounts(spark, source_dir).select(*ACCOUNT_COLUMNS)
 
 
-def last_contact_dates(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Write the target accounts, stamped, with the date of their latest logged contact; returns those dates."""
+def release_accounts(spark: SparkSession, source_dir: str, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> None:
+    """Write the stamped account table, its last contacts and names still empty, so that parts of it can be updated."""
+    rows = stamp_audit(migrated_accounts(spark, source_dir, ctx).select(*ACCOUNT_COLUMNS), ctx).withColumns({
+        "last_contact_at": F.lit(None).cast("timestamp_ntz"), "account_name": F.lit(None).cast("string"), "bucket": bucket("full_debt_code")})
+    release(spark, root, {"accounts": Target(rows, "debit_amts", "bucket")}, [str(i) for i in range(BUCKETS)], ctx.load_id)
+
+
+def set_last_contacts(spark: SparkSession, source_dir: str, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> list[str]:
+    """Set each written account's latest logged contact; returns the parts of the table that changed."""
     logged = Tables(spark, source_dir).account_records.groupBy(F.col("extended_debt_code").alias("full_debt_code")).agg(
-        F.max("contact_log.contact_date").alias("last_contact_at"))
-    accounts = stamp_audit(migrated_accounts(spark, source_dir, ctx).select(*ACCOUNT_COLUMNS), ctx)
-    path = fresh_path(spark, "accounts")
-    accounts.join(logged, "full_debt_code", "left").write.parquet(path)
-    return spark.read.parquet(path).select("full_debt_code", "account_id", "last_contact_at")
+        F.max("contact_log.contact_date").alias("at"))
+    return update_release(spark, root, "accounts", logged, "full_debt_code", {"last_contact_at": "src.at"}, ctx.load_id)
+
+
+def set_account_names(spark: SparkSession, source_dir: str, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> list[str]:
+    """Set each written account's name from its primary debtor; returns the parts of the table that changed."""
+    names = account_names(spark, source_dir).select("full_debt_code", "account_name")
+    return update_release(spark, root, "accounts", names, "full_debt_code", {"account_name": "src.account_name"}, ctx.load_id)
+
+
+def last_contact_dates(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Write the target accounts, stamped, set the date of their latest logged contact, and return those dates."""
+    root = fresh_path(spark, "accounts")
+    release_accounts(spark, source_dir, root, ctx)
+    set_last_contacts(spark, source_dir, root, ctx)
+    return open_release(spark, root)["accounts"].select("full_debt_code", "account_id", "last_contact_at")
 
 
 def reference_attributes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from ..functions.lists import split_list
 from ..functions.text import is_blank, strip_ws, yes_flag
 from ..operators.codes import CodeBook, Policy
 from ..operators.reshape import address_parts, explode_aligned, explode_multivalue
+from ..session import fresh_path
+from ..sources.snapshots import append_snapshot, current_snapshot
 from ..sources.tables import Tables
 from . import sql_parts as q
 from .accounts import retained_accounts
@@ -213,11 +215,12 @@ def police_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return main.unionByName(others).withColumn("seq", F.col("seq").cast("int"))
 
 
-def audit_snapshots(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Load-stamped audit copies of debtor contacts, their phones and emails, and their addresses.
+def audit_snapshots(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT, path: str | None = None) -> DataFrame:
+    """Write load-stamped audit copies of debtor contacts, their phones and emails, and their addresses.
 
-    One long table: each record carries its kind (contact, phone, email, address), the
-    debtor key, the detail's type and value, and the load and snapshot time.
+    One long table at ``path`` (a new one by default): each record carries its kind (contact, phone, email,
+    address), the debtor key, the detail's type and value, and the load and snapshot time. A later load
+    writes only what changed. Returns the records that hold now.
     """
     t = Tables(spark, source_dir)
     book = CodeBook(t.code_lookups)
@@ -236,7 +239,10 @@ def audit_snapshots(spark: SparkSession, source_dir: str, ctx: RunContext = DEFA
         F.col("address_type").alias("detail_type"),
         F.concat_ws(", ", "street", "suburb", "state", "postcode").alias("detail_value"))
     out = contacts.unionByName(phones).unionByName(emails).unionByName(addresses)
-    return out.withColumns({"load_id": F.lit(ctx.load_id), "audited_at": wall_clock(ctx.as_of)})
+    path = path or fresh_path(spark, "audit")
+    append_snapshot(out, path, {"audited_at": wall_clock(ctx.as_of)}, ctx.load_id)
+    held = current_snapshot(spark, path)
+    return held.select(*out.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"), "load_id", "audited_at").drop("copy")
 
 
 # --- cross-check SQL ------------------------------------------------------------------

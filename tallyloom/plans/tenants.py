@@ -94,4 +94,4 @@ def migrate_tenants(spark: SparkSession, source_dir: str, ctx: RunContext = DEFA
     """Load every registered tenant into all target tables, and report the rows and money of each table and tenant."""
     root = fresh_path(spark, "tenants")
     load_tenants(Tables(spark, source_dir), root, ctx=ctx, allow_unmapped_charges=True)
-    return current(spark, root).select("tenant_code", "target", "n_rows", "amount")
+    return current(spark, root).select(F.col("part").alias("tenant_code"), "target", "n_rows", "amount")

@@ -56,3 +56,16 @@ def test_workflow_comes_from_the_mapping(spark, sf_dir):
     assert {(r.tenant_code == "CU2077", r.workflow_id) for r in rows} == {(True, 31), (False, None)}
     assert {r.entity_id for r in rows if r.tenant_code == "CU2077"} == {102}
     assert accounts.workflow_lines(spark, sf_dir).where("workflow_id IS NOT NULL").isEmpty()
+
+
+def test_names_and_contacts_are_set_on_the_written_table(spark, sf_dir):
+    from tallyloom.session import fresh_path
+    from tallyloom.sources.releases import open_release
+
+    root = fresh_path(spark, "accounts")
+    accounts.release_accounts(spark, sf_dir, root)
+    assert accounts.set_last_contacts(spark, sf_dir, root) and accounts.set_account_names(spark, sf_dir, root)
+    assert accounts.set_last_contacts(spark, sf_dir, root) == accounts.set_account_names(spark, sf_dir, root) == []
+    table = open_release(spark, root)["accounts"]
+    assert_same(table.select("full_debt_code", "account_id", "account_name"), duck(sf_dir), accounts.ACCOUNT_NAMES_SQL)
+    assert_same(table.select("full_debt_code", "account_id", "last_contact_at"), duck(sf_dir), accounts.LAST_CONTACT_DATES_SQL)

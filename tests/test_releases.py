@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.plans import accounts, arrangements, contacts, notes, payments, tenants
 from tallyloom.plans.codes import UnmappedChargeError
 from tallyloom.session import fresh_path
-from tallyloom.sources.releases import Target, current, ledger, open_release, release, write_attempt
+from tallyloom.sources.releases import BUCKETS, Target, bucket, current, ledger, open_release, release, update_release, write_attempt
+from tallyloom.sources.snapshots import append_snapshot, current_snapshot
 from tallyloom.sources.tables import Tables
 
 
@@ -36,13 +37,13 @@ def test_tables_switch_together(spark):
 
     for _ in range(2):
         entries = release(spark, root, new, ["A"], 2)
-        assert sorted((e.target, e.tenant_code, e.n_rows, e.amount) for e in entries.collect()) == [("costs", "A", 1, 7), ("notes", "A", 1, 0)]
+        assert sorted((e.target, e.part, e.n_rows, e.amount) for e in entries.collect()) == [("costs", "A", 1, 7), ("notes", "A", 1, 0)]
         assert seen(spark, root) == {"costs": [("A", "7.00"), ("B", "2.00")], "notes": [("A", "x"), ("B", "x")]}
     assert reader["costs"].count() == 3
 
     release(spark, root, targets(spark, []), ["B"], 3)
     assert seen(spark, root) == {"costs": [("A", "7.00")], "notes": [("A", "x")]}
-    assert sorted((e.tenant_code, e.load_id, e.n_rows) for e in current(spark, root).where("target = 'costs'").collect()) == [
+    assert sorted((e.part, e.load_id, e.n_rows) for e in current(spark, root).where("target = 'costs'").collect()) == [
         ("A", 2, 1), ("B", 3, 0), ("C", 1, 0)]
     assert ledger(spark, root).count() == 12
 
@@ -68,6 +69,37 @@ def test_loads_hold_what_the_jobs_return(spark, sf_dir):
     assert found["consolidate_notes"].where("created_by IS NULL OR load_id != 1 OR entry IS NULL").isEmpty()
     problems = {(r.problem, r.name) for r in spark.read.parquet(f"{root}/problems").collect()}
     assert {p for p, _ in problems} == {"unmapped_charge"}
-    before = sorted(map(tuple, current(spark, root).where("tenant_code != 'CU2077'").collect()))
+    before = sorted(map(tuple, current(spark, root).where("part != 'CU2077'").collect()))
     tenants.load_tenants(t, root, ["CU2077"], allow_unmapped_charges=True)
-    assert sorted(map(tuple, current(spark, root).where("tenant_code != 'CU2077'").collect())) == before
+    assert sorted(map(tuple, current(spark, root).where("part != 'CU2077'").collect())) == before
+
+
+def test_updates_rewrite_only_changed_buckets(spark):
+    root = fresh_path(spark, "accounts")
+    rows = spark.range(500).select("id", F.lit("a").alias("x"), F.lit("b").alias("y"), bucket("id").alias("bucket"))
+    release(spark, root, {"t": Target(rows, split_by="bucket")}, [str(i) for i in range(BUCKETS)], 1)
+    files = set(open_release(spark, root)["t"].inputFiles())
+    source = spark.createDataFrame([(3, "new"), (4, "a"), (900, "none")], "id long, v string")
+    changed = update_release(spark, root, "t", source, "id", {"x": "src.v", "y": "x"}, 2)
+    assert set(changed) == {r.bucket for r in rows.where("id IN (3, 4)").collect()}
+    table = open_release(spark, root)["t"]
+    assert {tuple(r) for r in table.where("id IN (3, 4, 5)").select("id", "x", "y").collect()} == {(3, "new", "a"), (4, "a", "a"), (5, "a", "b")}
+    kept = {f for f in files if not any(f"/bucket={b}/" in f for b in changed)}
+    assert table.count() == 500 and files & set(table.inputFiles()) == kept
+    assert update_release(spark, root, "t", source, "id", {"x": "src.v"}, 3) == []
+
+
+def test_snapshots_hold_changes_only(spark):
+    path = fresh_path(spark, "audit")
+
+    def take(rows, load):
+        # Made-up contact details.
+        changes = append_snapshot(spark.createDataFrame(rows, "kind string, value string"), path, {"at": F.lit(load)}, load)
+        return sorted((r.action, r.kind, r.value or "-", r.copies) for r in changes.collect())
+
+    assert take([("phone", "1"), ("phone", "1"), ("mail", None)], 1) == [("added", "mail", "-", 1), ("added", "phone", "1", 2)]
+    assert take([("mail", None), ("phone", "1"), ("phone", "1")], 2) == []
+    assert take([("mail", ""), ("phone", "1")], 3) == [
+        ("added", "mail", "-", 1), ("added", "phone", "1", 1), ("removed", "mail", "-", 1), ("removed", "phone", "1", 2)]
+    assert take([("mail", None)], 4) == [("added", "mail", "-", 1), ("removed", "mail", "-", 1), ("removed", "phone", "1", 1)]
+    assert [(r.kind, r.value, r.load_id) for r in current_snapshot(spark, path).collect()] == [("mail", None, 4)]
