@@ -41,23 +41,37 @@ class CodeBook:
     set of files, and the maps built from it are broadcast only within that bound.
     """
 
-    _checked: dict = {}
+    _known: dict = {}
 
     def __init__(self, lookups: DataFrame, row_limit: int = 1_000_000):
         self.lookups = lookups
-        files = tuple(sorted(lookups.inputFiles()))
-        key = (lookups.sparkSession.sparkContext.applicationId, files, row_limit) if files else None
-        if key is None or key not in CodeBook._checked:
-            counts = lookups.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.coalesce(F.sum(F.size(F.coalesce("aliases", F.array()))), F.lit(0)).alias("aliases"),
-            ).first()
-            small = (counts["rows"] + counts["aliases"]) <= row_limit
-            if key is None:
-                self._small = small
-                return
-            CodeBook._checked[key] = small
-        self._small = CodeBook._checked[key]
+        self._small, self._built = self._state(row_limit)
+
+    def _state(self, row_limit: int) -> tuple[bool, dict[str, DataFrame]]:
+        """Whether the lookup table is within bounds, and the maps built from it; kept while its files stay the same."""
+        session = self.lookups.sparkSession
+        key = None
+        if self.lookups.inputFiles():
+            files = self.lookups.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+            key = (session.sparkContext.applicationId, row_limit, *sorted(map(tuple, files.collect())))
+            if key in CodeBook._known:
+                return CodeBook._known[key]
+        counts = self.lookups.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size("aliases")), F.lit(0)).alias("aliases")).first()
+        state = counts["rows"] + counts["aliases"] <= row_limit, {}
+        if key:
+            CodeBook._known[key] = state
+        return state
+
+    def built(self, name: str, df: DataFrame) -> DataFrame:
+        """A map worked out once per run and then held in the plan, if the lookup table is within bounds.
+
+        So jobs that resolve many columns don't read the lookup table for each of them.
+        """
+        if not self._small:
+            return df
+        if name not in self._built:
+            self._built[name] = df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+        return self._built[name]
 
     def small(self, df: DataFrame) -> DataFrame:
         """Broadcast a map derived from the lookup table when the table is within bounds."""
@@ -89,37 +103,15 @@ class CodeBook:
 
     def label_ids(self, domain: str) -> DataFrame:
         """Lowest lookup_id per exact label, over rows with an id."""
-        return (
-            self.domain(domain).filter(F.col("lookup_id").isNotNull())
-            .groupBy("label").agg(F.min("lookup_id").alias("lookup_id"))
-        )
+        return self.built("label_ids", self.all_label_ids()).filter(F.col("domain") == domain).drop("domain")
 
     def label_id(self, domain: str, label: str) -> Column:
         """Scalar subquery: the lowest lookup_id of one label in a domain."""
-        return (
-            self.domain(domain)
-            .filter((F.col("label") == label) & F.col("lookup_id").isNotNull())
-            .agg(F.min("lookup_id"))
-            .scalar()
-        )
+        return self.label_ids(domain).filter(F.col("label") == label).agg(F.min("lookup_id")).scalar()
 
     def resolution_map(self, domain: str) -> DataFrame:
         """Per match key: (key, label, id, resolution), a direct label match beating an alias."""
-        rows = self.domain(domain).filter(F.col("lookup_id").isNotNull())
-        direct = (
-            rows.withColumn("key", match_key("label"))
-            .filter(F.col("key") != "")
-            .groupBy("key")
-            .agg(F.min_by("label", "lookup_id").alias("label"), F.min("lookup_id").alias("id"))
-            .withColumn("resolution", F.lit(DIRECT))
-        )
-        aliases = (
-            self.alias_map().filter(F.col("domain") == domain)
-            .join(self.label_ids(domain), "label", "inner")
-            .select(F.col("alias_key").alias("key"), "label", F.col("lookup_id").alias("id"),
-                    F.lit(ALIAS).alias("resolution"))
-        )
-        return direct.unionByName(aliases.join(direct.select("key"), "key", "left_anti"))
+        return self.built_maps().filter(F.col("domain") == domain).drop("domain")
 
     def resolve(self, df: DataFrame, value: str | Column, domain: str, prefix: str,
                 policy: Policy = Policy()) -> DataFrame:
@@ -156,6 +148,9 @@ class CodeBook:
         })
         return out.drop(f"__{prefix}_k", f"__{prefix}_key", f"__{prefix}_label", f"__{prefix}_id", f"__{prefix}_res")
 
+    def built_maps(self) -> DataFrame:
+        return self.built("maps", self.all_resolution_maps())
+
     def all_label_ids(self) -> DataFrame:
         """Lowest lookup_id per (domain, exact label), over rows with an id."""
         return (self.lookups.filter(F.col("lookup_id").isNotNull())
@@ -181,10 +176,10 @@ class CodeBook:
                      prefix: str) -> DataFrame:
         """Resolve values of several domains in one pass; the domain and the blank and unmapped
         labels of each row come from columns, so one broadcast map serves every mapped column."""
-        cmap = self.small(self.all_resolution_maps()).select(
+        cmap = self.small(self.built_maps()).select(
             F.col("domain").alias("__m_domain"), F.col("key").alias("__m_key"), F.col("label").alias("__m_label"),
             F.col("id").alias("__m_id"), F.col("resolution").alias("__m_res"))
-        ids = self.small(self.all_label_ids())
+        ids = self.small(self.built("label_ids", self.all_label_ids()))
         out = df.withColumn("__k", match_key(value))
         out = out.join(cmap, (F.col(domain) == F.col("__m_domain")) & (F.col("__k") == F.col("__m_key")), "left")
         for tag, label_col in (("b", blank_label), ("u", unmapped_label)):
@@ -231,10 +226,10 @@ class CodeBook:
 
         Adds ``<prefix>_contact_id`` and ``<prefix>_resolution`` (alias, direct, blank, default).
         """
-        aliases = self.small(self.user_aliases()).select(
+        aliases = self.small(self.built("user_aliases", self.user_aliases())).select(
             F.col("alias_key").alias("__ua_key"), F.col("user_name").alias("__ua_name"))
-        contacts = self.small(self.user_contacts())
-        default_id = self.user_contacts().filter(F.col("name_key") == "default contact").agg(F.min("contact_id")).scalar()
+        contacts = self.small(self.built("user_contacts", self.user_contacts()))
+        default_id = self.built("user_contacts", self.user_contacts()).filter(F.col("name_key") == "default contact").agg(F.min("contact_id")).scalar()
         c = F.col(cleaned)
         out = df.join(aliases, F.lower(c) == F.col("__ua_key"), "left")
         name = F.coalesce(F.col("__ua_name"), c)

@@ -75,11 +75,12 @@ def build_accounts(accounts: DataFrame, payments: DataFrame, book: CodeBook,
     kept = book.resolve(kept, "ma_status", "account_status", "status")
     kept = book.resolve(kept, "reason_closed", "closure_reason", "reason", Policy(unmapped_label="Other"))
     kept = book.resolve_operator(kept.withColumn("__op", clean_operator("operator")), "__op", "manager")
-    products = book.small(
+    products = book.small(book.built(
+        "products",
         book.domain("product").filter(F.col("lookup_id").isNotNull())
         .groupBy(F.upper(F.rtrim("label")).alias("__product_key"))
         .agg(F.min("lookup_id").alias("product_id"))
-    )
+    ))
     kept = kept.join(products, F.upper(F.rtrim("worktype")) == F.col("__product_key"), "left")
     status_id = F.when(F.col("status_resolution").isin("blank", "unmapped"),
                        F.lit(ctx.creation_status_id)).otherwise(F.col("status_id"))

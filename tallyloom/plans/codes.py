@@ -375,7 +375,7 @@ def cost_code_maps(book: CodeBook) -> tuple[DataFrame, DataFrame]:
               .join(parents.groupBy("__cid").agg(F.min("parent_id").alias("master_cost_id")),
                     F.col("cost_type_id") == F.col("__cid"), "left").drop("__cid"))
     excluded = entries.filter(F.col("domain") == "cost_code_excluded").select("alias_key").distinct()
-    return mapped, excluded
+    return book.built("cost_codes", mapped), book.built("excluded_cost_codes", excluded)
 
 
 def cost_code_status(costs: DataFrame, book: CodeBook) -> DataFrame:
