@@ -95,9 +95,13 @@ def line_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that also start elsewhere."""
+    """What is left of every document without strings of 400 bytes that also start elsewhere.
+
+    A cut may go through a character; its remaining bytes count in the digest and are replaced in the text.
+    """
     cut = suffixes.remove_repeats(table(spark, sf_dir, "documents"), 400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
