@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,20 +58,18 @@ def convert(raw: str, kind: str) -> F.Column:
     return c
 
 
-def routed_files(files: DataFrame, lookups: DataFrame) -> DataFrame:
+def routed_files(files: DataFrame, lookups: DataFrame, keywords: Sequence[str] = ex.KNOWN_KEYWORDS) -> DataFrame:
     """Files with routing, encoding and whether the tenant is a registered entity."""
     book = CodeBook(lookups)
     tenants = book.small(book.domain("tenant").select(F.col("label").alias("__tenant")).distinct())
-    routed = ex.route_files(files).join(tenants, F.col("tenant_code") == F.col("__tenant"), "left")
+    routed = ex.route_files(files, keywords).join(tenants, F.col("tenant_code") == F.col("__tenant"), "left")
     return routed.withColumn("tenant_known", F.col("__tenant").isNotNull()).drop("__tenant")
 
 
 def loadable_files(files: DataFrame, lookups: DataFrame, keyword: str | None = None) -> DataFrame:
     """Files of known keyword and registered tenant (optionally one keyword)."""
-    routed = routed_files(files, lookups).filter(F.col("known") & F.col("tenant_known"))
-    if keyword is not None:
-        routed = routed.filter(F.col("keyword") == keyword)
-    return routed
+    keywords = ex.KNOWN_KEYWORDS if keyword is None else (keyword,)
+    return routed_files(files, lookups, keywords).filter(F.col("known") & F.col("tenant_known"))
 
 
 def staged_text(files: DataFrame, lookups: DataFrame, spec: StagingSpec) -> DataFrame:
