@@ -46,11 +46,6 @@ def is_blank(c: str | Column) -> Column:
     return F.coalesce(strip_ws(c) == F.lit(""), F.lit(True))
 
 
-def null_if_token(c: str | Column, tokens=NULL_TOKENS) -> Column:
-    cc = col_of(c)
-    return F.when(cc.isin(list(tokens)), F.lit(None).cast("string")).otherwise(cc)
-
-
 def match_key(c: str | Column) -> Column:
     """Upper-case and keep only A-Z and 0-9; NULL gives ''. 'n.s.w.' matches 'NSW'."""
     return F.regexp_replace(F.upper(F.coalesce(col_of(c), F.lit(""))), "[^A-Z0-9]", "")
@@ -74,11 +69,6 @@ def remove_chars(c: str | Column, chars: str) -> Column:
     return F.translate(col_of(c), chars, "")
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """Trim spaces only, as T-SQL LTRIM/RTRIM do."""
-    return F.trim(col_of(c))
-
-
 def yes_flag(c: str | Column, accept=("Y", "YES")) -> Column:
     """True when the trimmed, upper-cased flag is one of ``accept``; NULL is False."""
     return F.coalesce(F.upper(strip_ws(c)).isin(list(accept)), F.lit(False))

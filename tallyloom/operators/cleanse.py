@@ -1,4 +1,4 @@
-"""Conforming operators: column mapping to a schema, typing, flags, load scoping and unions."""
+"""Conforming operators: column mapping to a schema, typing, load scoping and joined updates."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, IntegerType, LongType, ShortType, StringType,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, IntegerType, LongType, ShortType, StructType,
+                               TimestampNTZType)
 
-from ..functions.dates import parse_legacy_datetime, wall_clock
+from ..functions.dates import parse_legacy_datetime
 from ..functions.numbers import parse_integer, parse_money
-from ..functions.text import NULL_TOKENS, clean_value, strip_ws
+from ..functions.text import strip_ws
 
 
 def conform_columns(df: DataFrame, mapping: dict[str, str], schema: StructType) -> tuple[DataFrame, list, list]:
@@ -35,13 +35,6 @@ def conform_columns(df: DataFrame, mapping: dict[str, str], schema: StructType)
     return df.select(*out), missing, dropped
 
 
-def null_markers(df: DataFrame, columns: Sequence[str] | None = None, tokens=NULL_TOKENS) -> DataFrame:
-    """Textual null markers become NULL in the given (default: all string) columns."""
-    cols = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    return df.withColumns({c: F.when(F.col(c).isin(list(tokens)), F.lit(None).cast("string")).otherwise(F.col(c))
-                           for c in cols})
-
-
 def coerce_types(df: DataFrame, schema: StructType) -> DataFrame:
     """Cast text columns to the schema's types; values that do not convert become NULL.
 
@@ -67,14 +60,6 @@ def coerce_types(df: DataFrame, schema: StructType) -> DataFrame:
                        for f in schema.fields])
 
 
-def clean_text(df: DataFrame, widths: dict[str, int]) -> DataFrame:
-    """No-break spaces to spaces, strip, cut to width; ``n_truncated`` counts cut values."""
-    cleaned = {c: clean_value(c) for c in widths}
-    cut = sum((F.coalesce(F.length(v) > widths[c], F.lit(False)).cast("int") for c, v in cleaned.items()), F.lit(0))
-    return df.withColumns({**{c: F.substring(v, 1, widths[c]) for c, v in cleaned.items()},
-                           "n_truncated": cut.cast("int")})
-
-
 def scope_to_load(df: DataFrame, load_id: int, active_only: bool = False, load_column: str = "load_id",
                   active_column: str = "is_active") -> DataFrame:
     """One load's rows (a partition filter when the table is partitioned by load)."""
@@ -82,41 +67,6 @@ def scope_to_load(df: DataFrame, load_id: int, active_only: bool = False, load_c
     return out.filter(F.col(active_column)) if active_only else out
 
 
-def decode_yes_no(c: str | Column) -> Column:
-    """Yes/No text to 1/0; anything else NULL."""
-    v = F.upper(strip_ws(c))
-    return F.when(v.isin("Y", "YES"), 1).when(v.isin("N", "NO"), 0)
-
-
-def effective_status(end: str | Column, as_of) -> Column:
-    """A link is inactive only when its end date is on or before ``as_of``."""
-    end_ts = parse_legacy_datetime(end) if isinstance(end, str) else end
-    return ~F.coalesce(end_ts <= wall_clock(as_of), F.lit(False))
-
-
-def reference_key(c: str | Column, role: str | None = None) -> Column:
-    """A legacy reference without CR, LF and spaces, optionally suffixed with a role ('<id>*INS')."""
-    key = F.translate(c if isinstance(c, Column) else F.col(c), "\r\n ", "")
-    return F.concat(key, F.lit(f"*{role}")) if role else key
-
-
-def union_by_name(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """Bag union by column name; differing column sets are an error unless allowed."""
-    frames = list(frames)
-    first = frames[0]
-    for other in frames[1:]:
-        if not allow_missing and {c.lower() for c in other.columns} != {c.lower() for c in first.columns}:
-            raise ValueError(f"column sets differ: {sorted(first.columns)} vs {sorted(other.columns)}")
-        first = first.unionByName(other, allowMissingColumns=allow_missing)
-    return first
-
-
-def merge_duplicates(df: DataFrame, keys: Sequence[str], any_true: Sequence[str] = (),
-                     earliest: Sequence[str] = ()) -> DataFrame:
-    """One row per key: a flag is true if any copy's is; times take the earliest copy."""
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in any_true], *[F.min(c).alias(c) for c in earliest])
-
-
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str], sets: dict[str, str | Column]) -> DataFrame:
     """Joined update: every assignment reads the old row, so columns can swap.
 

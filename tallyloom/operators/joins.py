@@ -1,4 +1,4 @@
-"""Join operators: size-checked broadcasts, parent links, existence tests and idempotent inserts."""
+"""Join operators: size-checked broadcasts, existence tests, best matches and idempotent inserts."""
 
 from __future__ import annotations
 
@@ -22,21 +22,6 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, known
     return F.broadcast(df) if rows <= row_limit else df
 
 
-def attach_parent(child: DataFrame, parent: DataFrame, keys: Sequence[str] | str | Column) -> DataFrame:
-    """Inner join to the parent: children of excluded parents are dropped."""
-    return child.join(parent, keys, "inner")
-
-
-def keep_with_parent(df: DataFrame, parent_keys: DataFrame, on) -> DataFrame:
-    """Existence filter without fan-out (left semi join)."""
-    return df.join(parent_keys, on, "left_semi")
-
-
-def drop_with_parent(df: DataFrame, parent_keys: DataFrame, on) -> DataFrame:
-    """Rows with no matching parent (left anti join)."""
-    return df.join(parent_keys, on, "left_anti")
-
-
 def insert_missing(existing: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``new`` whose key is not yet in ``existing``, each key once.
 
@@ -56,12 +41,11 @@ def flag_exists(df: DataFrame, other_keys: DataFrame, left_key: str, right_key:
     )
 
 
-def lookup_best(dim: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key of a non-unique dimension, chosen by ``order`` (first wins)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return dim.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-
-
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Ordinal (1, 2, ...) of each row within its group."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def lookup_best(dim: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key of a non-unique table, chosen by ``order`` (first wins)."""
+    return number_within(dim, keys, order, "__rn").filter("__rn = 1").drop("__rn")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import match_key
 from ..operators.audit import Metric, control_totals, find_orphans
+from ..operators.cleanse import scope_to_load
 from ..operators.codes import CodeBook
 from ..session import fresh_path, reliable_checkpoint
 from ..sources.tables import Tables
@@ -155,7 +156,7 @@ def reconcile_keys(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAU
     t = Tables(spark, source_dir)
     path = fresh_path(spark, "accounts")
     write_accounts(build_accounts(t.debt_accounts, t.payments, CodeBook(t.code_lookups), ctx), path)
-    actual = spark.read.parquet(path).filter(F.col("load_id") == ctx.load_id).select(
+    actual = scope_to_load(spark.read.parquet(path), ctx.load_id).select(
         F.col("full_debt_code").alias("__a")).distinct()
     flags = retention_flags(t.debt_accounts, t.payments).select("full_debt_code", "kept")
     joined = flags.join(actual, F.col("full_debt_code") == F.col("__a"), "full")
@@ -197,7 +198,7 @@ def load_targets(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT
 def load_metrics(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Control totals over the migrated target tables of one load."""
     targets = load_targets(spark, source_dir, ctx)
-    parts = [control_totals(targets[name].filter(F.col("load_id") == ctx.load_id), metrics, name, "target")
+    parts = [control_totals(scope_to_load(targets[name], ctx.load_id), metrics, name, "target")
              for name, metrics in LOAD_METRICS.items()]
     out = parts[0]
     for p in parts[1:]:

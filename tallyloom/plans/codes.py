@@ -89,13 +89,6 @@ def map_account_status(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.col("status_resolution").alias("resolution"))
 
 
-def unmapped_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unmapped account status codes with their row counts."""
-    t = Tables(spark, source_dir)
-    out = _mapped_counts(t, CodeBook(t.code_lookups), "debt_accounts", "ma_status", "account_status", Policy(), "s")
-    return out.filter(F.col("s_resolution") == "unmapped").select("raw_value", "n_rows")
-
-
 def map_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment method codes of payments and arrangements to canonical transaction methods."""
     t = Tables(spark, source_dir)
@@ -414,13 +407,6 @@ class UnmappedChargeError(RuntimeError):
     """Raised when charges carry money under codes that are neither mapped nor excluded."""
 
 
-def assert_no_fatal_charges(spark: SparkSession, source_dir: str) -> None:
-    """Stop the migration when a money-carrying charge code is unmapped."""
-    fatal = unmapped_charges(spark, source_dir).collect()  # one row per charge column at most
-    if fatal:
-        raise UnmappedChargeError(", ".join(f"{r['code']} ({r['n_rows']} rows, {r['total']})" for r in fatal))
-
-
 def profile_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-zero and negative counts and charged and paid totals of every charge column."""
     out = charge_profile(Tables(spark, source_dir).debt_costs)

@@ -133,12 +133,6 @@ def quarantine_malformed_lines(spark: SparkSession, source_dir: str) -> DataFram
     return ex.bad_records(records)
 
 
-def failed_tables(quarantine: DataFrame, routed: DataFrame) -> DataFrame:
-    """(tenant_code, keyword) whose files have a quoting fault: such a table load fails."""
-    faults = quarantine.filter(F.col("reason") == "quoting").select("file_id").distinct()
-    return routed.join(faults, "file_id", "left_semi").select("tenant_code", "keyword").distinct()
-
-
 def union_shard_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether all shards of one tenant's extract share a column set, before a union by name."""
     t = Tables(spark, source_dir)

@@ -10,11 +10,12 @@ so a restart resumes after the last committed batch without losing or repeating
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..operators.joins import lookup_best
 from ..plans.notes import build_note_entries
 
 ENTRY_COLUMNS = ("extended_debt_code", "entry", "note_count", "source_rows", "last_note_date")
@@ -59,6 +60,4 @@ def start_consolidation(spark: SparkSession, source_path: str, schema: StructTyp
 def current_entries(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest entry of every account folded so far."""
     entries = spark.read.parquet(f"{state_dir}/entries")
-    latest = Window.partitionBy("extended_debt_code").orderBy(F.col("batch_id").desc())
-    return (entries.withColumn("__rn", F.row_number().over(latest)).filter("__rn = 1")
-            .select(*ENTRY_COLUMNS))
+    return lookup_best(entries, ["extended_debt_code"], [F.col("batch_id").desc()]).select(*ENTRY_COLUMNS)
