@@ -1,8 +1,8 @@
 """Reading one large CSV file by many tasks.
 
 A file is cut behind line breaks. A cut may fall into a quoted field, which no task can see from its own chunk.
-So each chunk is surveyed under both assumptions: that it starts a record, and that it starts inside quotes. One
-short pass over the surveys of a file, a row per chunk, then settles which holds. The beginning of a chunk that
+So each chunk is probed under both assumptions: that it starts a record, and that it starts inside quotes. One
+short pass over the probes of a file, a row per chunk, then settles which holds. The beginning of a chunk that
 still belongs to an earlier record is moved there, and every chunk is read on its own. Records, line numbers and
 faults are those of reading the file from its start.
 """
@@ -21,7 +21,7 @@ from .csv_records import FAULT, OK, OPEN, RECORD_SCHEMA, read_record, records_of
 
 CHUNK_BYTES = 32 << 20
 BOM = b"\xef\xbb\xbf"
-SURVEY = "file_id bigint, chunk bigint, size bigint, n_lines bigint, state string, head bigint, head_lines bigint, head_state string"
+PROBE = "file_id bigint, chunk bigint, size bigint, n_lines bigint, state string, head bigint, head_lines bigint, head_state string"
 SETTLED = "file_id bigint, chunk bigint, size bigint, head bigint, owner bigint, line_no bigint, faulty boolean"
 
 
@@ -33,7 +33,7 @@ def end_state(text: str, i: int) -> str:
     return state
 
 
-def survey(text: str) -> tuple[str, int, str]:
+def probe(text: str) -> tuple[str, int, str]:
     """The end state if ``text`` starts a record; and if it starts inside quotes, where that record ends, and the end state.
 
     The place is the text's length where the quotes don't close, and -1 where the record has a fault.
@@ -44,7 +44,7 @@ def survey(text: str) -> tuple[str, int, str]:
     return end_state(text, 0), *((-1, FAULT) if state == FAULT else (first - 1, end_state(text, first - 1)))
 
 
-def survey_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def probe_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for file_id, chunk, content in zip(batch["file_id"], batch["chunk"], batch["content"], strict=True):
@@ -52,13 +52,13 @@ def survey_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             content = bytes(content)
             skipped = len(BOM) if chunk == 0 and content.startswith(BOM) else 0
             text = content[skipped:].decode("latin-1")
-            state, head, head_state = survey(text)
+            state, head, head_state = probe(text)
             rows.append((file_id, chunk, len(content), text.count("\n"), state, head, text.count("\n", 0, max(head, 0)), head_state))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in SURVEY.split(", ")])
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in PROBE.split(", ")])
 
 
 def settle(chunks: pd.DataFrame) -> pd.DataFrame:
-    """From one file's surveys: where each chunk's own records start, on which line, and whose record comes before them."""
+    """From one file's probes: where each chunk's own records start, on which line, and whose record comes before them."""
     chunks = chunks.sort_values("chunk").reset_index(drop=True)
     head, owner, faulty = [0] * len(chunks), chunks["chunk"].tolist(), [False] * len(chunks)
     lines = (chunks["n_lines"].cumsum() - chunks["n_lines"] + 1).tolist()
@@ -108,8 +108,8 @@ def chunk_records(chunks: DataFrame) -> DataFrame:
     into a task's memory.
     """
     chunks = reliable_checkpoint(chunks.repartition("file_id", "chunk"))
-    surveys = chunks.select("file_id", "chunk", "content").mapInPandas(survey_chunks, SURVEY)
-    settled = reliable_checkpoint(surveys.groupBy("file_id").applyInPandas(settle, SETTLED))
+    probes = chunks.select("file_id", "chunk", "content").mapInPandas(probe_chunks, PROBE)
+    settled = reliable_checkpoint(probes.groupBy("file_id").applyInPandas(settle, SETTLED))
     placed = chunks.join(bounded_broadcast(settled), ["file_id", "chunk"])
 
     heads = placed.filter("head > 0").groupBy("file_id", F.col("owner").alias("chunk")).agg(

@@ -34,10 +34,10 @@ def test_chunks_give_the_same_records(spark, chunk_bytes):
         assert as_rows(found.get(i, [])) == list(tokenize(text.removeprefix("﻿"))), text
 
 
-def test_surveys_settle_where_records_start():
+def test_probes_settle_where_records_start():
     parts = ['a,"b\n', "c\n", 'd",e\nf\n', "g\n"]
     chunks = pd.DataFrame({"file_id": 1, "chunk": range(4), "content": [p.encode() for p in parts]})
-    settled = splitting.settle(next(splitting.survey_chunks(iter([chunks]))))
+    settled = splitting.settle(next(splitting.probe_chunks(iter([chunks]))))
     assert settled[["head", "owner", "line_no", "faulty"]].values.tolist() == [[0, 0, 1, False], [2, 0, 3, False], [5, 0, 4, False], [0, 3, 5, False]]
 
 
