@@ -2,8 +2,8 @@
 
 The snapshot's text digests are dealt into buckets, each with a static binary-fuse filter of about
 nine bits a digest. Incoming digests are grouped among themselves, then screened by the filter of their
-bucket; only those that pass look into the snapshot's exact bucket. Every group of equal digests has
-its texts compared byte for byte.
+bucket; only those that pass look into the snapshot's exact bucket and may join a group there. All other
+digests keep the group of their own side. Every group of equal digests has its texts compared byte for byte.
 """
 
 from __future__ import annotations
@@ -115,9 +115,11 @@ def deduplicate(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     new = reliable_checkpoint(rows.where("NOT old").groupBy("digest").agg(*group))
     buckets = -(-rows.where("old").count() // KEYS_PER_BUCKET) or 1
     passed = screen(old.select("digest"), new.select("digest"), buckets)
-    in_both = old.join(passed, "digest")  # the exact buckets
-    groups = reliable_checkpoint(old.join(passed, "digest", "left_anti").unionByName(new).unionByName(in_both).groupBy("digest").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")).where("group_size > 1"))
+    met = reliable_checkpoint(old.join(passed, "digest", "left_semi"))  # the exact buckets settle what passed wrongly
+    joint = new.join(met.select("digest", F.col("keep_id").alias("old_id"), F.col("group_size").alias("old_size")), "digest").select(
+        "digest", F.greatest("keep_id", "old_id").alias("keep_id"), (F.col("group_size") + F.col("old_size")).alias("group_size"))
+    apart = old.unionByName(new).where("group_size > 1").join(met, "digest", "left_anti")
+    groups = reliable_checkpoint(joint.unionByName(apart))
     _compare_bytes(docs, groups)
 
     # Grouped by the binary digest and joined by its text form, so that Spark deals both sides anew and
@@ -134,8 +136,11 @@ def deduplicate(docs: DataFrame, in_snapshot: Column) -> DataFrame:
 
 def _compare_bytes(docs: DataFrame, groups: DataFrame) -> None:
     """Stop if a group of equal digests holds different texts."""
-    texts = docs.select(F.unhex(F.sha2(full_text(), 256)).alias("digest"), full_text().alias("text"))
-    spread = texts.join(groups.select("digest"), "digest", "left_semi").groupBy("digest").agg(
+    # Joined by the digest's text form and grouped by its binary one, so that a text with many copies is
+    # compared where its rows lie and Spark can split it.
+    digest = F.sha2(full_text(), 256)
+    texts = docs.select(digest.alias("name"), F.unhex(digest).alias("digest"), full_text().alias("text"))
+    spread = texts.join(groups.select(F.lower(F.hex("digest")).alias("name")), "name", "left_semi").groupBy("digest").agg(
         F.min("text").alias("least"), F.max("text").alias("most")).where("least != most")
     if not spread.isEmpty():
         raise ValueError("different texts share one SHA-256 digest")

@@ -19,8 +19,9 @@ BLOCK_WORDS = 64
 MOST_PASSES = 3
 ROWS_PER_CHUNK = 10_000
 DRAWS_PER_TASK = 250_000
-#: Primes above any block count: each is coprime to it, so multiplying permutes the indexes.
+#: Primes below 2^31. Multiplying by one that doesn't divide the block count permutes the indexes.
 STRIDES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549)
+DIGIT = 1 << 20  # indexes are multiplied in two digits, so that up to 2^42 blocks a source don't overflow
 
 
 def word_count() -> Column:
@@ -51,10 +52,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), output_sh
     Sources in code point order, null last, take ``weights`` in turn, repeating. The mix has as many
     words as the input, and no source is passed over more than three times.
 
-    documents: one row per input row, repeated rows too, with doc_id, source, ``tie`` (hash of the whole
-    row), ``nth`` and ``chunk`` (which tell equal rows apart), size, source_size, target, taken and
-    ``spans``: first word, words and times taken of each of its parts. A null or empty text has size 0
-    and no spans. draws: one row per drawn block with source_rank, output_shard and block.
+    documents: one row per input row, repeated rows too, with doc_id, source, source_rank, ``tie`` (hash of
+    the whole row), ``nth`` and ``chunk`` (which tell equal rows apart), size, source_size, target, taken,
+    ``spans`` (first word, words, times taken and block of each of its parts) and ``output_shards``, those
+    that hold some of its words. A null or empty text has size 0, no spans and no shards. draws: one row per drawn block with source_rank, output_shard and block.
     Reruns give the same mix. An empty table gives empty results.
     """
     spark = docs.sparkSession
@@ -83,13 +84,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), output_sh
 
     tasks = -(-sum(p[5] for p in plan) // DRAWS_PER_TASK) or 1
     draws = _draws(sources, output_shards, seed, tasks)
-    times = draws.groupBy("source_rank", "block").agg(F.count("*").alias("times"))
+    times = draws.groupBy("source_rank", "block").agg(F.count("*").alias("times"), F.collect_set("output_shard").alias("shards"))
     # The draws stem from one row per source, so Spark would take them for few and broadcast them.
     taken = parts.join(times.hint("merge"), ["source_rank", "block"], "left")
-    span = F.when(F.col("times") > 0, F.struct("from", "words", "times"))
-    documents = taken.groupBy("doc_id", "source", "tie", "chunk", "nth", "size", "source_size", "target").agg(
+    span = F.when(F.col("times") > 0, F.struct("from", "words", "times", "block"))
+    documents = taken.groupBy("doc_id", "source", "source_rank", "tie", "chunk", "nth", "size", "source_size", "target").agg(
         F.sum(F.when(F.col("times") > 0, F.col("words") * F.col("times")).otherwise(0)).alias("taken"),
-        F.array_sort(F.collect_list(span)).alias("spans"))
+        F.array_sort(F.collect_list(span)).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("shards")))).alias("output_shards"))
     return documents, draws
 
 
@@ -114,12 +116,37 @@ def _draws(sources: DataFrame, output_shards: int, seed: int, tasks: int) -> Dat
         "source_rank", "blocks", F.explode(F.sequence("run", F.least(F.col("run") + step, F.col("draws")) - 1)).alias("draw"))
     turn = F.floor(F.col("draw") / F.col("blocks"))
     random = F.xxhash64(F.lit(seed), "source_rank", turn)
-    stride = F.element_at(F.array(*[F.lit(p).cast("long") for p in STRIDES]), (F.pmod(random, F.lit(len(STRIDES))) + 1).cast("int"))
-    block = F.pmod(F.pmod(F.col("draw"), F.col("blocks")) * stride + F.pmod(random, F.col("blocks")), F.col("blocks"))
+    block = permuted(F.pmod(F.col("draw"), F.col("blocks")), F.col("blocks"), random)
     return draw.select("source_rank", F.pmod(F.xxhash64(F.lit(seed), "source_rank", "draw"), F.lit(output_shards)).cast("int").alias("output_shard"),
                        block.alias("block"))
 
 
+def permuted(index: Column, blocks: Column, random: Column) -> Column:
+    """``index`` (0 to blocks - 1) under a permutation that the number ``random`` picks."""
+    strides = F.filter(F.array(*[F.lit(p).cast("long") for p in STRIDES]), lambda p: blocks % p != 0)
+    stride = F.element_at(strides, (F.pmod(random, F.size(strides)) + 1).cast("int"))
+    high = F.floor(index / DIGIT) * stride % blocks * DIGIT
+    return (high % blocks + index % DIGIT * stride + F.pmod(random, blocks)) % blocks
+
+
+def packed_blocks(docs: DataFrame, documents: DataFrame, draws: DataFrame) -> DataFrame:
+    """The mix as training blocks: one row per draw with output_shard, source, block and text.
+
+    A block has BLOCK_WORDS words parted by single spaces, the last one of a source perhaps fewer. ``documents``
+    and ``draws`` are the results of ``mix`` over ``docs``. Write it partitioned by output_shard to get the shards.
+    """
+    hashed = [F.col(f"`{n}`") for n, kind in docs.dtypes if not kind.startswith("map")]
+    texts = docs.select(F.xxhash64(*hashed).alias("tie"), "text").dropDuplicates(["tie"])
+    words = documents.where("taken > 0").join(texts, "tie").withColumn(
+        "word", F.regexp_extract_all("text", F.lit(f"([^{SPACES}]+)"), F.lit(1)))
+    pieces = words.select("source_rank", "source", "chunk", "nth", F.explode(F.expr(
+        "transform(spans, s -> struct(s.block, array_join(slice(word, cast(s.from + 1 as int), cast(s.words as int)), ' ') AS text))")).alias("piece"))
+    blocks = pieces.groupBy("source_rank", F.col("piece.block").alias("block")).agg(
+        F.first("source").alias("source"), F.array_sort(F.collect_list(F.struct("chunk", "nth", "piece.text"))).alias("pieces"))
+    return draws.join(blocks.hint("merge"), ["source_rank", "block"]).select(
+        "output_shard", "source", "block", F.array_join("pieces.text", " ").alias("text"))
+
+
 def mixed_texts(docs: DataFrame, documents: DataFrame) -> DataFrame:
     """The mix as rows with the columns of ``docs``: a document once for each time it is taken.
 

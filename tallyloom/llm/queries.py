@@ -32,9 +32,9 @@ def exact_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes."""
+    """How many words of every document the mix of all sources takes, and into which output shards."""
     documents, _ = mixing.mix(table(spark, sf_dir, "documents").select("doc_id", "text", "source"))
-    return documents.select("doc_id", "size", "source_size", "target", "taken")
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "output_shards")
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

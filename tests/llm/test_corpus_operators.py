@@ -67,6 +67,17 @@ def test_exact_groups(docs):
     assert collections.Counter((r.keep_id, r.group_size) for r in rows) == sizes
 
 
+def test_only_digests_that_pass_the_filter_join_the_snapshot(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "both"), (2, "both"), (3, "old"), (4, "old"), (5, "new"), (6, "new"), (7, "one")], DOCS)
+
+    def sizes():
+        return {r.doc_id: r.group_size for r in exact.deduplicate(docs, F.col("doc_id").isin(1, 3, 4)).collect()}
+
+    assert sizes() == {1: 2, 2: 2, 3: 2, 4: 2, 5: 2, 6: 2, 7: 1}
+    monkeypatch.setattr(exact, "screen", lambda snapshot, incoming, buckets: incoming.limit(0))
+    assert sizes() == {1: 1, 2: 1, 3: 2, 4: 2, 5: 2, 6: 2, 7: 1}
+
+
 def test_near_duplicates_match_all_pairs(docs):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -131,6 +142,38 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
         assert abs(r.taken - r.target) <= 0.05 * r.target
 
 
+def test_shards_hold_the_blocks_that_documents_name(spark):
+    # Every word names its document, so that a shard's words can be counted per document.
+    sizes = {i: 20 + 37 * i % 300 for i in range(40)}
+    rows = [(i, " \n".join(f"{i}.{j}" for j in range(n)), "ab"[i % 2]) for i, n in sizes.items()] + [(90, None, "a"), (91, " ", None)]
+    docs = spark.createDataFrame(rows, DOCS + ", source string")
+    documents, draws = mixing.mix(docs, output_shards=5)
+    taken, shards = collections.Counter(), collections.defaultdict(set)
+    blocks = mixing.packed_blocks(docs, documents, draws).collect()
+    for block in blocks:
+        words = block.text.split(" ")
+        assert len(words) <= mixing.BLOCK_WORDS
+        for word in words:
+            doc = int(word.split(".")[0])
+            taken[doc] += 1
+            shards[doc].add(block.output_shard)
+            assert "ab"[doc % 2] == block.source
+    assert len(blocks) == draws.count() and {b.output_shard for b in blocks} == set(range(5))
+    assert {r.doc_id: (r.taken, r.output_shards) for r in documents.collect()} == {
+        i: (taken[i], sorted(shards[i])) for i, *_ in rows}
+
+
+def test_block_indexes_are_permuted_at_any_size(spark):
+    for blocks in (1, 7, 1000, mixing.STRIDES[0], 2 * mixing.STRIDES[1], (1 << 33) + 5, (1 << 42) - 1):
+        some = sorted({*range(min(blocks, 1000)), *range(max(blocks - 1000, 0), blocks)})
+        at = spark.createDataFrame([(i,) for i in some], "i long")
+        for random in (3, -5, 1 << 62):
+            got = [r[0] for r in at.select(mixing.permuted(F.col("i"), F.lit(blocks), F.lit(random))).collect()]
+            strides = [p for p in mixing.STRIDES if blocks % p]
+            assert sorted(got) == sorted((i * strides[random % len(strides)] + random % blocks) % blocks for i in some)
+            assert len({*got}) == len(some)
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.reshard(docs, F.pmod("doc_id", F.lit(2)), 3).collect()
     assert len(placed) == len(odd_rows())
