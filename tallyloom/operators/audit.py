@@ -49,10 +49,14 @@ def control_totals(df: DataFrame, metrics: Sequence[Metric], label: str, label_c
     NULLs are ignored; a missing column or no value gives 0; values are exact decimals
     rounded half up to 2 places.
     """
-    wide = df.agg(*[_metric_column(df, m).cast("decimal(38,2)").alias(f"m{i}") for i, m in enumerate(metrics)])
     entries = [F.struct(F.lit(m.result).alias("result_column"), F.col(f"m{i}").alias("value"))
                for i, m in enumerate(metrics)]
-    return wide.select(F.lit(label).alias(label_column), F.inline(F.array(*entries)))
+    return df.agg(*metric_columns(df, metrics)).select(F.lit(label).alias(label_column), F.inline(F.array(*entries)))
+
+
+def metric_columns(df: DataFrame, metrics: Sequence[Metric]) -> list[Column]:
+    """The metrics as aggregates named m0, m1 and so on, for an aggregation or to observe a write."""
+    return [_metric_column(df, m).cast("decimal(38,2)").alias(f"m{i}") for i, m in enumerate(metrics)]
 
 
 def find_orphans(child: DataFrame, key: str, parent_keys: DataFrame, parent_key: str, label: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import months_before
 from ..functions.text import match_key
 from ..operators.audit import Metric, control_totals, find_orphans
 from ..operators.cleanse import scope_to_load
 from ..operators.codes import CodeBook
 from ..session import fresh_path, reliable_checkpoint
 from ..sources.tables import Tables
+from ..sources.totals import compare_loads, recorded_totals, write_with_totals
 from . import sql_parts as q
 from .accounts import ACCOUNT_COLUMNS, build_accounts, reference_attributes, retention_flags
 from .codes import MAP_COST_CODES_SQL, charge_rows, cost_code_maps
@@ -206,17 +210,37 @@ def load_metrics(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT
     return out
 
 
+def write_load(spark: SparkSession, source_dir: str, root: str, ctx: RunContext) -> None:
+    """Write one load's target tables under ``root``, with their control totals in its ledger."""
+    targets = load_targets(spark, source_dir, ctx)
+    write_with_totals({name: (targets[name], metrics) for name, metrics in LOAD_METRICS.items()}, f"{root}/tables", f"{root}/totals", ctx.load_id)
+
+
+def compare_runs(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT, months: int = 3) -> DataFrame:
+    """What a later cut-over date changes: the control totals of two whole loads, ``months`` apart, side by side.
+
+    Accounts that closed or were last paid long enough before the later date are no longer retained, and their
+    payments, costs and principals stay behind with them.
+    """
+    root = fresh_path(spark, "compared-loads")
+    later = replace(ctx, as_of=months_before(ctx.as_of, -months), load_id=ctx.load_id + 1)
+    for run in (ctx, later):
+        write_load(spark, source_dir, root, run)
+    return compare_loads(recorded_totals(spark, f"{root}/totals"), ctx.load_id, later.load_id)
+
+
 def run_summary(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Per-table statistics with staging and load totals for one run, saved as a table and a CSV file.
 
     Rows are (scope, table_name, result_column, value, load_id): scope 'staging' for the
     extract totals, 'load' for the target totals and 'run' for the grand totals of rows
-    and money across each scope. The summary is written to the work folder as Parquet and
-    as one CSV file and read back.
+    and money across each scope. The load's target tables are written, and their totals observed
+    on the way. The summary is written to the work folder as Parquet and as one CSV file and read back.
     """
+    path = fresh_path(spark, "run-summary")
+    write_load(spark, source_dir, path, ctx)
     staged = staging_control_totals(spark, source_dir).select(F.lit("staging").alias("scope"), "*")
-    loaded = load_metrics(spark, source_dir, ctx).select(
-        F.lit("load").alias("scope"), F.col("target").alias("table_name"), "result_column", "value")
+    loaded = recorded_totals(spark, f"{path}/totals").select(F.lit("load").alias("scope"), "table_name", "result_column", "value")
     both = staged.unionByName(loaded)
     totals = both.filter(F.col("result_column").isin("account_count", "payment_count", "accounts", "payments",
                                                      "total_payments", "total_debt")).groupBy("scope", "result_column").agg(
@@ -224,7 +248,6 @@ def run_summary(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_
         F.lit("run").alias("scope"), F.concat(F.lit("all_"), F.col("scope")).alias("table_name"), "result_column",
         "value")
     summary = both.unionByName(totals).withColumn("load_id", F.lit(ctx.load_id))
-    path = fresh_path(spark, "run-summary")
     summary.write.mode("errorifexists").parquet(f"{path}/table")
     summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{path}/csv")
     return spark.read.parquet(f"{path}/table")

@@ -6,14 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StructField, StructType,
+from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from ..functions.dates import wall_clock
 from ..operators.audit import ForeignKey, purge_load
 from ..operators.joins import insert_missing
 from ..session import fresh_path, reliable_checkpoint
-from ..sources.sinks import align_to_target, append_rows, register_table, replace_load, round_to_millis
+from ..sources.sinks import align_to_target, append_rows, replace_load, round_to_millis
 from .audit import load_targets
 from .context import DEFAULT_CONTEXT, RunContext
 from .payments import migrated_payments
@@ -69,52 +69,47 @@ def stage_all_extracts(spark: SparkSession, source_dir: str, ctx: RunContext = D
 
 def archive(staged: DataFrame, archive_path: str, catalog_path: str, table_name: str, load_id: int,
             archived_at: dt.datetime) -> DataFrame:
-    """Keep each tenant's staged rows stamped with load and time, replacing earlier loads.
+    """Keep each tenant's staged rows stamped with load and time; returns the new catalogue rows.
 
-    The snapshot is written partitioned by tenant and load; a tenant's earlier loads are
-    overwritten, so the archive holds only the latest. A catalogue row per tenant records
-    the rows written; the written total is observed on the write and must match. An extract
-    without rows leaves the archive as it is and adds no catalogue row.
+    All tenants are written in one job, partitioned by tenant and load. Then a catalogue row per tenant points
+    readers at the new load, so ``archived_rows`` gives each tenant's latest load only, and the one before if a
+    write stops midway. A repeated load replaces its own partitions. Rows and tenants are observed on the
+    write and must match what storage holds. An extract without rows leaves the archive as it is and adds
+    no catalogue row. A row without a tenant stops the archive before readers see any of it.
     """
-    spark = staged.sparkSession
-    stamped = staged.withColumns({"load_id": F.lit(load_id).cast("int"),
-                                  "archived_at": wall_clock(archived_at)})
-    obs = Observation(f"archive_{table_name}")
-    observed = stamped.observe(obs, F.count(F.lit(1)).alias("n"))
-    data_cols = [c for c in stamped.columns if c not in ("tenant_code", "load_id")]
-    ordered = observed.select(*data_cols, "tenant_code", "load_id")
-    name = register_table(spark, archive_path, ordered.schema, ["tenant_code", "load_id"])
-    view = f"v_archive_{table_name}"
-    ordered.createOrReplaceTempView(view)
-    # One overwrite per tenant (a bounded set): the static tenant prefix replaces all of the
-    # tenant's earlier loads, and the snapshot stays partitioned by tenant and load.
-    tenants = [r[0] for r in staged.select("tenant_code").distinct().collect()]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    cols = ", ".join(f"`{c}`" for c in data_cols)
-    try:
-        for tenant in tenants:
-            literal = tenant.replace("'", "''")
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (tenant_code = '{literal}', load_id) "
-                      f"SELECT {cols}, load_id FROM {view} WHERE tenant_code = '{literal}'")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.dropTempView(view)
+    spark, keys = staged.sparkSession, ["tenant_code", "load_id"]
+    seen = Observation(f"archive_{table_name}")
+    stamped = staged.withColumns({
+        "load_id": F.lit(load_id).cast("int"), "archived_at": wall_clock(archived_at)})
+    stamped.observe(seen, F.count(F.lit(1)).alias("n"), F.collect_set("tenant_code").alias("tenants")).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(archive_path)
+    tenants = seen.get["tenants"]
+    written = stamped.limit(0)
     if tenants:
-        written = spark.read.parquet(archive_path).filter((F.col("load_id") == load_id) & F.col("tenant_code").isin(tenants))
-    else:
-        written = ordered.limit(0)
-    catalogue = written.groupBy("tenant_code").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        written = archive_table(spark, archive_path).where((F.col("load_id") == load_id) & F.col("tenant_code").isin(tenants))
+    entries = reliable_checkpoint(written.groupBy("tenant_code").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "tenant_code", F.lit(table_name).alias("table_name"), F.lit(load_id).cast("int").alias("load_id"),
-        wall_clock(archived_at).alias("archived_at"), "n_rows")
-    entries = reliable_checkpoint(catalogue)
+        wall_clock(archived_at).alias("archived_at"), "n_rows"))
     total = entries.agg(F.sum("n_rows")).first()[0] or 0
-    if tenants and total != obs.get.get("n", 0):
-        raise RuntimeError(f"archive of {table_name}: {obs.get.get('n')} rows observed, {total} written")
+    if total != seen.get["n"]:
+        raise RuntimeError(f"archive of {table_name}: {seen.get['n']} rows observed, {total} written")
     append_rows(entries.withColumn("swept", F.lit(False)), catalog_path)
     return entries
 
 
+def archive_table(spark: SparkSession, archive_path: str) -> DataFrame:
+    """All loads of an archive. Tenant codes stay text, also where they look like numbers."""
+    fields = spark.read.parquet(archive_path).schema.fields
+    return spark.read.schema(StructType([
+        StructField("tenant_code", StringType()) if f.name == "tenant_code" else f for f in fields])).parquet(archive_path)
+
+
+def archived_rows(spark: SparkSession, archive_path: str, catalog_path: str) -> DataFrame:
+    """Each tenant's rows of the load that the catalogue points at; other loads' files are not read."""
+    latest = latest_archives(spark.read.parquet(catalog_path)).select("tenant_code", "load_id")
+    return archive_table(spark, archive_path).join(latest, ["tenant_code", "load_id"], "left_semi")
+
+
 def archive_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive each tenant's staged note extract as load 7 and return the catalogue rows."""
     root = fresh_path(spark, "archive")
@@ -144,10 +139,10 @@ def sweep(spark: SparkSession, catalog_path: str, archive_path: str, dest_path:
     keys = ["tenant_code", "load_id"]
     if due.isEmpty():
         return due.select(*keys, F.lit(0).cast("bigint").alias("source_rows"), F.lit(0).cast("bigint").alias("dest_rows"), "swept")
-    source = spark.read.parquet(archive_path).join(due.select(*keys), keys, "left_semi")
+    source = archive_table(spark, archive_path).join(due.select(*keys), keys, "left_semi")
     source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(dest_path)
     counted = due
-    for rows, name in ((source, "source_rows"), (spark.read.parquet(dest_path), "dest_rows")):
+    for rows, name in ((source, "source_rows"), (archive_table(spark, dest_path), "dest_rows")):
         counted = counted.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys, "left")
     counted = reliable_checkpoint(counted.fillna(0, ["source_rows", "dest_rows"]).withColumn(
         "swept", (F.col("source_rows") == F.col("dest_rows")) & (F.col("source_rows") == F.col("n_rows"))))

@@ -59,6 +59,51 @@ def test_column_profile_is_close(spark, sf_dir):
 def test_run_summary_written(spark, sf_dir):
     summary = audit.run_summary(spark, sf_dir)
     assert summary.filter("scope = 'run'").count() > 0
+    loaded = {(r.table_name, r.result_column): r.value for r in summary.where("scope = 'load'").collect()}
+    assert loaded == {(r.target, r.result_column): r.value for r in audit.load_metrics(spark, sf_dir).collect()}
+
+
+def test_totals_are_kept_by_load(spark):
+    from decimal import Decimal
+
+    from tallyloom.operators.audit import Metric
+    from tallyloom.session import fresh_path
+    from tallyloom.sources.totals import compare_loads, recorded_totals, write_with_totals
+
+    root = fresh_path(spark, "totals-test")
+    metrics = [Metric("count", "*", "n"), Metric("sum", "amount", "money"), Metric("avg", "amount", "mean"), Metric("sum", "fee", "fees")]
+
+    def load(number, *amounts):
+        # made-up amounts for the test
+        rows = spark.createDataFrame([(None if a is None else Decimal(a),) for a in amounts], "amount decimal(18,2)")
+        write_with_totals({"t": (rows, metrics)}, f"{root}/tables", f"{root}/ledger", number)
+
+    load(1, "9.99")
+    load(1, "1.00", "2.01", None)
+    load(2)
+    load(3, "5.00")
+    totals = recorded_totals(spark, f"{root}/ledger")
+    assert spark.read.parquet(f"{root}/tables/load_id=1/t").count() == 3
+    assert {(r.load_id, r.result_column): str(r.value) for r in totals.collect()} == {
+        (1, "n"): "3.00", (1, "money"): "3.01", (1, "mean"): "1.51", (1, "fees"): "0.00",
+        (2, "n"): "0.00", (2, "money"): "0.00", (2, "mean"): "0.00", (2, "fees"): "0.00",
+        (3, "n"): "1.00", (3, "money"): "5.00", (3, "mean"): "5.00", (3, "fees"): "0.00"}
+    assert {r.result_column: str(r.change) for r in compare_loads(totals, 1, 3).collect()} == {
+        "n": "-2.00", "money": "1.99", "mean": "3.49", "fees": "0.00"}
+    assert {r.change for r in compare_loads(totals, 1, 4).collect()} == {None}
+
+
+def test_a_later_cut_over_leaves_accounts_behind(spark, sf_dir):
+    from dataclasses import replace
+
+    from tallyloom.functions.dates import months_before
+    from tallyloom.plans.context import DEFAULT_CONTEXT
+
+    later = replace(DEFAULT_CONTEXT, as_of=months_before(DEFAULT_CONTEXT.as_of, -3))
+    expected = [{(r.target, r.result_column): r.value for r in audit.load_metrics(spark, sf_dir, ctx).collect()} for ctx in (DEFAULT_CONTEXT, later)]
+    rows = audit.compare_runs(spark, sf_dir).collect()
+    assert {(r.table_name, r.result_column): (r.earlier, r.later) for r in rows} == {k: (v, expected[1][k]) for k, v in expected[0].items()}
+    assert next(r.change for r in rows if r.result_column == "accounts") < 0
 
 
 def test_complaint_issues(spark, sf_dir):

@@ -1,8 +1,9 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.plans.loads import archive, sweep
+from tallyloom.plans.loads import archive, archived_rows, sweep
 from tallyloom.session import fresh_path
 from tallyloom.sources.sinks import align_to_target, replace_load, round_to_millis
 
@@ -45,9 +46,18 @@ def test_archive_keeps_latest_load(spark):
     latest = archive(staged.filter(F.col("tenant_code") == "A"), f"{root}/data", f"{root}/catalogue", "t", 7,
                      dt.datetime(2024, 2, 1))
     assert [(r.tenant_code, r.n_rows) for r in latest.collect()] == [("A", 2)]
-    data = spark.read.parquet(f"{root}/data")
-    assert sorted((r.tenant_code, r.load_id) for r in data.select("tenant_code", "load_id").distinct().collect()) == [
-        ("A", 7), ("B", 6)]
+    def rows():
+        return sorted((r.tenant_code, r.load_id, r.v) for r in archived_rows(spark, f"{root}/data", f"{root}/catalogue").collect())
+
+    assert rows() == [("A", 7, 1), ("A", 7, 2), ("B", 6, 3)]
+    # A repeated load replaces itself, and a write that stops before its catalogue rows stays unseen.
+    numbered = spark.createDataFrame([(4, "A"), (5, "007")], "v long, tenant_code string")
+    archive(numbered, f"{root}/data", f"{root}/catalogue", "t", 7, dt.datetime(2024, 2, 1))
+    assert rows() == [("007", 7, 5), ("A", 7, 4), ("B", 6, 3)]
+    with pytest.raises(RuntimeError, match="2 rows observed, 1 written"):
+        archive(spark.createDataFrame([(6, "A"), (7, None)], "v long, tenant_code string"), f"{root}/data", f"{root}/catalogue", "t", 8,
+                dt.datetime(2024, 3, 1))
+    assert rows() == [("007", 7, 5), ("A", 7, 4), ("B", 6, 3)]
 
 
 def test_sweep_can_be_repeated(spark):
