@@ -1,15 +1,17 @@
 """Web archives as a Spark data source.
 
-``register(spark)`` adds the format ``warc``. Files are gzipped record by record, and each member states
-its sizes in an extra field, so a reader unpacks a record's headers, tests them against the pushed
-filters and steps over the rest when the payload isn't wanted. Paths may be anything that
-``pyarrow.fs`` opens; they must be reachable from all executors.
+``register(spark)`` adds the format ``warc``. It writes files gzipped record by record, and each member
+states its sizes in an extra field, so a reader unpacks a record's headers, tests them against the pushed
+filters and steps over the rest when the payload isn't wanted. Archives from elsewhere, gzipped in any way
+or plain, are streamed instead: headers are tested first too, and unwanted payloads aren't kept. Paths
+may be anything that ``pyarrow.fs`` opens; they must be reachable from all executors.
 """
 
 from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import io
 import json
 import struct
@@ -28,8 +30,9 @@ from pyspark.sql.types import StructType
 
 from tallyloom.session import fresh_path
 
-#: payload_digest is the lower-case hex SHA-1 of the full payload, payload_bytes its length; both come from
-#: the headers, also for revisits. payload is null for revisits.
+#: payload_digest is the lower-case hex SHA-1 of the full payload as the headers state it, null where they
+#: don't. payload_bytes is the payload's length, for revisits that of the HTTP headers if given. payload is null
+#: for revisits. The payload of a record that holds no HTTP message is its whole block.
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
 MANIFEST = "_files.json"
@@ -61,11 +64,45 @@ def record_bytes(row: dict, date: str) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def states_sizes(head: bytes) -> bool:
+    return head[:4] == b"\x1f\x8b\x08\x04" and head[12:14] == b"sl"
+
+
+def records(file: io.BufferedReader) -> Iterator[tuple[bytes, object]]:
+    """For each record of any archive its first bytes and a function that gives the whole record."""
+    head = file.read(24)
+    file.seek(0)
+    if states_sizes(head):
+        yield from ((start, whole) for start, _, whole in members(file))
+        return
+    stream = gzip.GzipFile(fileobj=file) if head[:2] == b"\x1f\x8b" else file
+    while line := stream.readline():
+        if not line.strip():  # between records
+            continue
+        lines = [line]
+        while (line := stream.readline()).strip():
+            lines.append(line)
+        top = b"\r\n".join(x.rstrip(b"\r\n") for x in lines) + b"\r\n\r\n"
+        left = int(parsed(top)["content-length"])
+        start = stream.read(min(HEAD_BYTES, left))
+        left -= len(start)
+        rest = []
+
+        def whole(top=top, start=start, left=left, rest=rest) -> bytes:
+            if not rest:
+                rest.append(stream.read(left))
+            return top + start + rest[0]
+
+        yield top + start, whole
+        while not rest and left > 0:
+            left -= len(stream.read(min(left, 1 << 20))) or left
+
+
 def members(file: io.BufferedReader) -> Iterator[tuple[bytes, int, object]]:
     """For each record its first bytes, where its member starts, and a function that gives the whole record."""
     at = 0
     while len(head := file.read(24)) == 24:
-        if head[:4] != b"\x1f\x8b\x08\x04" or head[12:14] != b"sl":
+        if not states_sizes(head):
             raise ValueError(f"no skip lengths in the archive's member at byte {at}")
         total, _ = struct.unpack("<II", head[16:24])
         packed = file.read(min(HEAD_BYTES, total - 24))
@@ -84,6 +121,27 @@ def parsed(head: bytes) -> dict[str, str]:
     return {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:]) if _}
 
 
+def hex_digest(stated: str | None) -> str | None:
+    """A stated SHA-1, in base 32 or hex, as lower-case hex; null for other digests."""
+    kind, _, value = (stated or "").partition(":")
+    if kind.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
+def named_files(store: fs.FileSystem, path: str) -> list[str] | None:
+    """The files that the folder's manifest names, or None without a manifest."""
+    if store.get_file_info(f"{path}/{MANIFEST}").type == fs.FileType.NotFound:
+        return None
+    with store.open_input_file(f"{path}/{MANIFEST}") as file:
+        return json.loads(file.read())
+
+
+def name_files(store: fs.FileSystem, path: str, names: list[str]) -> None:
+    with store.open_output_stream(f"{path}/{MANIFEST}", compression=None) as out:
+        out.write(json.dumps(names).encode())
+
+
 @dataclass
 class Written(WriterCommitMessage):
     files: list[str]
@@ -92,8 +150,8 @@ class Written(WriterCommitMessage):
 class WarcWriter(DataSourceArrowWriter):
     """Writes a file per task, or more when one would exceed ``max_file_bytes``; a manifest names the committed ones."""
 
-    def __init__(self, path: str, max_file_bytes: int):
-        self.path, self.most = path, max_file_bytes
+    def __init__(self, path: str, max_file_bytes: int, before: list[str]):
+        self.path, self.most, self.before = path, max_file_bytes, before
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, folder = fs.FileSystem.from_uri(self.path)
@@ -114,8 +172,7 @@ class WarcWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[Written | None]) -> None:
         store, folder = fs.FileSystem.from_uri(self.path)
-        with store.open_output_stream(f"{folder}/{MANIFEST}", compression=None) as out:
-            out.write(json.dumps([name for m in messages if m for name in m.files]).encode())
+        name_files(store, folder, self.before + [name for m in messages if m for name in m.files])
 
     def abort(self, messages: list[Written | None]) -> None:
         """Files of a failed write stay unnamed, so no reader takes them."""
@@ -142,8 +199,12 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         store, folder = fs.FileSystem.from_uri(self.path)
-        with store.open_input_file(f"{folder}/{MANIFEST}") as file:
-            return [InputPartition(name) for name in json.loads(file.read())] or [InputPartition(None)]
+        if store.get_file_info(folder).type == fs.FileType.File:
+            return [InputPartition(folder)]
+        names = named_files(store, folder)
+        if names is None:
+            names = sorted(f.base_name for f in store.get_file_info(fs.FileSelector(folder)) if f.base_name.endswith((".warc", ".warc.gz")))
+        return [InputPartition(f"{folder}/{name}") for name in names] or [InputPartition(None)]
 
     def wanted(self, row: dict) -> bool:
         return all(row[name] is not None and (row[name] in value if how == "in" else row[name].startswith(value))
@@ -152,29 +213,40 @@ class WarcReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         if partition.value is None:
             return
-        store, folder = fs.FileSystem.from_uri(self.path)
-        with io.BufferedReader(store.open_input_file(f"{folder}/{partition.value}"), 1 << 20) as file:
-            for start, _, whole in members(file):
-                end, record = start.find(b"\r\n\r\n"), None
+        store, _ = fs.FileSystem.from_uri(self.path)
+        with io.BufferedReader(store.open_input_file(partition.value), 1 << 20) as file:
+            for start, whole in records(file):
+                end = start.find(b"\r\n\r\n")
                 if end < 0:  # longer headers than the part unpacked first
-                    record = whole()
-                    start, end = record, record.find(b"\r\n\r\n")
+                    start = whole()
+                    end = start.find(b"\r\n\r\n")
                 fields = parsed(start[:end])
-                row = {"record_id": fields["warc-record-id"][1:-1], "record_type": fields["warc-type"],
-                       "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to", "")[1:-1] or None,
-                       "payload_digest": base64.b32decode(fields["warc-payload-digest"].partition(":")[2]).hex()}
+                row = {"record_id": fields["warc-record-id"].strip("<>"), "record_type": fields["warc-type"],
+                       "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
+                       "payload_digest": hex_digest(fields.get("warc-payload-digest"))}
                 if not self.wanted(row):
                     continue
                 if {"payload", "payload_bytes"} & {*self.columns}:
-                    block = end + 4
-                    body = start.find(b"\r\n\r\n", block)
-                    if body < 0 or "payload" in self.columns and row["record_type"] != "revisit":
-                        start = record or whole()
-                        body = start.find(b"\r\n\r\n", block)
-                    row["payload_bytes"] = int(parsed(start[block:body])["content-length"])
-                    row["payload"] = None if row["record_type"] == "revisit" else start[body + 4:block + int(fields["content-length"])]
+                    row |= self.payload(fields, start, end + 4, whole)
                 yield tuple(row[name] for name in self.columns)
 
+    def payload(self, fields: dict[str, str], start: bytes, block: int, whole) -> dict:
+        """payload and payload_bytes of a record whose block begins at ``block``; unpacks no more than the columns need."""
+        stop, http, revisit = block + int(fields["content-length"]), 0, fields["warc-type"] == "revisit"
+        if fields.get("content-type", "").startswith("application/http"):
+            http = start.find(b"\r\n\r\n", block)
+            if http < 0:
+                start = whole()
+                http = start.find(b"\r\n\r\n", block)
+            http = http if http >= 0 else stop
+        if revisit:
+            stated = parsed(start[block:http])
+            return {"payload": None, "payload_bytes": int(stated["content-length"]) if stated.get("content-length", "").isdigit() else None}
+        body = min(http + 4, stop) if http else block
+        if "payload" in self.columns and len(start) < stop:
+            start = whole()
+        return {"payload": start[body:stop], "payload_bytes": stop - body}
+
 
 class WarcSource(DataSource):
     """Format ``warc``. Give a schema with some of the columns to leave the others, payloads above all, unread."""
@@ -192,7 +264,10 @@ class WarcSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         store, folder = fs.FileSystem.from_uri(self.options["path"])
         store.create_dir(folder, recursive=True)
-        return WarcWriter(self.options["path"], int(self.options.get("max_file_bytes", 1 << 30)))
+        before = [] if overwrite else named_files(store, folder) or []
+        # A manifest from the start, so that the files of a write that fails are never taken for an archive.
+        name_files(store, folder, before)
+        return WarcWriter(self.options["path"], int(self.options.get("max_file_bytes", 1 << 30)), before)
 
 
 def register(spark: SparkSession) -> None:

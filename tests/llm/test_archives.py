@@ -1,5 +1,8 @@
+import base64
+import gzip
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm import warc
@@ -38,3 +41,48 @@ def test_filters_are_pushed_down_and_an_empty_table_has_no_records(spark):
     some = read.where(F.col("target_uri").startswith("http://b") & (F.col("record_type") == "response"))
     assert [r.payload for r in some.collect()] == [b"two"]
     assert archive(spark, []).count() == 0
+
+
+@pytest.mark.parametrize("form", ["by record", "as a whole", "plain"])
+def test_archives_from_elsewhere(spark, tmp_path, form):
+    # Made-up records in the forms that crawlers write.
+    def record(kind, name, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", *fields, f"Content-Length: {len(block)}"]
+        return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
+
+    http, is_http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n", "Content-Type: application/http; msgtype=response"
+    large, long = b"<p>\r\n\r\n" * 3000, "X-Note: " + "n" * 9000
+    sha = hashlib.sha1(large)
+    records = [
+        record("warcinfo", 1, b"software: made up\r\n", "Content-Type: application/warc-fields"),
+        record("request", 2, b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "WARC-Target-URI: http://a/", "Content-Type: application/http; msgtype=request"),
+        record("response", 3, http + large, "WARC-Target-URI: http://a/", is_http, "WARC-Payload-Digest: sha1:" + base64.b32encode(sha.digest()).decode()),
+        record("response", 4, http + b"small", long, "WARC-Target-URI: http://b/", is_http, "WARC-Payload-Digest: sha1:" + sha.hexdigest().upper()),
+        record("revisit", 5, http, "WARC-Target-URI: http://a/", is_http, "WARC-Refers-To: <urn:uuid:3>", "WARC-Payload-Digest: md5:00"),
+        record("response", 6, b"HTTP/1.1 204 No Content", is_http),
+        record("resource", 7, b"", "WARC-Target-URI: http://c/")]
+    if form == "plain":
+        (tmp_path / "a.warc").write_bytes(b"".join(records))
+    else:
+        packed = b"".join(map(gzip.compress, records)) if form == "by record" else gzip.compress(b"".join(records))
+        (tmp_path / "a.warc.gz").write_bytes(packed)
+    (tmp_path / "notes.txt").write_text("not an archive")
+    warc.register(spark)
+    expected = {
+        "1": ("warcinfo", None, None, 19, b"software: made up\r\n"), "2": ("request", None, None, 0, b""),
+        "3": ("response", None, sha.hexdigest(), len(large), large), "4": ("response", None, sha.hexdigest(), 5, b"small"),
+        "5": ("revisit", "urn:uuid:3", None, None, None), "6": ("response", None, None, 0, b""), "7": ("resource", None, None, 0, b"")}
+    for path in (tmp_path, next(tmp_path.glob("a.*"))):
+        read = spark.read.format("warc").load(str(path))
+        got = {r.record_id.split(":")[-1]: (r.record_type, r.refers_to, r.payload_digest, r.payload_bytes, r.payload and bytes(r.payload) or r.payload)
+               for r in read.collect()}
+        assert got == expected
+        some = spark.read.format("warc").schema("record_id string, payload_bytes long, target_uri string, record_type string").load(str(path))
+        assert [r.payload_bytes for r in some.where("target_uri = 'http://a/' AND record_type = 'response'").collect()] == [len(large)]
+
+
+def test_archives_grow_by_appending(spark):
+    path = fresh_path(spark, "warc-test")
+    for i in (1, 2):
+        warc.archive_pages(spark.createDataFrame([(i, "http://a", "one")], "page_id long, url string, html string"), path)
+    assert sorted(r.record_id for r in spark.read.format("warc").load(path).collect()) == ["urn:page:1", "urn:page:2"]
