@@ -1,8 +1,9 @@
 """Near-duplicate documents by an n-gram Jaccard join with several global token orders.
 
 Two shingle sets of high Jaccard similarity share a token among the first few of each, whatever global
-order of tokens is used. Candidates share such a prefix token under one order, must share one under a
-second order too, and are then compared by their whole sets. Both orders put common tokens last.
+order of tokens is used. Pairs that share such a prefix token under one order must share one under a second
+order too. Only what passes both filters is compared, by sketches first and then by whole sets. Both orders
+put common tokens last.
 """
 
 from __future__ import annotations
@@ -141,23 +142,24 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", SLICE_BYTES):
-            n, node, prefixes, sketches = [], [], [], []
+            n, node, sketches, prefixes = [], [], [], ([], [])
             for tokens in shingle_sets(batch, size):
                 n.append(len(tokens))
                 node.append(set_hash(tokens))
-                prefixes.append(orders.value.prefix(tokens, 0, prefix_length(len(tokens), percent)) if len(tokens) else tokens.view(np.int64))
+                for order, found in enumerate(prefixes):
+                    found.append(orders.value.prefix(tokens, order, prefix_length(len(tokens), percent)) if len(tokens) else tokens.view(np.int64))
                 sketches.append(parity_sketch(tokens))
             folded = [np.bitwise_xor.reduce(x.view(np.int64).reshape(-1, SKETCH_WORDS)) for x in sketches]
             middle = [np.bitwise_xor.reduce(x.reshape(-1, MIDDLE_WORDS)).tobytes() if len(x) > MIDDLE_WORDS else None for x in sketches]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64())),
+                 *[pa.array(found, pa.list_(pa.int64())) for found in prefixes], pa.array(folded, pa.list_(pa.int64())),
                  pa.array(middle, pa.binary()), pa.array([x.tobytes() for x in sketches], pa.binary())],
-                ["doc_id", "text_key", "n", "node", "prefix", "folded", "middle", "sketch"])
+                ["doc_id", "text_key", "n", "node", "prefix", "second", "folded", "middle", "sketch"])
 
     id_type = dict(docs.dtypes)["doc_id"]
     described = reliable_checkpoint(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, folded array<long>, middle binary, sketch binary"))
+        describe, f"doc_id {id_type}, text_key long, n long, node long, prefix array<long>, second array<long>, folded array<long>, middle binary, sketch binary"))
     rows = described.select("doc_id", "text_key", "n", "node")
     filled = described.where("n > 0")
     postings = links.shared_keys(filled.select("node", F.posexplode("prefix").alias("place", "key")))
@@ -167,18 +169,19 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         sketches = reliable_checkpoint(links.screened(
-            filled.select("node", "n", F.coalesce("middle", "sketch").alias("middle"), "sketch"), _ends(pairs), "node").dropDuplicates(["node"]))
+            filled.select("node", "n", "second", F.coalesce("middle", "sketch").alias("middle"), "sketch"), _ends(pairs), "node").dropDuplicates(["node"]))
+        pairs = reliable_checkpoint(_by_second_order(pairs, sketches))
         for sketch in ("middle", "sketch"):
             for x in "ab":
                 pairs = pairs.join(sketches.select(F.col("node").alias(x), F.struct("n", F.col(sketch).alias("sketch")).alias(f"of_{x}")), x)
             pairs = reliable_checkpoint(pairs.mapInArrow(lambda batches: _by_sketch(batches, percent), "a long, b long"))
         needed = _ends(pairs)
-        sets = _whole_sets(docs, profiles.join(needed, "node").select("node", "text_key"), orders, size, percent)
+        sets = _whole_sets(docs, profiles.join(needed, "node").select("node", "text_key"), size)
         for x in "ab":
-            pairs = pairs.join(sets.select(F.col("node").alias(x), F.struct("prefix", "tokens").alias(f"of_{x}")), x)
-        both = F.size(F.array_intersect("of_a.tokens", "of_b.tokens"))
-        either = F.size("of_a.tokens") + F.size("of_b.tokens") - both
-        return pairs.where(F.arrays_overlap("of_a.prefix", "of_b.prefix")).where(100 * both >= percent * either).select("a", "b")
+            pairs = pairs.join(sets.select(F.col("node").alias(x), F.col("tokens").alias(f"of_{x}")), x)
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        either = F.size("of_a") + F.size("of_b") - both
+        return pairs.where(100 * both >= percent * either).select("a", "b")
 
     profile = profiles.select("node", "n", *[F.col("folded")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
     roots = links.linked_components(postings, profile, lambda x, y: _may_link(x, y, percent), verify, lambda x, y: _may_start(x, y, percent))
@@ -227,6 +230,13 @@ def parity_sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)
 
 
+def _by_second_order(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that also share a prefix token under the second order; ``rows`` holds the nodes' prefixes."""
+    for x in "ab":
+        pairs = pairs.join(rows.select(F.col("node").alias(x), F.col("second").alias(f"second_{x}")), x)
+    return pairs.where(F.arrays_overlap("second_a", "second_b")).select("a", "b")
+
+
 def _by_sketch(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) whose sketches don't rule a link out."""
     for batch in batches:
@@ -239,8 +249,8 @@ def _by_sketch(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([kept.column("a"), kept.column("b")], ["a", "b"])
 
 
-def _whole_sets(docs: DataFrame, needed: DataFrame, orders, size: int, percent: int) -> DataFrame:
-    """Whole sets, and prefixes under the second order, of the ``needed`` nodes.
+def _whole_sets(docs: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+    """Whole sets of the ``needed`` nodes.
 
     Texts are screened by a table of fixed size before they are cut up again, so that few sets move.
     """
@@ -256,9 +266,8 @@ def _whole_sets(docs: DataFrame, needed: DataFrame, orders, size: int, percent:
                 found = [t for t in shingle_sets(part, size) if len(t)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_hash(t) for t in found], pa.int64()),
-                     pa.array([orders.value.prefix(t, 1, prefix_length(len(t), percent)) for t in found], pa.list_(pa.int64())),
-                     pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))], ["node", "prefix", "tokens"])
+                     pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))], ["node", "tokens"])
 
     found = docs.select("text", F.pmod(F.xxhash64("text"), F.lit(cells)).alias("cell")).mapInArrow(
-        tokens, "node long, prefix array<long>, tokens array<long>")
+        tokens, "node long, tokens array<long>")
     return reliable_checkpoint(found.join(needed.select("node"), "node", "left_semi").dropDuplicates(["node"]))
