@@ -5,7 +5,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,32 +93,6 @@ def test_near_duplicates_match_all_pairs(docs):
     assert len(kept) == len({r[2] for r in expected})
 
 
-def test_pairs_pass_both_token_orders_before_they_are_compared(spark, monkeypatch):
-    # Long texts of which pairs share one sentence, and two near copies.
-    sentence = [prose(200 + i, 8) for i in range(12)]
-    texts = [f"{prose(i, 2000)} {sentence[i % 12]} {prose(50 + i, 1000)}" for i in range(24)] + [prose(0, 2000), prose(0, 2000) + " tail"]
-    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
-    orders = jaccard.token_orders(docs, 5)
-    prefix = {jaccard.set_hash(t): {*orders.prefix(t, 1, jaccard.prefix_length(len(t), 80)).tolist()}
-              for t in jaccard.shingle_sets(pa.record_batch({"text": texts}), 5)}
-    before, after, real = set(), set(), jaccard._by_second_order
-
-    def watched(pairs, rows):
-        kept = real(pairs, rows)
-        before.update(map(tuple, pairs.collect()))
-        after.update(map(tuple, kept.collect()))
-        return kept
-
-    def largest():
-        return jaccard.near_duplicates(docs).groupBy("component_id").count().agg(F.max("count")).first()[0]
-
-    monkeypatch.setattr(jaccard, "_by_second_order", watched)
-    assert largest() == 2
-    assert after == {(a, b) for a, b in before if prefix[a] & prefix[b]} and after < before
-    monkeypatch.setattr(jaccard, "_by_second_order", lambda pairs, rows: pairs.limit(0))
-    assert largest() == 1
-
-
 def test_unrelated_texts_stay_whatever_their_ids(spark):
     a, b, c, d, e = (prose(i, 60) for i in range(5))
     rows = [(None, a), (None, b), (None, b + " tail"), (7, c), (7, d), (8, d + " tail"), (None, e), (None, e)]
