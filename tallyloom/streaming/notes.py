@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ..operators.joins import lookup_best
 from ..plans.notes import build_note_entries
@@ -31,11 +31,13 @@ def _bucket(c: str) -> F.Column:
 def _fold_batch(lines_dir: str, entries_dir: str):
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stored_as = StructType([*batch.schema, StructField("batch_id", LongType()), StructField("bucket", IntegerType())])
         batch.withColumn("bucket", _bucket("extended_debt_code")).write.mode("overwrite").partitionBy(
             "bucket").parquet(f"{lines_dir}/batch_id={batch_id}")
         touched = batch.select("extended_debt_code").distinct()
         buckets = [r[0] for r in touched.select(_bucket("extended_debt_code")).distinct().collect()]
-        stored = spark.read.parquet(lines_dir).filter(
+        # A batch without lines leaves no file whose schema could be inferred.
+        stored = spark.read.schema(stored_as).parquet(lines_dir).filter(
             (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
         lines = stored.join(touched, "extended_debt_code", "left_semi")
         entries = build_note_entries(lines).select(*ENTRY_COLUMNS)

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from tallyloom.plans import accounts, notes
+from tallyloom.streaming.notes import current_entries, start_consolidation
 
 from .compare import assert_same, duck
 
@@ -56,3 +57,15 @@ def test_fold_is_lossless(spark, sf_dir):
     from tallyloom.sources.tables import read_table
 
     assert check.agg({"n_lines": "sum"}).first()[0] == read_table(spark, sf_dir, "note_lines").count()
+
+
+def test_a_first_file_without_lines_is_a_batch_like_any_other(spark, tmp_path):
+    schema = "extended_debt_code long, zid string, date_entered timestamp_ntz, operator string, text string"
+    lines = spark.createDataFrame([(1, "7", dt.datetime(2024, 1, 2), "AG1", "called")], schema)
+    source, state = str(tmp_path / "arriving"), str(tmp_path / "state")
+    lines.limit(0).write.parquet(source)
+    start_consolidation(spark, source, lines.schema, state).awaitTermination()
+    assert current_entries(spark, state).isEmpty()
+    lines.write.mode("append").parquet(source)
+    start_consolidation(spark, source, lines.schema, state).awaitTermination()
+    assert [(r.extended_debt_code, r.source_rows) for r in current_entries(spark, state).collect()] == [(1, 1)]
