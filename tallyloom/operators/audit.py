@@ -112,7 +112,7 @@ def purge_load(tables: dict[str, DataFrame], fks: Sequence[ForeignKey], root: st
     anti join per foreign key, so other loads that share legacy keys are untouched.
     """
     doomed = doomed_keys(tables, fks, root, load_id)
-    survivors, report = {}, None
+    survivors = {}
     for name in order:
         df = tables[name]
         kept = df.filter(F.coalesce(F.col("load_id") != load_id, F.lit(True))) if name == root else df
@@ -120,9 +120,16 @@ def purge_load(tables: dict[str, DataFrame], fks: Sequence[ForeignKey], root: st
             if fk.child == name and (fk.parent, fk.parent_column) in doomed:
                 kept = kept.join(doomed[fk.parent, fk.parent_column], F.col(fk.column) == F.col("__k"), "left_anti")
         survivors[name] = kept
-        n_after = kept.agg(F.count(F.lit(1))).scalar()
-        row = df.agg(F.count(F.lit(1)).alias("n_before")).select(
+    return survivors, purge_report(tables, survivors, order)
+
+
+def purge_report(before: dict[str, DataFrame], after: dict[str, DataFrame], order: Sequence[str]) -> DataFrame:
+    """Rows of every table before and after a purge, and how many went."""
+    report = None
+    for name in order:
+        n_after = after[name].agg(F.count(F.lit(1))).scalar()
+        row = before[name].agg(F.count(F.lit(1)).alias("n_before")).select(
             F.lit(name).alias("target"), "n_before", (F.col("n_before") - n_after).alias("n_deleted"),
             n_after.alias("n_after"))
         report = row if report is None else report.unionByName(row)
-    return survivors, report
+    return report

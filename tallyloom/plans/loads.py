@@ -10,7 +10,7 @@ from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType,
                                TimestampNTZType)
 
 from ..functions.dates import wall_clock
-from ..operators.audit import ForeignKey, purge_load
+from ..operators.audit import ForeignKey, purge_load, purge_report
 from ..operators.joins import insert_missing
 from ..session import fresh_path, reliable_checkpoint
 from ..sources.sinks import align_to_target, append_rows, replace_load, round_to_millis
@@ -176,19 +176,22 @@ def append_missing(existing: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def target_tables(spark: SparkSession, source_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> dict[str, DataFrame]:
-    """The purgeable target tables of one load, each with its load_id."""
-    targets = load_targets(spark, source_dir, ctx)
-    return {k: targets[k] for k in DELETE_ORDER}
+    """The purgeable target tables of one load, each with its load_id, written once and read back."""
+    targets, root = load_targets(spark, source_dir, ctx), fresh_path(spark, "targets")
+    for k in DELETE_ORDER:
+        targets[k].write.parquet(f"{root}/{k}")
+    return {k: spark.read.parquet(f"{root}/{k}") for k in DELETE_ORDER}
 
 
 def purge(tables: dict[str, DataFrame], load_id: int, out_root: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Remove one load and its dependants; survivors are written to a new location."""
-    survivors, report = purge_load(tables, TARGET_KEYS, "migrate_accounts", load_id, DELETE_ORDER)
+    survivors, _ = purge_load(tables, TARGET_KEYS, "migrate_accounts", load_id, DELETE_ORDER)
     written = {}
     for name in DELETE_ORDER:
         survivors[name].write.mode("errorifexists").parquet(f"{out_root}/{name}")
         written[name] = survivors[name].sparkSession.read.parquet(f"{out_root}/{name}")
-    return written, report
+    # Counted as written, so that no survivor is looked for twice.
+    return written, purge_report(tables, written, DELETE_ORDER)
 
 
 def delete_blockers(tables: dict[str, DataFrame], principals: DataFrame, load_id: int) -> DataFrame:
