@@ -182,6 +182,30 @@ def test_shards_are_even_and_slots_gapless(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_only_shards_that_change_are_written(spark, tmp_path):
+    # Shard 0 stays as it is; 1 gives half of its rows to 2.
+    rows = [(i, "x" * 99, 0 if i < 100 else None if i < 200 else 1) for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS + ", old int")
+    placed = sharding.reshard(docs, F.col("old"), 3)
+    shards = sharding.rewrite_affected(placed, F.col("old"), str(tmp_path / "shards"))
+    assert 0 not in shards and {1, 2} == {*shards}
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert {r[0] for r in written.select("shard").distinct().collect()} == {1, 2}
+
+
+def test_documents_are_written_into_their_shards(spark, tmp_path):
+    rows = [(i, t, "abc"[i % 3] if i else None) for i, t in enumerate(t for _, t in odd_rows())]
+    spark.createDataFrame(rows, DOCS + ", source string").write.parquet(str(tmp_path / "documents.parquet"))
+    written, before = [], sharding.rewrite_affected
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sharding, "rewrite_affected", lambda placed, old, path: written.append(path) or before(placed, old, path))
+        places = queries.balanced_shards(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in places) == [r[0] for r in rows]
+    texts = {r.doc_id: (r.text, r.shard, r.slot) for r in spark.read.parquet(written[0]).collect()}
+    stay = {r.shard for r in places} - {shard for _, shard, _ in texts.values()}
+    assert texts == {r.doc_id: (rows[r.doc_id][1], r.shard, r.slot) for r in places if r.shard not in stay} and texts
+
+
 def test_repeated_passages_match_a_plain_count(docs):
     length, texts = 200, [(i, (t or "").encode()) for i, t in odd_rows()]
     starts = collections.Counter(t[i:i + length] for _, t in texts for i in range(len(t) - length + 1))
