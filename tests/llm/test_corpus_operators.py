@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import contamination, exact, jaccard, language, lines, mixing, private, queries, sharding, suffixes
+from tallyloom.llm import contamination, exact, jaccard, language, lines, links, mixing, private, queries, sharding, suffixes
 
 DOCS = "doc_id long, text string"
 
@@ -182,6 +182,27 @@ def test_shards_are_even_and_slots_gapless(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_few_rows_beside_the_wanted_keys_are_shuffled(spark):
+    rows = spark.range(50_000).select("id", F.xxhash64("id").alias("key"))
+    some = {r.id for r in links.perhaps_among(rows, rows.where("id < 1000").select("key"), "key").collect()}
+    assert {*range(1000)} <= some and len(some) < 1100
+
+
+def test_lines_with_other_letters_are_not_compared(spark, monkeypatch):
+    met, linked = [], links.linked_components
+
+    def count_pairs(postings, profiles, may_link, verify):
+        x, y = (profiles.select(F.struct(*profiles.columns).alias(n)) for n in "xy")
+        met.append(x.join(y, F.col("x.node") < F.col("y.node")).where(may_link("x", "y")).count())
+        return linked(postings, profiles, may_link, verify)
+
+    monkeypatch.setattr(links, "linked_components", count_pairs)
+    same = prose(3, 12)
+    docs = spark.createDataFrame([(i, f"{same} {word}") for i, word in enumerate(["pumpum", "gybbyg", "gybbyk"])], DOCS)
+    classes = {r.first_doc_id: r.class_id for r in lines.near_duplicate_lines(docs).collect()}
+    assert met == [1] and classes[0] != classes[1] == classes[2]
+
+
 def test_only_shards_that_change_are_written(spark, tmp_path):
     # Shard 0 stays as it is; 1 gives half of its rows to 2.
     rows = [(i, "x" * 99, 0 if i < 100 else None if i < 200 else 1) for i in range(600)]
