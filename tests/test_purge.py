@@ -3,6 +3,7 @@
 import random
 
 from tallyloom.operators.audit import ForeignKey, purge_load
+from tallyloom.plans.loads import target_tables
 
 KEYS = (ForeignKey("accounts", "parent_id", "accounts", "id"), ForeignKey("payments", "account_id", "accounts", "id"),
         ForeignKey("links", "account_id", "accounts", "id"), ForeignKey("links", "payment_id", "payments", "id"),
@@ -38,3 +39,9 @@ def test_all_foreign_keys_are_followed(spark):
         assert {x.target: (x.n_before, x.n_deleted, x.n_after) for x in report.collect()} == {
             n: (len(tables[n]), len(tables[n]) - len(ids), len(ids)) for n, ids in expected.items()}
     assert len(expected["accounts"]) == 63
+
+
+def test_target_tables_are_read_as_written(spark, sf_dir):
+    for name, rows in target_tables(spark, sf_dir).items():
+        files = rows.inputFiles()
+        assert files and all(f"/{name}/" in f and sf_dir not in f for f in files)
