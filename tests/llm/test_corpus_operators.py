@@ -203,6 +203,22 @@ def test_lines_with_other_letters_are_not_compared(spark, monkeypatch):
     assert met == [1] and classes[0] != classes[1] == classes[2]
 
 
+def test_lines_meet_by_few_substrings(spark, monkeypatch):
+    looked_up, shared = [], links.shared_keys
+    monkeypatch.setattr(links, "shared_keys", lambda postings: looked_up.append(postings.count()) or shared(postings))
+    rows = []
+    for i in range(60):
+        line, (a, b) = prose(i, 40)[:130 + i], sorted(((37 * i) % 130, (61 * i) % 130))
+        # Two edits that make the line longer, move its middle, or make it shorter.
+        near = [line[:a] + "#" + line[a:b] + "#" + line[b:], line[:a] + "#" + line[a:b] + line[b + 1:], line[:a] + line[a + 1:b + 1] + line[b + 2:]][i % 3]
+        rows += [(i, line), (i, near)]
+    found = collections.defaultdict(set)
+    for r in lines.deduplicate_lines(spark.createDataFrame(rows, DOCS), edits=2).collect():
+        found[r.doc_id].add(r.class_id)
+    assert all(len(x) == 1 for x in found.values()) and len(set.union(*found.values())) == 60
+    assert looked_up[0] <= 6 * len(rows)
+
+
 def test_only_shards_that_change_are_written(spark, tmp_path):
     # Shard 0 stays as it is; 1 gives half of its rows to 2.
     rows = [(i, "x" * 99, 0 if i < 100 else None if i < 200 else 1) for i in range(600)]
