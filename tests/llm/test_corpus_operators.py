@@ -93,6 +93,40 @@ def test_near_duplicates_match_all_pairs(docs):
     assert len(kept) == len({r[2] for r in expected})
 
 
+def test_texts_that_share_few_phrases_are_not_compared(spark, monkeypatch):
+    compared, linked = [], links.linked_components
+
+    def note(postings, *others):
+        compared.append((postings.count(), *[x.count() for x in others[4:]]))
+        return linked(postings, *others)
+
+    monkeypatch.setattr(links, "linked_components", note)
+    texts = [f"{prose(i, 80)} {prose(100 + i, 6)} {prose(101 + i, 6)}" for i in range(40)]
+    rows = [*enumerate(texts), (99, texts[7] + " tail")]
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: 7 if i == 99 else i for i, _ in rows}
+    assert compared == [(0, 1)]
+
+
+def test_near_duplicates_of_any_size_and_number(spark):
+    r = random.Random(3)
+    texts = [" ".join(r.choices("abc", k=r.randint(1, 7))) for _ in range(60)]
+    for copies, words in ((30, 50), (30, 20), (5, 90), (4, 12), (3, 40), (2, 9)):
+        base = prose(copies * words, words).split()
+        for _ in range(copies):
+            near = [w if r.random() > 0.06 else f"{w}{r.randint(0, 9)}" for w in base]
+            texts.append(" ".join(near[:r.randint(words * 3 // 4, words)]))
+    sets = [{tuple(w[i:i + 2]) for i in range(max(len(w) - 1, 1))} for w in map(str.split, texts)]
+    least = list(range(len(texts)))
+    for _ in texts:
+        before = least
+        least = [min(before[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 70 * len(x | y)) for x in sets]
+        if least == before:
+            break
+    found = jaccard.near_duplicates(spark.createDataFrame([*enumerate(texts)], DOCS), size=2, percent=70).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), m) for i, (s, m) in enumerate(zip(sets, least, strict=True))}
+
+
 def test_unrelated_texts_stay_whatever_their_ids(spark):
     a, b, c, d, e = (prose(i, 60) for i in range(5))
     rows = [(None, a), (None, b), (None, b + " tail"), (7, c), (7, d), (8, d + " tail"), (None, e), (None, e)]
